@@ -11,10 +11,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType,
+)
 
 # Columns that start every feed's record.
 PREFIX_DDL = "id STRING, device_id STRING, timestamp TIMESTAMP, location STRING"
+_PREFIX = [("id", StringType()), ("device_id", StringType()), ("timestamp", TimestampType()),
+           ("location", StringType())]
+
+
+def schema(columns: list[tuple[str, DataType]]) -> StructType:
+    """A record schema of nullable columns, in the given order."""
+    return StructType([StructField(name, dtype, True) for name, dtype in columns])
+
+
+PREFIX_SCHEMA = schema(_PREFIX)
 
 
 @dataclass(frozen=True)
@@ -44,20 +56,21 @@ class Feed:
         return Feed(name, topic, StructType.fromDDL(ddl), time_column, watermark_delay, sink_name)
 
 
-def _feed(name: str, topic: str, rest: str) -> Feed:
-    return Feed.from_ddl(name, topic, f"{PREFIX_DDL}, {rest}")
+def _feed(name: str, topic: str, rest: list[tuple[str, DataType]]) -> Feed:
+    return Feed(name, topic, schema(_PREFIX + rest))
+
 
+S, D, I = StringType(), DoubleType(), IntegerType()
 
 # The five record schemas, in stored column order.  Every column is nullable.
-VEHICLE = _feed("vehicle", "vehicle_data",
-                "speed DOUBLE, direction STRING, make STRING, model STRING, year INT, fuel_type STRING")
-GPS = _feed("gps", "gps_data", "speed DOUBLE, direction STRING, vehicle_type STRING")
-TRAFFIC = _feed("traffic", "traffic_data", "camera_id STRING, snapshot STRING")
-WEATHER = _feed("weather", "weather_data",
-                "temperature DOUBLE, weather_condition STRING, precipitation DOUBLE, "
-                "wind_speed DOUBLE, humidity INT, air_quality_index DOUBLE")
-EMERGENCY = _feed("emergency", "emergency_data",
-                  "incident_id STRING, status STRING, type STRING, description STRING")
+VEHICLE = _feed("vehicle", "vehicle_data", [("speed", D), ("direction", S), ("make", S), ("model", S),
+                                            ("year", I), ("fuel_type", S)])
+GPS = _feed("gps", "gps_data", [("speed", D), ("direction", S), ("vehicle_type", S)])
+TRAFFIC = _feed("traffic", "traffic_data", [("camera_id", S), ("snapshot", S)])
+WEATHER = _feed("weather", "weather_data", [("temperature", D), ("weather_condition", S), ("precipitation", D),
+                                            ("wind_speed", D), ("humidity", I), ("air_quality_index", D)])
+EMERGENCY = _feed("emergency", "emergency_data", [("incident_id", S), ("status", S), ("type", S),
+                                                  ("description", S)])
 
 FEEDS: dict[str, Feed] = {f.name: f for f in (VEHICLE, GPS, TRAFFIC, WEATHER, EMERGENCY)}
 

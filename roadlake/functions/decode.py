@@ -21,12 +21,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 # Columns of a broker message as Spark's Kafka source presents them.
-MESSAGE_DDL = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
-               "timestamp TIMESTAMP, timestampType INT")
-MESSAGE_SCHEMA = StructType.fromDDL(MESSAGE_DDL)
+MESSAGE_SCHEMA = StructType([
+    StructField("key", BinaryType()), StructField("value", BinaryType()), StructField("topic", StringType()),
+    StructField("partition", IntegerType()), StructField("offset", LongType()),
+    StructField("timestamp", TimestampType()), StructField("timestampType", IntegerType()),
+])
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 # Options of the decoding rule: permissive, UTC for times without an offset.

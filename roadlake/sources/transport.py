@@ -163,3 +163,12 @@ class MessageTable(Transport):
 
 
 __all__ = ["Transport", "KafkaTransport", "FileTransport", "MessageTable", "MESSAGE_COLUMNS"]
+
+
+def read_topics(spark: SparkSession, transport: Transport, topics: list[str]) -> DataFrame:
+    """The messages of several topics, read one topic at a time and combined."""
+    parts = [transport.read(spark, t) for t in topics]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
