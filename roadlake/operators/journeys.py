@@ -59,14 +59,35 @@ def with_running_position(steps: DataFrame, origin_lat: str = "origin_lat", orig
 
 
 def with_clock_and_position(steps: DataFrame) -> DataFrame:
-    """Both running clock and position in one pass over the steps."""
+    """Running clock and position in one pass, plus the previous position of each step.
+
+    ``prev_lat``/``prev_lon`` are the device's position before this step: the plan's
+    origin for the first step, otherwise the previous step's position.  The previous
+    position is the running sum without this step, so it comes from the same pass: no
+    second scan and no self-join.
+    """
+    def has(c: str) -> Column:
+        return F.col(c).isNotNull().cast("bigint")
+
     out = running(steps, ["device_id"], ["seq"], [
         Running("_gap_sum", "sum", F.col("gap_s").cast("bigint")),
-        Running("_dlat_sum", "sum", F.col("dlat")), Running("_dlon_sum", "sum", F.col("dlon"))])
+        Running("_dlat_sum", "sum", F.col("dlat")), Running("_dlon_sum", "sum", F.col("dlon")),
+        Running("_dlat_n", "sum", has("dlat")), Running("_dlon_n", "sum", has("dlon")),
+        Running("_step", "sum", F.lit(1).cast("bigint"))])
+
+    def before(origin: str, total: str, delta: str, count: str) -> Column:
+        # Sum over earlier steps: NULL while no earlier step had a displacement on this axis.
+        earlier = F.col(count) - has(delta)
+        summed = F.col(total) - F.coalesce(F.col(delta), F.lit(0))
+        return (F.when(F.col("_step") == 1, F.col(origin))
+                .when(earlier > 0, F.col(origin) + summed.cast("double")))
+
     return (out.withColumn("timestamp", F.timestamp_micros(F.unix_micros("start_at") + F.col("_gap_sum") * MICROS))
             .withColumn("lat", F.col("origin_lat") + F.col("_dlat_sum").cast("double"))
             .withColumn("lon", F.col("origin_lon") + F.col("_dlon_sum").cast("double"))
-            .drop("_gap_sum", "_dlat_sum", "_dlon_sum"))
+            .withColumn("prev_lat", before("origin_lat", "_dlat_sum", "dlat", "_dlat_n"))
+            .withColumn("prev_lon", before("origin_lon", "_dlon_sum", "dlon", "_dlon_n"))
+            .drop("_gap_sum", "_dlat_sum", "_dlon_sum", "_dlat_n", "_dlon_n", "_step"))
 
 
 def north_east_arrival(lat: str = "lat", lon: str = "lon", dest_lat: str = "dest_lat",
@@ -132,27 +153,9 @@ def journey_summary(deltas: DataFrame, plans: DataFrame) -> DataFrame:
              F.col("last.lon").alias("final_lon"), (F.col("_arrived") == 1).alias("arrived"))
 
 
-def with_previous_position(positioned: DataFrame) -> DataFrame:
-    """Add ``prev_lat``/``prev_lon``: the device's previous position in seq order, the
-    plan's origin for the first row.
-
-    The previous row is found by an equi-join on the row rank instead of ``lag`` over a
-    per-device window, so a hot device is not pinned to one task.
-    """
-    ranked = running(positioned, ["device_id"], ["seq"], [Running("_rank", "sum", F.lit(1))])
-    prev = ranked.select("device_id", (F.col("_rank") + 1).alias("_rank"),
-                         F.col("lat").alias("prev_lat"), F.col("lon").alias("prev_lon"))
-    joined = ranked.join(prev, ["device_id", "_rank"], "left")
-    first = F.col("_rank") == 1
-    return (joined.withColumn("prev_lat", F.when(first, F.col("origin_lat")).otherwise(F.col("prev_lat")))
-            .withColumn("prev_lon", F.when(first, F.col("origin_lon")).otherwise(F.col("prev_lon")))
-            .drop("_rank"))
-
-
 def step_speeds(deltas: DataFrame, plans: DataFrame) -> DataFrame:
     """Distance and speed implied by each rebuilt step."""
-    positioned = with_running_position(planned_steps(deltas, plans))
-    legs = with_previous_position(positioned)
+    legs = with_clock_and_position(planned_steps(deltas, plans))
     km = haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
     return legs.select("seq", "device_id", km.alias("km"), "gap_s").select(
         "seq", "device_id", "km",
@@ -161,8 +164,7 @@ def step_speeds(deltas: DataFrame, plans: DataFrame) -> DataFrame:
 
 def journey_distance(deltas: DataFrame, plans: DataFrame) -> DataFrame:
     """Great-circle length of each rebuilt journey up to arrival."""
-    kept = until_arrival(with_clock_and_position(planned_steps(deltas, plans)))
-    legs = with_previous_position(kept)
+    legs = until_arrival(with_clock_and_position(planned_steps(deltas, plans)))
     km = haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
     return legs.groupBy("device_id").agg(
         F.count(km).alias("legs"), F.coalesce(F.sum(km), F.lit(0.0)).alias("km"))

@@ -2,15 +2,18 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` puts every row of a key in one task,
 so one hot key (a factory-default device id, a whole topic) turns into one straggler
-holding a third of the data.  Prefix sums and maxima are associative, so they can be
+holding a third of the data.  Prefix sums and maxima are associative, so they are
 computed in two levels instead:
 
-1. range-partition on ``(key, order)``: the sampled bounds cut a hot key into
-   contiguous chunks of similar size, each chunk in its own task;
+1. cut the ordering into ``chunks`` contiguous ranges of the leading order column,
+   using quantile bounds from one mergeable sketch aggregate; each row's chunk is the
+   number of bounds at or below its value, so a hot key is spread over many chunks;
 2. run the running aggregate inside each ``(key, chunk)`` and total each chunk;
 3. prefix the chunk totals per key (one row per chunk: a table far smaller than the
    data) and join that offset back to the chunk's rows.
 
+Chunk ids are computed from the data itself, not from task or partition numbers, so a
+stage recomputed after an executor loss assigns every row to the same chunk again.
 Only built-in expressions are used, so each stage stays in generated code.
 """
 
@@ -20,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 
 @dataclass(frozen=True)
@@ -50,25 +54,54 @@ def _combine(how: str, before: Column, local: Column) -> Column:
     return F.greatest(before, local)
 
 
+def _numeric(df: DataFrame, name: str) -> Column:
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
+    if isinstance(dtype, DateType):
+        return F.unix_date(F.col(name)).cast("double")
+    return F.col(name).cast("double")
+
+
+def chunk_bounds(df: DataFrame, column: str, chunks: int, accuracy: int = 1000) -> list[float]:
+    """``chunks - 1`` approximate quantiles of ``column`` (as a number), ascending and distinct."""
+    if chunks <= 1:
+        return []
+    probs = [i / chunks for i in range(1, chunks)]
+    row = df.select(F.percentile_approx(_numeric(df, column), probs, accuracy).alias("q")).first()
+    values = row["q"] if row is not None and row["q"] is not None else []
+    return sorted({float(v) for v in values if v is not None})
+
+
+def chunk_of(df: DataFrame, column: str, bounds: list[float]) -> Column:
+    """The chunk of each row: how many ``bounds`` lie at or below its ``column`` value."""
+    if not bounds:
+        return F.lit(0)
+    value = _numeric(df, column)
+    edges = F.array(*[F.lit(b) for b in bounds])
+    return F.coalesce(F.size(F.filter(edges, lambda b: b <= value)), F.lit(0))
+
+
 def running(df: DataFrame, partition_by: list[str], order_by: list[str], specs: list[Running],
             exclusive: bool = False, chunks: int | None = None) -> DataFrame:
     """Add running aggregates over rows ordered by ``order_by`` within ``partition_by``.
 
     With ``exclusive`` the aggregate covers strictly earlier rows, otherwise this row
     and all earlier ones.  NULL inputs add nothing; the result is NULL while every input
-    so far is NULL.  ``order_by`` must order rows uniquely within a partition key.
-    ``chunks`` defaults to ``spark.sql.shuffle.partitions``.
+    so far is NULL.  ``order_by`` must order rows uniquely within a partition key, and
+    partition keys must not be NULL.  ``chunks`` defaults to
+    ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = chunk_bounds(df, order_by[0], n)
     values = {f"_v{i}": s.expr() for i, s in enumerate(specs)}
-    ranged = (df.select("*", *[v.alias(k) for k, v in values.items()])
-              .repartitionByRange(n, *partition_by, *order_by)
-              .withColumn("_chunk", F.spark_partition_id()))
+    chunked = df.select("*", *[v.alias(k) for k, v in values.items()],
+                        chunk_of(df, order_by[0], bounds).alias("_chunk"))
     in_chunk = Window.partitionBy(*partition_by, "_chunk").orderBy(*order_by)
     frame = in_chunk.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     whole = Window.partitionBy(*partition_by, "_chunk")
-    local = ranged
+    local = chunked
     for i, s in enumerate(specs):
         local = (local.withColumn(f"_l{i}", _agg(s.how, F.col(f"_v{i}")).over(frame))
                  .withColumn(f"_t{i}", _agg(s.how, F.col(f"_v{i}")).over(whole)))
@@ -78,6 +111,5 @@ def running(df: DataFrame, partition_by: list[str], order_by: list[str], specs:
     offsets = totals.select(*partition_by, "_chunk", *[
         _agg(s.how, F.col(f"_t{i}")).over(earlier).alias(f"_b{i}") for i, s in enumerate(specs)])
     joined = local.join(offsets, [*partition_by, "_chunk"], "left")
-    out = joined.select(*df.columns, *[
+    return joined.select(*df.columns, *[
         _combine(s.how, F.col(f"_b{i}"), F.col(f"_l{i}")).alias(s.out) for i, s in enumerate(specs)])
-    return out

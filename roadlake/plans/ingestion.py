@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER, Feed, feeds_from_registry
+from roadlake.plans import reference as R
 from roadlake.session import configure, fresh_folder
 from roadlake.sources.tables import Tables
 from roadlake.streaming.ingest import (
@@ -83,3 +84,30 @@ def ingest_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         await_all([ingest(spark, transport, root, VEHICLE, trigger=AVAILABLE_NOW)])
     return read_landed(spark, feed_paths(root, VEHICLE), VEHICLE)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+
+def _landed_sql(topic: str) -> str:
+    cols = ", ".join(f'"{n}"' for n, _ in R.FEED_FIELDS[topic])
+    return f"SELECT {cols} FROM {R.feed(topic)}"
+
+
+INGEST_VEHICLE_FEED_SQL = _landed_sql("vehicle_data")
+INGEST_GPS_FEED_SQL = _landed_sql("gps_data")
+INGEST_TRAFFIC_FEED_SQL = _landed_sql("traffic_data")
+INGEST_WEATHER_FEED_SQL = _landed_sql("weather_data")
+INGEST_EMERGENCY_FEED_SQL = _landed_sql("emergency_data")
+INGEST_RESTART_RESUME_SQL = INGEST_VEHICLE_FEED_SQL
+
+
+def _counts_sql(feed: str, topic: str) -> str:
+    empty = " AND ".join(f'"{n}" IS NULL' for n, _ in R.FEED_FIELDS[topic])
+    return (f"SELECT '{feed}' AS feed, '{topic}' AS topic, count(*) AS landed_rows, "
+            f"count(*) FILTER (WHERE {empty}) AS empty_rows FROM {R.feed(topic)}")
+
+
+INGEST_ALL_FEEDS_SQL = "\nUNION ALL\n".join(
+    _counts_sql(f, t) for f, t in [("emergency", "emergency_data"), ("gps", "gps_data"), ("traffic", "traffic_data"),
+                                   ("vehicle", "vehicle_data"), ("weather", "weather_data")])

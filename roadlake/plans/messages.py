@@ -10,6 +10,7 @@ from roadlake.functions.decode import MESSAGE_COLUMNS, decode_records, text_payl
 from roadlake.operators import quality
 from roadlake.feeds import PREFIX_SCHEMA
 from roadlake.operators.records import all_records
+from roadlake.plans import reference as R
 from roadlake.session import configure, fresh_folder
 from roadlake.sources.tables import Tables
 from roadlake.streaming.ingest import await_all
@@ -96,3 +97,100 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_messages(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A Bernoulli sample: each message kept independently with probability ``fraction``."""
     return _messages(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+_MSG_TEXT = "TRY(decode(value))"
+# Message text where it is one JSON object, else NULL (so later JSON functions see only objects).
+_OBJECTS = f"""(SELECT topic, CASE WHEN coalesce(json_valid(_t), false) AND json_type(_t) = 'OBJECT' THEN _t END AS _o
+  FROM (SELECT topic, {_MSG_TEXT} AS _t FROM feed_messages))"""
+
+JSON_DECODE_SQL = f"""
+SELECT topic, partition, "offset", id, device_id, "timestamp", location
+FROM {R.decoded(R.PREFIX_FIELDS, keep='topic, partition, "offset"')}
+"""
+
+PAYLOAD_TEXT_SQL = f"SELECT {_MSG_TEXT} AS payload FROM feed_messages"
+
+
+def _element(text: str, i: int) -> str:
+    return (f"CASE WHEN coalesce(json_valid({text}) AND json_type({text}) = 'ARRAY', false) "
+            f"AND json_type({text}, '$[{i}]') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+            f"THEN CAST(json_extract({text}, '$[{i}]') AS DOUBLE) END")
+
+
+LOCATION_UNPACK_SQL = f"""
+SELECT topic, partition, "offset", {_element('location', 0)} AS lat, {_element('location', 1)} AS lon
+FROM {R.decoded(R.PREFIX_FIELDS, keep='topic, partition, "offset"')}
+"""
+
+MALFORMED_MESSAGE_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT topic, partition, "offset", TRY(decode(key)) AS key, {_MSG_TEXT} AS raw,
+         CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 THEN 'empty'
+              WHEN NOT coalesce(json_valid({_MSG_TEXT}), false) THEN 'not_json'
+              WHEN json_type({_MSG_TEXT}) <> 'OBJECT' THEN 'not_object' END AS reason
+  FROM feed_messages) WHERE reason IS NOT NULL
+"""
+
+_ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
+_ISO_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+
+TIMESTAMP_FORM_REPORT_SQL = f"""
+SELECT topic, form, count(*) AS messages FROM (
+  SELECT topic,
+    CASE WHEN _o IS NULL THEN 'no_object'
+         WHEN json_type(_o, '$.timestamp') IS NULL THEN 'absent'
+         WHEN json_type(_o, '$.timestamp') = 'NULL' THEN 'null'
+         WHEN json_type(_o, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'epoch_number'
+         WHEN json_type(_o, '$.timestamp') = 'VARCHAR' THEN
+           CASE WHEN regexp_matches(json_extract_string(_o, '$.timestamp'), '{_ISO_LOCAL}') THEN 'iso_local'
+                WHEN regexp_matches(json_extract_string(_o, '$.timestamp'), '{_ISO_OFFSET}') THEN 'iso_offset'
+                ELSE 'other_text' END
+         ELSE 'other_text' END AS form
+  FROM {_OBJECTS})
+GROUP BY ALL
+"""
+
+UNKNOWN_FIELD_REPORT_SQL = f"""
+WITH declared AS (
+  SELECT DISTINCT topic, split_part(trim(c), ' ', 1) AS field
+  FROM (SELECT topic, unnest(string_split(schema_ddl, ',')) AS c FROM feed_registry)),
+names AS (SELECT topic, unnest(list_distinct(json_keys(_o))) AS field FROM {_OBJECTS} WHERE _o IS NOT NULL)
+SELECT topic, field, count(*) AS messages FROM names n
+WHERE NOT EXISTS (SELECT 1 FROM declared d WHERE d.topic = n.topic AND d.field = n.field)
+GROUP BY ALL
+"""
+
+DEVICE_ID_VARIANTS_SQL = f"""
+WITH s AS (
+  SELECT lower(trim(device_id, ' ')) AS canonical, device_id AS variant, count(*) AS messages
+  FROM {R.decoded(R.PREFIX_FIELDS)} WHERE device_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM s WHERE canonical IN (SELECT canonical FROM s GROUP BY canonical HAVING count(*) > 1)
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages,
+       max("offset") - min("offset") + 1 - count(*) AS absent
+FROM feed_messages GROUP BY ALL
+"""
+
+MESSAGE_SIZE_STATS_SQL = """
+SELECT topic, partition, count(*) AS messages, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS total_bytes,
+       CAST(coalesce(max(octet_length(value)), 0) AS INTEGER) AS max_bytes,
+       CAST(coalesce(sum(octet_length(value)), 0) AS DOUBLE) / count(*) AS avg_bytes
+FROM feed_messages GROUP BY ALL
+"""
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH d AS (
+  SELECT topic, partition, "offset", broker_time AT TIME ZONE 'UTC' AS bt, "timestamp" AS et
+  FROM {R.decoded(R.PREFIX_FIELDS, keep='topic, partition, "offset", "timestamp" AS broker_time')}),
+w AS (
+  SELECT *, max(et) OVER (PARTITION BY topic ORDER BY bt, partition, "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM d)
+SELECT topic, partition, "offset", et AS event_time, (epoch_us(seen) - epoch_us(et)) / 1e6 AS lateness_s
+FROM w WHERE et IS NOT NULL AND (epoch_us(seen) - epoch_us(et)) / 1e6 > 120
+"""

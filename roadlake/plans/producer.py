@@ -140,3 +140,69 @@ def duplicate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation rows stored twice under different seq."""
     return quality.duplicate_ticks(_observations(spark, tables_dir))
 
+
+
+# Reference SQL (DuckDB) for the jobs above.
+def _id_sql(tag: str) -> str:
+    h = f"md5(concat_ws(':', '{tag}', device_id, CAST(seq AS VARCHAR)))"
+    return (f"concat_ws('-', substr({h}, 1, 8), substr({h}, 9, 4), substr({h}, 13, 4), substr({h}, 17, 4), "
+            f"substr({h}, 21, 12))")
+
+
+_LOCATION = "CASE WHEN lat IS NULL OR lon IS NULL THEN NULL ELSE [lat, lon] END"
+_TS = "(\"timestamp\" AT TIME ZONE 'UTC')"
+
+RECORD_ID_SQL = "SELECT seq, " + ", ".join(
+    f"{_id_sql(t)} AS {t}_id" for t in ["vehicle", "gps", "traffic", "weather", "emergency", "incident"]
+) + " FROM observations"
+
+LOCATION_PACK_SQL = f"SELECT seq, {_LOCATION} AS location, CAST(to_json({_LOCATION}) AS VARCHAR) AS location_text FROM observations"
+
+VEHICLE_RECORDS_SQL = f"""
+SELECT {_id_sql('vehicle')} AS id, device_id, {_TS} AS "timestamp", {_LOCATION} AS location, speed, direction,
+       make, model, "year", fuel_type FROM observations
+"""
+
+GPS_RECORDS_SQL = f"""
+SELECT {_id_sql('gps')} AS id, device_id, {_TS} AS "timestamp", gps_speed AS speed, direction,
+       coalesce(vehicle_type, 'private') AS vehicle_type FROM observations
+"""
+
+TRAFFIC_RECORDS_SQL = f"""
+SELECT {_id_sql('traffic')} AS id, device_id, {_TS} AS "timestamp", {_LOCATION} AS location, camera_id, snapshot
+FROM observations
+"""
+
+WEATHER_RECORDS_SQL = f"""
+SELECT {_id_sql('weather')} AS id, device_id, {_TS} AS "timestamp", {_LOCATION} AS location, temperature,
+       weather_condition, precipitation, wind_speed, humidity, air_quality_index FROM observations
+"""
+
+EMERGENCY_RECORDS_SQL = f"""
+SELECT {_id_sql('emergency')} AS id, device_id, {_TS} AS "timestamp", {_LOCATION} AS location,
+       {_id_sql('incident')} AS incident_id, status, "type", description FROM observations
+"""
+
+OBSERVATIONS_VALIDATION_SQL = """
+SELECT seq, device_id, 'no_position' AS reason FROM observations WHERE lat IS NULL OR lon IS NULL
+UNION ALL
+SELECT seq, device_id, 'bad_position' FROM observations
+WHERE lat < -90 OR lat > 90 OR isnan(lat) OR lon < -180 OR lon > 180 OR isnan(lon)
+UNION ALL
+SELECT seq, device_id, 'bad_speed' FROM observations
+WHERE speed < 0 OR isnan(speed) OR gps_speed < 0 OR isnan(gps_speed)
+UNION ALL
+SELECT seq, device_id, 'bad_humidity' FROM observations WHERE humidity < 0 OR humidity > 100
+UNION ALL
+SELECT seq, device_id, 'bad_aqi' FROM observations
+WHERE air_quality_index < 0 OR air_quality_index > 500 OR isnan(air_quality_index)
+"""
+
+DUPLICATE_TICKS_SQL = f"""
+SELECT device_id, {_TS} AS "timestamp", count(*) AS "rows", min(seq) AS first_seq,
+       list_sort(list(seq))[2:] AS other_seqs,
+       count(DISTINCT row(lat, lon, speed, gps_speed, direction, make, model, "year", fuel_type, vehicle_type,
+                          camera_id, snapshot, temperature, weather_condition, precipitation, wind_speed,
+                          humidity, air_quality_index, "type", status, description)) = 1 AS identical
+FROM observations GROUP BY device_id, "timestamp" HAVING count(*) > 1
+"""
