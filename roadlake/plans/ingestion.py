@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from roadlake.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER, Feed, feeds_from_registry
 from roadlake.plans import reference as R
 from roadlake.session import configure, fresh_folder
 from roadlake.sources.tables import Tables
+from roadlake.functions.time import utc_date
 from roadlake.streaming.ingest import (
-    await_all, feed_paths, ingest, landed_counts, read_landed, run_feeds, wait_for_progress,
+    FeedPaths, await_all, decode_feed, feed_paths, ingest, landed_counts, read_feed, read_landed, run_feeds,
+    wait_for_progress, write_feed,
 )
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -86,6 +89,39 @@ def ingest_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, feed_paths(root, VEHICLE), VEHICLE)
 
 
+def land_feed_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the vehicle feed partitioned by UTC event date, so readers prune by day.
+
+    Rows without an event time get a NULL date and land in the default partition.
+    """
+    configure(spark)
+    root = fresh_folder(spark, "land_by_day")
+    stream = read_feed(spark, Tables(tables_dir).messages(), VEHICLE)
+    dated = stream.withColumn("event_date", utc_date("timestamp"))
+    paths = feed_paths(root, VEHICLE)
+    await_all([write_feed(dated, paths, AVAILABLE_NOW, partition_by=["event_date"])])
+    schema = StructType([*VEHICLE.schema.fields, StructField("event_date", DateType())])
+    return spark.read.schema(schema).parquet(paths.data)
+
+
+def backfill(spark: SparkSession, messages: DataFrame, feed, path: str) -> DataFrame:
+    """Land archived messages of ``feed`` in one batch run at ``path``.
+
+    The table is written in overwrite mode, so running the backfill again, or rerunning
+    it after a failure, leaves the same table rather than twice the rows.
+    """
+    decode_feed(messages.filter(F.col("topic") == feed.topic), feed).write.mode("overwrite").parquet(path)
+    return spark.read.schema(feed.schema).parquet(path)
+
+
+def ingest_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the weather topic in one batch run into the landed-table layout."""
+    configure(spark)
+    root = fresh_folder(spark, "backfill")
+    return backfill(spark, Tables(tables_dir).messages().read(spark, WEATHER.topic), WEATHER,
+                    feed_paths(root, WEATHER).data)
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 
@@ -100,6 +136,8 @@ INGEST_TRAFFIC_FEED_SQL = _landed_sql("traffic_data")
 INGEST_WEATHER_FEED_SQL = _landed_sql("weather_data")
 INGEST_EMERGENCY_FEED_SQL = _landed_sql("emergency_data")
 INGEST_RESTART_RESUME_SQL = INGEST_VEHICLE_FEED_SQL
+INGEST_BATCH_BACKFILL_SQL = INGEST_WEATHER_FEED_SQL
+LAND_FEED_BY_DAY_SQL = f'SELECT *, CAST("timestamp" AS DATE) AS event_date FROM ({INGEST_VEHICLE_FEED_SQL})'
 
 
 def _counts_sql(feed: str, topic: str) -> str:

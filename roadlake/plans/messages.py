@@ -94,6 +94,23 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_messages(events, delay_s=120.0)
 
 
+def watermark_window_drops(spark: SparkSession, tables_dir: str, delay_s: float = 120.0) -> DataFrame:
+    """Records a streaming one-minute windowed count drops once the lateness allowance passed.
+
+    Taking each topic's messages in broker order, the watermark a record meets is the
+    latest event time of the topic's earlier records minus the allowance; a record older
+    than that is dropped by a windowed aggregation instead of updating its window.
+    This is the finest-grained bound (as if every message were its own micro-batch):
+    larger micro-batches advance the watermark later and drop a subset of these.
+    """
+    late = late_message_report(spark, tables_dir)
+    start = F.timestamp_micros(F.unix_micros("event_time") - F.pmod(F.unix_micros("event_time"), F.lit(60_000_000)))
+    return late.select(
+        "topic", "partition", "offset", "event_time", start.alias("window_start"),
+        F.timestamp_micros(F.unix_micros("event_time") + F.round(F.col("lateness_s") * 1_000_000).cast("bigint")
+                           - int(delay_s * 1_000_000)).alias("watermark"))
+
+
 def sampled_messages(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A Bernoulli sample: each message kept independently with probability ``fraction``."""
     return _messages(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
