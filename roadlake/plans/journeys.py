@@ -127,7 +127,7 @@ _KEPT = f"SELECT * FROM ({_ARRIVALS}) WHERE first_arrival IS NULL OR seq < first
 def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     a = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
          f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)")
-    return f"(2 * 6371.0 * asin(sqrt(least(1.0, {a}))))"
+    return f"(2 * 6371.0 * asin(sqrt(CASE WHEN ({a}) > 1.0 THEN 1.0 ELSE ({a}) END)))"
 
 
 def _legs(rows: str) -> str:

@@ -127,7 +127,11 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
                             other.stop()
                     raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
         if pending:
-            pending[0].awaitTermination(poll_seconds)
+            try:
+                pending[0].awaitTermination(poll_seconds)
+            except Exception:
+                # A failed query raises here; the next pass stops the others and re-raises.
+                continue
 
 
 def run_feeds(spark: SparkSession, transport: Transport, root: str, feeds: list[Feed],
