@@ -72,9 +72,11 @@ def decode_records(messages: DataFrame, schema: StructType, keep: list[str] | No
     keep = keep or []
     names = set(schema.fieldNames())
     carried = [F.col(c).alias(f"msg_{c}" if c in names else c) for c in keep]
-    parsed = F.from_json(F.col("value").cast("string"), schema, DECODE_OPTIONS).alias("record")
-    return messages.select(*carried, parsed).select(
-        *[F.col(f"msg_{c}" if c in names else c) for c in keep], "record.*")
+    parsed = F.from_json(F.col("value").cast("string"), schema, DECODE_OPTIONS)
+    # The record is produced by a generator (one row per message, NULL fields for a
+    # payload that does not parse).  Later filters on decoded fields cannot be pushed
+    # beneath it, so each payload is parsed exactly once instead of once per filter.
+    return messages.select(*carried, F.inline(F.array(parsed)))
 
 
 def _number_at(parsed: Column, index: int) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.feeds import Feed
-from roadlake.functions.decode import decode_json, flatten
+from roadlake.functions.decode import decode_records
 from roadlake.sources.transport import Transport
 
 
@@ -55,8 +55,7 @@ def decode_feed(messages: DataFrame, feed: Feed) -> DataFrame:
 
     The value is read as UTF-8 without repair: bytes that are not UTF-8 fail as JSON.
     """
-    return flatten(decode_json(messages.select(F.col("value").cast("string").alias("payload")),
-                               feed.schema))
+    return decode_records(messages, feed.schema)
 
 
 def read_feed(spark: SparkSession, transport: Transport, feed: Feed,
