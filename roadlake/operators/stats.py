@@ -247,29 +247,20 @@ TICK_COLUMNS = {
 }
 
 
-def tick_reassembly(frames: dict[str, DataFrame]) -> DataFrame:
+def tick_reassembly(records: DataFrame, topics: dict[str, str]) -> DataFrame:
     """One wide row per (device, tick) from the five feeds' records.
 
-    ``frames`` maps feed name to its decoded records.  All feeds are unioned into one
-    tagged table and grouped once; each feed's columns come from its record with the
-    smallest id at that tick (``min_by`` is a partial aggregate, no join per feed).
-    A record without an id is used only when the feed has no other record at the tick.
+    ``records`` holds every feed's decoded rows in one table with their ``topic`` (one
+    scan, one parse per message); ``topics`` maps feed name to topic.  Rows are grouped
+    once by (device, tick); each feed's columns come from its record with the smallest
+    id at that tick (``min_by`` is a partial aggregate, no join per feed).  A record
+    without an id is used only when the feed has no other record at the tick.
     """
-    schema = {name: frames[feed].schema[src].dataType
-              for feed, cols in TICK_COLUMNS.items() for name, src in cols.items()}
-    parts = []
-    for feed, cols in TICK_COLUMNS.items():
-        df = frames[feed].filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
-        values = [(F.col(cols[name]) if name in cols else F.lit(None).cast(t)).alias(name)
-                  for name, t in schema.items()]
-        parts.append(df.select(F.lit(feed).alias("_feed"), "device_id", "timestamp", F.col("id").alias("_id"),
-                               *values))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    order = F.struct(F.col("_id").isNull().alias("n"), F.col("_id").alias("i"))
-    ticks = union.groupBy("device_id", "timestamp").agg(*[
-        F.min_by(F.struct(*cols.keys()), F.when(F.col("_feed") == feed, order)).alias(f"_{feed}")
+    rows = records.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+    order = F.struct(F.col("id").isNull().alias("n"), F.col("id").alias("i"))
+    ticks = rows.groupBy("device_id", "timestamp").agg(*[
+        F.min_by(F.struct(*[F.col(src).alias(name) for name, src in cols.items()]),
+                 F.when(F.col("topic") == topics[feed], order)).alias(f"_{feed}")
         for feed, cols in TICK_COLUMNS.items()])
     lat, lon = unpack_location(F.col("_vehicle.vehicle_location"))
     picked = [F.col(f"_{feed}.{name}").alias(name) for feed, cols in TICK_COLUMNS.items()

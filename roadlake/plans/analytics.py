@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from roadlake.feeds import EMERGENCY, FEEDS, GPS, PREFIX_SCHEMA, TRAFFIC, VEHICLE, WEATHER, schema
 from roadlake.functions.decode import decode_records
@@ -26,10 +26,18 @@ def speed_stats_per_device_day(spark: SparkSession, tables_dir: str) -> DataFram
     return stats.speed_stats_per_device_day(feed_records(_messages(spark, tables_dir), VEHICLE, True))
 
 
+def _two_feeds(messages: DataFrame, first, second, fields: list) -> tuple[DataFrame, DataFrame]:
+    """Two feeds' records, distinct in value, from one scan and one parse per message."""
+    both = messages.filter(F.col("topic").isin(first.topic, second.topic)).select("topic", "value").distinct()
+    decoded = decode_records(both, schema([(f.name, f.dataType) for f in PREFIX_SCHEMA.fields] + fields), ["topic"])
+    return (decoded.filter(F.col("topic") == first.topic).drop("topic"),
+            decoded.filter(F.col("topic") == second.topic).drop("topic"))
+
+
 def gps_vehicle_speed_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GPS speed against the vehicle's own speed at the same tick, per device."""
-    m = _messages(spark, tables_dir)
-    return stats.speed_gap(feed_records(m, VEHICLE, True), feed_records(m, GPS, True))
+    vehicle, gps = _two_feeds(_messages(spark, tables_dir), VEHICLE, GPS, [("speed", DoubleType())])
+    return stats.speed_gap(vehicle, gps)
 
 
 def incident_counts_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,10 +124,20 @@ def sliding_weather_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.sliding_weather_stats(feed_records(_messages(spark, tables_dir), WEATHER, True))
 
 
+TICK_SCHEMA = schema([(f.name, f.dataType) for f in PREFIX_SCHEMA.fields] + [
+    ("speed", DoubleType()), ("vehicle_type", StringType()), ("camera_id", StringType()),
+    ("temperature", DoubleType()), ("weather_condition", StringType()), ("air_quality_index", DoubleType()),
+    ("incident_id", StringType()), ("type", StringType()), ("status", StringType())])
+
+
 def tick_reassembly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five feeds rejoined into one wide row per device and tick."""
-    m = _messages(spark, tables_dir)
-    return stats.tick_reassembly({name: feed_records(m, feed) for name, feed in FEEDS.items()})
+    """The five feeds rejoined into one wide row per device and tick.
+
+    All topics are decoded in one scan with the union of the fields the ticks need;
+    field types agree across feeds, so one schema serves them all.
+    """
+    records = decode_records(_messages(spark, tables_dir), TICK_SCHEMA, ["topic"])
+    return stats.tick_reassembly(records, {name: f.topic for name, f in FEEDS.items()})
 
 
 def device_feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,11 +148,11 @@ def device_feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_asof_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle reading with the device's latest weather reading at most ten minutes before."""
-    m = _messages(spark, tables_dir)
+    vehicle, weather = _two_feeds(_messages(spark, tables_dir), VEHICLE, WEATHER,
+                                  [("temperature", DoubleType()), ("precipitation", DoubleType())])
     keep = F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()
-    vehicle = feed_records(m, VEHICLE, True).filter(keep).select(
-        F.col("id").alias("vehicle_id"), "device_id", "timestamp")
-    weather = feed_records(m, WEATHER, True).filter(keep).select(
+    vehicle = vehicle.filter(keep).select(F.col("id").alias("vehicle_id"), "device_id", "timestamp")
+    weather = weather.filter(keep).select(
         F.col("id").alias("weather_id"), "device_id", "timestamp", "temperature", "precipitation")
     joined = asof_join(vehicle, weather, "device_id", "timestamp", 600,
                        ["weather_id", "temperature", "precipitation"], "weather_id")
