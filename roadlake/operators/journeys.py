@@ -110,6 +110,9 @@ def until_arrival(positioned: DataFrame, arrived: Column | None = None) -> DataF
     journeys heading north-east; pass another for other headings).  The first arrival
     per device is a partial aggregate, joined back on the device: no per-device window.
     """
+    # The positions feed both the first-arrival aggregate and the cut; materialise them
+    # once in the shared checkpoint folder instead of rebuilding them twice.
+    positioned = positioned.checkpoint()
     first = first_arrivals(positioned, arrived)
     joined = positioned.join(first, "device_id", "left")
     return joined.filter(F.col("arrival_seq").isNull() | (F.col("seq") < F.col("arrival_seq"))).drop("arrival_seq")
@@ -126,7 +129,7 @@ def rebuild_journeys(deltas: DataFrame, plans: DataFrame, arrived: Column | None
 def arrival_times(deltas: DataFrame, plans: DataFrame) -> DataFrame:
     """Per planned device with steps: whether, at which seq and when it first arrives,
     and how many steps come before."""
-    positioned = with_clock_and_position(planned_steps(deltas, plans))
+    positioned = with_clock_and_position(planned_steps(deltas, plans)).checkpoint()
     arrived = north_east_arrival()
     first = positioned.filter(arrived).groupBy("device_id").agg(
         F.min_by(F.struct("seq", "timestamp"), "seq").alias("first"))

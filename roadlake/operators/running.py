@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 
+# Chunks per ordering: enough to spread a key holding a third of the data over many
+# tasks, few enough that the chunk expression and the per-chunk offsets stay small.
+MAX_CHUNKS = 256
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``out`` = ``how`` ('sum' or 'max') of ``column``."""
@@ -74,12 +79,20 @@ def chunk_bounds(df: DataFrame, column: str, chunks: int, accuracy: int = 1000)
 
 
 def chunk_of(df: DataFrame, column: str, bounds: list[float]) -> Column:
-    """The chunk of each row: how many ``bounds`` lie at or below its ``column`` value."""
-    if not bounds:
-        return F.lit(0)
+    """The chunk of each row: how many ``bounds`` lie at or below its ``column`` value.
+
+    A balanced tree of comparisons: O(log n) per row, plain expressions only.
+    """
     value = _numeric(df, column)
-    edges = F.array(*[F.lit(b) for b in bounds])
-    return F.coalesce(F.size(F.filter(edges, lambda b: b <= value)), F.lit(0))
+
+    def count_at_or_below(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value >= F.lit(bounds[mid]), count_at_or_below(mid + 1, hi)).otherwise(
+            count_at_or_below(lo, mid))
+
+    return F.coalesce(count_at_or_below(0, len(bounds)), F.lit(0))
 
 
 def running(df: DataFrame, partition_by: list[str], order_by: list[str], specs: list[Running],
@@ -93,23 +106,30 @@ def running(df: DataFrame, partition_by: list[str], order_by: list[str], specs:
     ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = min(chunks or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CHUNKS)
     bounds = chunk_bounds(df, order_by[0], n)
     values = {f"_v{i}": s.expr() for i, s in enumerate(specs)}
     chunked = df.select("*", *[v.alias(k) for k, v in values.items()],
                         chunk_of(df, order_by[0], bounds).alias("_chunk"))
     in_chunk = Window.partitionBy(*partition_by, "_chunk").orderBy(*order_by)
     frame = in_chunk.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-    whole = Window.partitionBy(*partition_by, "_chunk")
     local = chunked
     for i, s in enumerate(specs):
-        local = (local.withColumn(f"_l{i}", _agg(s.how, F.col(f"_v{i}")).over(frame))
-                 .withColumn(f"_t{i}", _agg(s.how, F.col(f"_v{i}")).over(whole)))
-    totals = local.groupBy(*partition_by, "_chunk").agg(
-        *[F.first(f"_t{i}").alias(f"_t{i}") for i in range(len(specs))])
-    earlier = Window.partitionBy(*partition_by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*partition_by, "_chunk", *[
+        local = local.withColumn(f"_l{i}", _agg(s.how, F.col(f"_v{i}")).over(frame))
+    # Chunk totals straight from the input: a partial aggregate, so only one row per
+    # (key, chunk) and map task is shuffled, never the rows themselves.
+    # Key columns are renamed on the totals side: both sides stem from the same rows, and
+    # distinct names keep the join unambiguous.
+    keys = [f"_p{j}" for j in range(len(partition_by))]
+    totals = chunked.groupBy(*[F.col(k).alias(a) for k, a in zip(partition_by, keys)],
+                             F.col("_chunk").alias("_c")).agg(
+        *[_agg(s.how, F.col(f"_v{i}")).alias(f"_t{i}") for i, s in enumerate(specs)])
+    earlier = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_c", *[
         _agg(s.how, F.col(f"_t{i}")).over(earlier).alias(f"_b{i}") for i, s in enumerate(specs)])
-    joined = local.join(offsets, [*partition_by, "_chunk"], "left")
+    on = F.col("_chunk") == F.col("_c")
+    for k, a in zip(partition_by, keys):
+        on = on & (F.col(k) == F.col(a))
+    joined = local.join(offsets, on, "left")
     return joined.select(*df.columns, *[
         _combine(s.how, F.col(f"_b{i}"), F.col(f"_l{i}")).alias(s.out) for i, s in enumerate(specs)])
