@@ -282,3 +282,36 @@ def device_feed_coverage(records: DataFrame, topics: dict[str, str]) -> DataFram
     return ticks.groupBy("device_id", utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("ticks"), F.count(F.when(complete, 1)).alias("complete"),
         *[F.sum(f).cast("bigint").alias(f) for f in topics])
+
+
+def utc_hour_of_day(ts: str) -> Column:
+    """The UTC hour of day (0 to 23) of a timestamp, whatever the session zone."""
+    return F.floor(F.pmod(F.unix_micros(F.col(ts)), F.lit(86_400_000_000)) / 3_600_000_000).cast("int")
+
+
+def speed_profile_by_hour(vehicle: DataFrame) -> DataFrame:
+    """Per device and UTC hour of day: readings with a speed, mean speed and exact
+    nearest-rank median and 90th percentile (NULL and NaN speeds left out), to spot
+    congestion patterns across days."""
+    rows = vehicle.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "device_id", utc_hour_of_day("timestamp").alias("hour_of_day"), valid("speed").alias("speed")).filter(
+        F.col("speed").isNotNull())
+    basic = rows.groupBy("device_id", "hour_of_day").agg(F.count(F.lit(1)).alias("readings"),
+                                                         F.avg("speed").alias("avg_speed"))
+    pct = nearest_rank_percentiles(rows, ["device_id", "hour_of_day"], "speed", {"p50_speed": 0.5, "p90_speed": 0.9})
+    return basic.join(pct, ["device_id", "hour_of_day"]).select(
+        "device_id", "hour_of_day", "readings", "avg_speed", "p50_speed", "p90_speed")
+
+
+def incident_hotspots(emergency: DataFrame) -> DataFrame:
+    """Incident reports per UTC day and 0.1-degree cell: reports, distinct incidents and
+    the share of all reports that say the incident is still active (a report without a
+    status does not)."""
+    lat, lon = unpack_location(F.col("location"))
+    rows = emergency.filter(F.col("timestamp").isNotNull()).select(
+        utc_date("timestamp").alias("day"), lat.alias("lat"), lon.alias("lon"), "incident_id", "status").filter(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return rows.groupBy("day", F.floor(F.col("lat") * 10).cast("bigint").alias("cell_y"),
+                        F.floor(F.col("lon") * 10).cast("bigint").alias("cell_x")).agg(
+        F.count(F.lit(1)).alias("reports"), F.countDistinct("incident_id").alias("incidents"),
+        F.avg(F.coalesce(F.col("status") == "Active", F.lit(False)).cast("double")).alias("active_share"))

@@ -160,6 +160,16 @@ def weather_asof_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("_right_time").alias("weather_time"), "temperature", "precipitation")
 
 
+def speed_profile_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed profile per device and UTC hour of day from the vehicle feed."""
+    return stats.speed_profile_by_hour(feed_records(_messages(spark, tables_dir), VEHICLE, True))
+
+
+def incident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident reports per day and 0.1-degree cell, with the share still active."""
+    return stats.incident_hotspots(feed_records(_messages(spark, tables_dir), EMERGENCY, True))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 def _valid(c: str) -> str:
     return f"CASE WHEN NOT isnan({c}) THEN {c} END"
@@ -343,3 +353,22 @@ m AS (SELECT v.*, w.weather_id, w.weather_time, w.temperature, w.precipitation,
                         AND w.weather_time >= v."timestamp" - INTERVAL 10 MINUTE)
 SELECT vehicle_id, device_id, "timestamp", weather_id, weather_time, temperature, precipitation FROM m WHERE rn = 1
 """
+
+SPEED_PROFILE_BY_HOUR_SQL = f"""
+WITH r AS (SELECT device_id, CAST(hour("timestamp") AS INTEGER) AS hour_of_day, speed FROM {_VEHICLE_D}
+           WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL AND speed IS NOT NULL AND NOT isnan(speed)),
+k AS (SELECT *, row_number() OVER (PARTITION BY device_id, hour_of_day ORDER BY speed) AS rk,
+             count(*) OVER (PARTITION BY device_id, hour_of_day) AS n FROM r)
+SELECT device_id, hour_of_day, count(*) AS readings, avg(speed) AS avg_speed,
+       max(speed) FILTER (WHERE rk = ceil(0.5 * n)) AS p50_speed,
+       max(speed) FILTER (WHERE rk = ceil(0.9 * n)) AS p90_speed
+FROM k GROUP BY ALL
+"""
+
+INCIDENT_HOTSPOTS_SQL = f"""
+SELECT day, CAST(floor(lat * 10) AS BIGINT) AS cell_y, CAST(floor(lon * 10) AS BIGINT) AS cell_x, count(*) AS reports,
+       count(DISTINCT incident_id) AS incidents, avg(CASE WHEN status = 'Active' THEN 1.0 ELSE 0.0 END) AS active_share
+FROM (SELECT CAST("timestamp" AS DATE) AS day, {_unpack('location', 0)} AS lat, {_unpack('location', 1)} AS lon,
+             incident_id, status FROM {_EMERGENCY_D} WHERE "timestamp" IS NOT NULL)
+WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL
+"""

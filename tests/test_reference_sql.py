@@ -67,6 +67,8 @@ CASES = {
     "tick_reassembly": (analytics.tick_reassembly, analytics.TICK_REASSEMBLY_SQL),
     "device_feed_coverage": (analytics.device_feed_coverage, analytics.DEVICE_FEED_COVERAGE_SQL),
     "weather_asof_vehicle": (analytics.weather_asof_vehicle, analytics.WEATHER_ASOF_VEHICLE_SQL),
+    "speed_profile_by_hour": (analytics.speed_profile_by_hour, analytics.SPEED_PROFILE_BY_HOUR_SQL),
+    "incident_hotspots": (analytics.incident_hotspots, analytics.INCIDENT_HOTSPOTS_SQL),
     "windowed_feed_counts": (streams.windowed_feed_counts, streams.WINDOWED_FEED_COUNTS_SQL),
     "device_latest_state": (streams.device_latest_state, streams.DEVICE_LATEST_STATE_SQL),
     "incident_status_upsert": (streams.incident_status_upsert, streams.INCIDENT_STATUS_UPSERT_SQL),
