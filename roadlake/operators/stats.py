@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.decode import unpack_location
 from roadlake.functions.time import seconds_between, utc_date, utc_hour
-from roadlake.operators.running import Running, running
+from roadlake.operators.running import MAX_CHUNKS, Running, chunk_bounds, chunk_of, running
 
 
 def valid(c: str | Column) -> Column:
@@ -213,17 +213,35 @@ def device_inventory(records: DataFrame, vehicle_topic: str = "vehicle_data") ->
                       F.col("_latest.model").alias("model"), F.col("_latest.year").alias("year"))
 
 
-def device_sessions(vehicle: DataFrame, gap: str = "10 minutes") -> DataFrame:
-    """Activity sessions per device: a new session starts after more than ``gap`` of silence.
+def device_sessions(vehicle: DataFrame, gap_s: int = 600, chunks: int | None = None) -> DataFrame:
+    """Activity sessions per device: a new session starts where the time since the
+    device's previous record exceeds ``gap_s``; a session ends ``gap_s`` after its last
+    record.
 
-    A session ends ``gap`` after its last record.  Spark's session windows merge rows
-    map-side before the shuffle, so a busy device is collapsed into its sessions early.
+    Sessions are found in two levels so a busy device is never sorted in one task:
+    first inside contiguous time chunks (bounds from one quantile sketch), then the far
+    smaller table of chunk-local sessions is merged per device across chunk boundaries.
     """
-    rows = vehicle.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
-    sessions = rows.groupBy("device_id", F.session_window("timestamp", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("records"))
-    return sessions.select("device_id", F.col("s.start").alias("session_start"),
-                           F.col("s.end").alias("session_end"), "records")
+    rows = vehicle.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "device_id", "timestamp")
+    n = min(chunks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CHUNKS)
+    bounds = chunk_bounds(rows, "timestamp", n)
+    rows = rows.withColumn("_chunk", chunk_of(rows, "timestamp", bounds))
+    in_chunk = Window.partitionBy("device_id", "_chunk").orderBy("timestamp")
+    gap = seconds_between(F.col("timestamp"), F.lag("timestamp").over(in_chunk))
+    starts = rows.withColumn("_new", F.when(gap.isNull() | (gap > gap_s), 1).otherwise(0))
+    starts = starts.withColumn("_sid", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    local = starts.groupBy("device_id", "_chunk", "_sid").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    by_device = Window.partitionBy("device_id").orderBy("_first")
+    joins = seconds_between(F.col("_first"), F.lag("_last").over(by_device))
+    merged = local.withColumn("_new", F.when(joins.isNull() | (joins > gap_s), 1).otherwise(0))
+    merged = merged.withColumn("_gid", F.sum("_new").over(by_device.rowsBetween(Window.unboundedPreceding, 0)))
+    sessions = merged.groupBy("device_id", "_gid").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("_end"), F.sum("_n").alias("records"))
+    return sessions.select("device_id", "session_start",
+                           F.timestamp_micros(F.unix_micros("_end") + gap_s * 1_000_000).alias("session_end"),
+                           F.col("records").cast("bigint").alias("records"))
 
 
 def sliding_weather_stats(weather: DataFrame, length: str = "10 minutes", every: str = "5 minutes") -> DataFrame:

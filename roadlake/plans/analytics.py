@@ -116,7 +116,7 @@ def device_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle activity sessions separated by ten minutes of silence."""
-    return stats.device_sessions(feed_records(_messages(spark, tables_dir), VEHICLE, True), "10 minutes")
+    return stats.device_sessions(feed_records(_messages(spark, tables_dir), VEHICLE, True), 600)
 
 
 def sliding_weather_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,3 +93,40 @@ def test_asof_join_matches_brute_force(spark):
             best_t = max(c[0] for c in cands)
             want = (min(w for wt, w in cands if wt == best_t), best_t)
         assert got[vid] == (want if want else (None, None)), vid
+
+
+def _sessions_brute_force(rows, gap_s):
+    out = {}
+    by_device = {}
+    for dev, t in rows:
+        by_device.setdefault(dev, []).append(t)
+    for dev, times in by_device.items():
+        times.sort()
+        start = last = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - last).total_seconds() > gap_s:
+                out[(dev, start)] = (last + dt.timedelta(seconds=gap_s), n)
+                start, n = t, 0
+            last = t
+            n += 1
+        out[(dev, start)] = (last + dt.timedelta(seconds=gap_s), n)
+    return out
+
+
+def test_device_sessions_match_brute_force_with_a_hot_device(spark):
+    from roadlake.operators.stats import device_sessions
+
+    rnd = random.Random(5)
+    base = dt.datetime(2026, 3, 2)
+    rows = []
+    for i in range(1500):
+        dev = "hot" if rnd.random() < 0.4 else f"d{rnd.randrange(12)}"
+        rows.append((dev, base + dt.timedelta(seconds=rnd.randrange(0, 86400))))
+    # An exactly ten-minute gap stays inside one session; one second more starts another.
+    rows += [("edge", base), ("edge", base + dt.timedelta(minutes=10)), ("edge", base + dt.timedelta(minutes=20, seconds=1))]
+    df = spark.createDataFrame(rows, "device_id string, timestamp timestamp")
+    got = {(r.device_id, r.session_start): (r.session_end, r.records)
+           for r in device_sessions(df, 600, chunks=16).collect()}
+    assert got == _sessions_brute_force(rows, 600)
+    assert sum(1 for k in got if k[0] == "edge") == 2
