@@ -122,6 +122,47 @@ def ingest_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
                     feed_paths(root, WEATHER).data)
 
 
+def feed_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the vehicle feed selecting its columns qualified by the stream's name
+    (``vehicle.speed``), as a query joining several feeds would, and read it back."""
+    configure(spark)
+    root = fresh_folder(spark, "feed_alias")
+    stream = read_feed(spark, Tables(tables_dir).messages(), VEHICLE)
+    qualified = stream.select(*[F.col(f"{VEHICLE.name}.{c}") for c in VEHICLE.columns])
+    paths = feed_paths(root, VEHICLE)
+    await_all([write_feed(qualified, paths, AVAILABLE_NOW)])
+    return read_landed(spark, paths, VEHICLE)
+
+
+def event_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered feed: land it, then report the latest event time, the watermark it
+    implies (latest event time minus the feed's lateness allowance), the rows landed and
+    how many of them lie behind that watermark.  Ingestion keeps every row; the watermark
+    only bounds the state of stateful queries downstream."""
+    configure(spark)
+    tables = Tables(tables_dir)
+    feeds = feeds_from_registry(tables.read(spark, "feed_registry"))
+    root = fresh_folder(spark, "event_watermark")
+    paths = run_feeds(spark, tables.messages(), root, feeds, trigger=AVAILABLE_NOW)
+    parts = []
+    for feed in feeds:
+        landed = read_landed(spark, paths[feed.name], feed)
+        # The watermark is one scalar per feed: compute it first, then count against it.
+        latest_us = landed.agg(F.max(F.unix_micros(F.col(feed.time_column)))).first()[0]
+        latest = F.timestamp_micros(F.lit(latest_us).cast("bigint"))
+        mark = latest - F.expr(f"INTERVAL {feed.watermark_delay}")
+        behind = F.count(F.when(F.col(feed.time_column) < mark, 1))
+        parts.append(landed.agg(F.count(F.lit(1)).alias("landed_rows"), behind.alias("rows_behind")).select(
+            F.lit(feed.name).alias("feed"), F.lit(feed.topic).alias("topic"),
+            F.lit(feed.watermark_delay).alias("watermark_delay"),
+            latest.alias("max_event_time"), mark.alias("watermark"),
+            "landed_rows", "rows_behind"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 
@@ -146,6 +187,19 @@ def _counts_sql(feed: str, topic: str) -> str:
             f"count(*) FILTER (WHERE {empty}) AS empty_rows FROM {R.feed(topic)}")
 
 
+def _watermark_sql(feed: str, topic: str) -> str:
+    rows = R.feed(topic)
+    return (f"SELECT '{feed}' AS feed, '{topic}' AS topic, '2 minutes' AS watermark_delay, "
+            f"max(\"timestamp\") AS max_event_time, max(\"timestamp\") - INTERVAL 2 MINUTE AS watermark, "
+            f"count(*) AS landed_rows, "
+            f"count(*) FILTER (WHERE \"timestamp\" < (SELECT max(\"timestamp\") - INTERVAL 2 MINUTE FROM {rows})) "
+            f"AS rows_behind FROM {rows}")
+
+
+EVENT_WATERMARK_SQL = "\nUNION ALL\n".join(
+    _watermark_sql(f, t) for f, t in [("emergency", "emergency_data"), ("gps", "gps_data"), ("traffic", "traffic_data"),
+                                      ("vehicle", "vehicle_data"), ("weather", "weather_data")])
+
 INGEST_ALL_FEEDS_SQL = "\nUNION ALL\n".join(
     _counts_sql(f, t) for f, t in [("emergency", "emergency_data"), ("gps", "gps_data"), ("traffic", "traffic_data"),
                                    ("vehicle", "vehicle_data"), ("weather", "weather_data")])

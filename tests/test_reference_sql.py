@@ -27,6 +27,8 @@ CASES = {
     "ingest_restart_resume": (ingestion.ingest_restart_resume, ingestion.INGEST_RESTART_RESUME_SQL),
     "ingest_batch_backfill": (ingestion.ingest_batch_backfill, ingestion.INGEST_BATCH_BACKFILL_SQL),
     "land_feed_by_day": (ingestion.land_feed_by_day, ingestion.LAND_FEED_BY_DAY_SQL),
+    "feed_alias": (ingestion.feed_alias, ingestion.INGEST_VEHICLE_FEED_SQL),
+    "event_watermark": (ingestion.event_watermark, ingestion.EVENT_WATERMARK_SQL),
     "delivery_audit": (delivery.delivery_audit, delivery.DELIVERY_AUDIT_SQL),
     "missing_messages": (delivery.missing_messages, delivery.MISSING_MESSAGES_SQL),
     "unlogged_messages": (delivery.unlogged_messages, delivery.UNLOGGED_MESSAGES_SQL),
