@@ -16,7 +16,6 @@ from pyspark.sql.types import (
 )
 
 # Columns that start every feed's record.
-PREFIX_DDL = "id STRING, device_id STRING, timestamp TIMESTAMP, location STRING"
 _PREFIX = [("id", StringType()), ("device_id", StringType()), ("timestamp", TimestampType()),
            ("location", StringType())]
 

@@ -12,7 +12,7 @@ from roadlake.session import configure, fresh_folder
 from roadlake.sources.tables import Tables
 from roadlake.functions.time import utc_date
 from roadlake.streaming.ingest import (
-    FeedPaths, await_all, decode_feed, feed_paths, ingest, landed_counts, read_feed, read_landed, run_feeds,
+    await_all, decode_feed, feed_paths, ingest, landed_counts, read_feed, read_landed, run_feeds,
     wait_for_progress, write_feed,
 )
 

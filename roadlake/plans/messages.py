@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import VEHICLE
 from roadlake.functions.decode import MESSAGE_COLUMNS, decode_records, text_payload, unpack_location
+from roadlake.functions.time import utc_minute
 from roadlake.operators import quality
 from roadlake.feeds import PREFIX_SCHEMA
 from roadlake.operators.records import all_records
@@ -104,9 +105,8 @@ def watermark_window_drops(spark: SparkSession, tables_dir: str, delay_s: float
     larger micro-batches advance the watermark later and drop a subset of these.
     """
     late = late_message_report(spark, tables_dir)
-    start = F.timestamp_micros(F.unix_micros("event_time") - F.pmod(F.unix_micros("event_time"), F.lit(60_000_000)))
     return late.select(
-        "topic", "partition", "offset", "event_time", start.alias("window_start"),
+        "topic", "partition", "offset", "event_time", utc_minute("event_time").alias("window_start"),
         F.timestamp_micros(F.unix_micros("event_time") + F.round(F.col("lateness_s") * 1_000_000).cast("bigint")
                            - int(delay_s * 1_000_000)).alias("watermark"))
 
