@@ -7,7 +7,7 @@ each topic's messages back into typed records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.feeds import EMERGENCY, GPS, PREFIX_SCHEMA, TRAFFIC, VEHICLE, WEATHER, Feed
@@ -46,53 +46,81 @@ def with_ids(observations: DataFrame) -> DataFrame:
     return observations.select("seq", *[record_id(t, "device_id", "seq").alias(f"{t}_id") for t in tags])
 
 
-def _prefix(obs: DataFrame, tag: str, location: bool = True) -> list:
-    cols = [record_id(tag, "device_id", "seq").alias("id"), "device_id", "timestamp"]
+def _prefix(tag: str, location: bool = True) -> list[Column]:
+    cols = [record_id(tag, "device_id", "seq").alias("id"), F.col("device_id"), F.col("timestamp")]
     if location:
         cols.append(pack_location("lat", "lon").alias("location"))
     return cols
 
 
-def vehicle_records(obs: DataFrame) -> DataFrame:
-    """Vehicle-feed records: position, speed, heading and vehicle attributes."""
-    return obs.select(*_prefix(obs, VEHICLE.name), "speed", "direction", "make", "model", "year", "fuel_type")
+def _plain(*names: str) -> list[Column]:
+    return [F.col(n) for n in names]
 
 
-def gps_records(obs: DataFrame) -> DataFrame:
-    """GPS-feed records: the GPS speed reading, never the vehicle's; vehicle_type defaults to 'private'.
+def vehicle_columns() -> list[Column]:
+    """Vehicle-feed record columns over an observation row."""
+    return _prefix(VEHICLE.name) + _plain("speed", "direction", "make", "model", "year", "fuel_type")
 
-    GPS records carry no location.
-    """
-    return obs.select(*_prefix(obs, GPS.name, location=False), F.col("gps_speed").alias("speed"), "direction",
-                      F.coalesce(F.col("vehicle_type"), F.lit("private")).alias("vehicle_type"))
 
+def gps_columns() -> list[Column]:
+    """GPS-feed record columns: the GPS speed reading, never the vehicle's; vehicle_type
+    defaults to 'private'; GPS records carry no location."""
+    return _prefix(GPS.name, location=False) + [
+        F.col("gps_speed").alias("speed"), F.col("direction"),
+        F.coalesce(F.col("vehicle_type"), F.lit("private")).alias("vehicle_type")]
 
-def traffic_records(obs: DataFrame) -> DataFrame:
-    """Traffic-camera records: camera id and snapshot (never decoded) with time and place."""
-    return obs.select(*_prefix(obs, TRAFFIC.name), "camera_id", "snapshot")
 
+def traffic_columns() -> list[Column]:
+    """Traffic-camera record columns: camera id and snapshot (never decoded)."""
+    return _prefix(TRAFFIC.name) + _plain("camera_id", "snapshot")
 
-def weather_records(obs: DataFrame) -> DataFrame:
-    """Weather records: the six readings with time and place."""
-    return obs.select(*_prefix(obs, WEATHER.name), "temperature", "weather_condition", "precipitation",
-                      "wind_speed", "humidity", "air_quality_index")
 
+def weather_columns() -> list[Column]:
+    """Weather record columns: the six readings with time and place."""
+    return _prefix(WEATHER.name) + _plain("temperature", "weather_condition", "precipitation", "wind_speed",
+                                          "humidity", "air_quality_index")
 
-def emergency_records(obs: DataFrame) -> DataFrame:
-    """Emergency records with a record id and a separate incident id; 'None' stays text."""
-    return obs.select(*_prefix(obs, EMERGENCY.name), record_id("incident", "device_id", "seq").alias("incident_id"),
-                      "status", "type", "description")
+
+def emergency_columns() -> list[Column]:
+    """Emergency record columns with a record id and a separate incident id; 'None' stays text."""
+    return _prefix(EMERGENCY.name) + [record_id("incident", "device_id", "seq").alias("incident_id")] + _plain(
+        "status", "type", "description")
 
 
-PROJECTIONS = {
-    "vehicle": vehicle_records,
-    "gps": gps_records,
-    "traffic": traffic_records,
-    "weather": weather_records,
-    "emergency": emergency_records,
+FEED_COLUMNS = {
+    "vehicle": vehicle_columns,
+    "gps": gps_columns,
+    "traffic": traffic_columns,
+    "weather": weather_columns,
+    "emergency": emergency_columns,
 }
 
 
 def to_feed(obs: DataFrame, feed: Feed) -> DataFrame:
     """Project observations to ``feed``'s records."""
-    return PROJECTIONS[feed.name](obs)
+    return obs.select(*FEED_COLUMNS[feed.name]())
+
+
+def vehicle_records(obs: DataFrame) -> DataFrame:
+    """Vehicle-feed records: position, speed, heading and vehicle attributes."""
+    return to_feed(obs, VEHICLE)
+
+
+def gps_records(obs: DataFrame) -> DataFrame:
+    """GPS-feed records with the GPS speed reading and a default vehicle type."""
+    return to_feed(obs, GPS)
+
+
+def traffic_records(obs: DataFrame) -> DataFrame:
+    """Traffic-camera records with camera id, snapshot, time and place."""
+    return to_feed(obs, TRAFFIC)
+
+
+def weather_records(obs: DataFrame) -> DataFrame:
+    """Weather records: six readings with time and place."""
+    return to_feed(obs, WEATHER)
+
+
+def emergency_records(obs: DataFrame) -> DataFrame:
+    """Emergency records with a record id and a separate incident id."""
+    return to_feed(obs, EMERGENCY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.feeds import FEEDS, VEHICLE, feeds_from_registry
-from roadlake.functions.encode import encode_messages, pack_location
+from roadlake.functions.encode import encode_messages, json_value, pack_location
 from roadlake.operators import quality, records
 from roadlake.session import configure, fresh_folder
 from roadlake.sources.tables import Tables
@@ -63,9 +63,31 @@ def message_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_messages(records.vehicle_records(_observations(spark, tables_dir)))
 
 
+def _topics(registry: DataFrame | None) -> dict[str, str]:
+    return {f.name: f.topic for f in feeds_from_registry(registry)} if registry is not None else {}
+
+
 def observation_messages(obs: DataFrame, registry: DataFrame | None) -> DataFrame:
-    """Five messages per observation, one per feed, each routed to its registered topic."""
-    topics = {f.name: f.topic for f in feeds_from_registry(registry)} if registry is not None else {}
+    """Five messages per observation, one per feed, each routed to its registered topic.
+
+    One pass over the observations: each row becomes an array of its five messages,
+    which is then inlined, so the table is read once rather than once per feed.
+    """
+    topics = _topics(registry)
+    messages = []
+    for name, feed in FEEDS.items():
+        cols = records.FEED_COLUMNS[name]()
+        messages.append(F.struct(cols[0].cast("binary").alias("key"), json_value(cols).cast("binary").alias("value"),
+                                 F.lit(topics.get(name, feed.topic)).alias("topic")))
+    return obs.select(F.inline(F.array(*messages)))
+
+
+def observation_messages_by_feed(obs: DataFrame, registry: DataFrame | None) -> DataFrame:
+    """The same messages as a union of one projection per feed.
+
+    Used for streams written one query per topic: each query's topic filter prunes the
+    other feeds' branches, so a query encodes only its own feed."""
+    topics = _topics(registry)
     parts = []
     for name, feed in FEEDS.items():
         encoded = encode_messages(records.to_feed(obs, feed))
@@ -96,7 +118,7 @@ def publish_observations_stream(spark: SparkSession, tables_dir: str) -> DataFra
     stream = (spark.readStream.schema(obs.schema).option("pathGlobFilter", "observations.parquet")
               .parquet(tables_dir))
     registry = tables.read(spark, "feed_registry")
-    messages = observation_messages(stream, registry)
+    messages = observation_messages_by_feed(stream, registry)
     root = fresh_folder(spark, "publish_observations_stream")
     transport = FileTransport(f"{root}/topics")
     topics = [f.topic for f in feeds_from_registry(registry)]
