@@ -24,9 +24,24 @@ SCALE_SETTINGS = {
 }
 
 
+STATE_SETTINGS = {
+    # Keyed streaming state (seen record ids, incidents, devices) grows with the data:
+    # keep it in RocksDB on local disk rather than in executor heap, and checkpoint only
+    # the changes of each micro-batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every roadlake job relies on (UTC session zone, adaptive execution)."""
-    for key, value in {**UTC_SETTINGS, **SCALE_SETTINGS}.items():
+    """Apply the settings every roadlake job relies on: UTC session zone, adaptive
+    execution, and a disk-backed state store for streaming state.
+
+    The state store setting applies to queries started from a fresh checkpoint; a
+    checkpoint keeps the store it was created with.
+    """
+    for key, value in {**UTC_SETTINGS, **SCALE_SETTINGS, **STATE_SETTINGS}.items():
         spark.conf.set(key, value)
     return spark
 
