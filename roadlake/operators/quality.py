@@ -39,9 +39,12 @@ def payload_kind(value: Column) -> Column:
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is not one JSON object, with the reason."""
     kind = payload_kind(F.col("value"))
-    return (messages.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
-                            F.make_valid_utf8(F.col("value").cast("string")).alias("raw"), kind.alias("reason"))
-            .filter(F.col("reason") != "object"))
+    # The classification comes out of a generator so the filter below cannot be pushed
+    # beneath it and classify (parse) each payload a second time.
+    classified = messages.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+                                 F.inline(F.array(F.struct(F.make_valid_utf8(F.col("value").cast("string")).alias("raw"),
+                                                           kind.alias("reason")))))
+    return classified.filter(F.col("reason") != "object")
 
 
 def top_level_names(value: Column) -> Column:
