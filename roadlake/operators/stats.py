@@ -333,3 +333,23 @@ def incident_hotspots(emergency: DataFrame) -> DataFrame:
                         F.floor(F.col("lon") * 10).cast("bigint").alias("cell_x")).agg(
         F.count(F.lit(1)).alias("reports"), F.countDistinct("incident_id").alias("incidents"),
         F.avg(F.coalesce(F.col("status") == "Active", F.lit(False)).cast("double")).alias("active_share"))
+
+
+def incident_response_times(emergency: DataFrame) -> DataFrame:
+    """Per incident type and UTC day of opening: incidents opened, how many were resolved,
+    and the exact nearest-rank median and 90th percentile of minutes open.
+
+    An incident's type is the type of its earliest report (ties: smallest record id);
+    opening and resolution follow :func:`incident_lifecycle`.
+    """
+    rows = emergency.filter(F.col("incident_id").isNotNull() & F.col("timestamp").isNotNull())
+    order = F.struct(F.unix_micros("timestamp").alias("t"), F.col("id").isNull().alias("n"), F.col("id").alias("i"))
+    kinds = rows.groupBy("incident_id").agg(F.min_by("type", order).alias("type"))
+    life = incident_lifecycle(emergency).filter(F.col("opened").isNotNull()).join(kinds, "incident_id")
+    life = life.withColumn("day", utc_date("opened"))
+    counts = life.groupBy("type", "day").agg(F.count(F.lit(1)).alias("opened"),
+                                             F.count("resolved").alias("resolved"))
+    pct = nearest_rank_percentiles(life, ["type", "day"], "open_minutes",
+                                   {"p50_minutes": 0.5, "p90_minutes": 0.9})
+    return counts.join(pct, ["type", "day"], "left").select(
+        "type", "day", "opened", "resolved", "p50_minutes", "p90_minutes")

@@ -170,6 +170,11 @@ def incident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.incident_hotspots(feed_records(_messages(spark, tables_dir), EMERGENCY, True))
 
 
+def incident_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes from first active to first resolved report, per incident type and day."""
+    return stats.incident_response_times(feed_records(_messages(spark, tables_dir), EMERGENCY))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 def _valid(c: str) -> str:
     return f"CASE WHEN NOT isnan({c}) THEN {c} END"
@@ -372,3 +377,19 @@ FROM (SELECT CAST("timestamp" AS DATE) AS day, {_unpack('location', 0)} AS lat,
              incident_id, status FROM {_EMERGENCY_D} WHERE "timestamp" IS NOT NULL)
 WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL
 """
+
+INCIDENT_RESPONSE_TIMES_SQL = f"""
+WITH r AS (SELECT * FROM {R.feed('emergency_data')} WHERE incident_id IS NOT NULL AND "timestamp" IS NOT NULL),
+k AS (SELECT incident_id, "type" FROM (
+        SELECT incident_id, "type", row_number() OVER (PARTITION BY incident_id ORDER BY "timestamp", id NULLS LAST) AS rn
+        FROM r) WHERE rn = 1),
+l AS ({INCIDENT_LIFECYCLE_SQL}),
+j AS (SELECT k."type", CAST(l.opened AS DATE) AS day, l.resolved, l.open_minutes
+      FROM l JOIN k USING (incident_id) WHERE l.opened IS NOT NULL),
+p AS (SELECT *, row_number() OVER (PARTITION BY "type", day ORDER BY open_minutes) AS rk,
+             count(open_minutes) OVER (PARTITION BY "type", day) AS n FROM j)
+SELECT "type", day, count(*) AS opened, count(resolved) AS resolved,
+       max(open_minutes) FILTER (WHERE rk = ceil(0.5 * n) AND open_minutes IS NOT NULL) AS p50_minutes,
+       max(open_minutes) FILTER (WHERE rk = ceil(0.9 * n) AND open_minutes IS NOT NULL) AS p90_minutes
+FROM p GROUP BY ALL
+"""

@@ -120,7 +120,7 @@ def arrival_eta_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = eta_rows(tables.read(spark, "journey_deltas"), tables.read(spark, "journey_plans")).checkpoint()
     test_devices = F.substring(F.md5("device_id"), -1, 1).isin("e", "f")
     assembler = VectorAssembler(inputCols=ETA_FEATURES, outputCol="features", handleInvalid="skip")
-    model = Pipeline(stages=[assembler, GBTRegressor(labelCol="seconds_left", featuresCol="features", maxIter=40,
+    model = Pipeline(stages=[assembler, GBTRegressor(labelCol="seconds_left", featuresCol="features", maxIter=25,
                                                      maxDepth=5, seed=3)]).fit(rows.filter(~test_devices))
     scored = model.transform(rows.filter(test_devices))
     return scored.select("device_id", "seq", "seconds_left", F.col("prediction").alias("predicted_s"),

@@ -71,6 +71,7 @@ CASES = {
     "weather_asof_vehicle": (analytics.weather_asof_vehicle, analytics.WEATHER_ASOF_VEHICLE_SQL),
     "speed_profile_by_hour": (analytics.speed_profile_by_hour, analytics.SPEED_PROFILE_BY_HOUR_SQL),
     "incident_hotspots": (analytics.incident_hotspots, analytics.INCIDENT_HOTSPOTS_SQL),
+    "incident_response_times": (analytics.incident_response_times, analytics.INCIDENT_RESPONSE_TIMES_SQL),
     "windowed_feed_counts": (streams.windowed_feed_counts, streams.WINDOWED_FEED_COUNTS_SQL),
     "device_latest_state": (streams.device_latest_state, streams.DEVICE_LATEST_STATE_SQL),
     "incident_status_upsert": (streams.incident_status_upsert, streams.INCIDENT_STATUS_UPSERT_SQL),
