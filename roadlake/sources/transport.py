@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadlake.functions.decode import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from roadlake.functions.decode import MESSAGE_SCHEMA
 
 
 def _conform(df: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ class MessageTable(Transport):
         return [writer.start()]
 
 
-__all__ = ["Transport", "KafkaTransport", "FileTransport", "MessageTable", "MESSAGE_COLUMNS"]
+__all__ = ["Transport", "KafkaTransport", "FileTransport", "MessageTable", "read_topics"]
 
 
 def read_topics(spark: SparkSession, transport: Transport, topics: list[str]) -> DataFrame:
