@@ -17,13 +17,17 @@ from roadlake.streaming.ingest import (
 )
 
 AVAILABLE_NOW = {"availableNow": True}
+# Files per micro-batch when landing a backlog: bounded batches keep a failure from
+# repeating the whole history and keep each commit small.
+BATCH_FILES = 1000
 
 
 def land_feed(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     """Stream one feed's topic into a fresh landed table and return the table read back."""
     configure(spark)
     root = fresh_folder(spark, f"ingest_{feed.name}")
-    query = ingest(spark, Tables(tables_dir).messages(), root, feed, trigger=AVAILABLE_NOW)
+    transport = Tables(tables_dir).messages()
+    query = ingest(spark, transport, root, feed, trigger=AVAILABLE_NOW, source_options=transport.batch_limit(BATCH_FILES))
     await_all([query])
     return read_landed(spark, feed_paths(root, feed), feed)
 
@@ -59,7 +63,9 @@ def ingest_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(tables_dir)
     feeds = feeds_from_registry(tables.read(spark, "feed_registry"))
     root = fresh_folder(spark, "ingest_all")
-    paths = run_feeds(spark, tables.messages(), root, feeds, trigger=AVAILABLE_NOW)
+    transport = tables.messages()
+    paths = run_feeds(spark, transport, root, feeds, trigger=AVAILABLE_NOW,
+                      source_options=transport.batch_limit(BATCH_FILES))
     parts = []
     for feed in feeds:
         counts = landed_counts(read_landed(spark, paths[feed.name], feed))

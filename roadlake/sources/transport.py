@@ -49,6 +49,11 @@ class Transport:
         """Write ``key, value, topic`` rows, each to its topic.  A failed write raises."""
         raise NotImplementedError
 
+    def batch_limit(self, size: int) -> dict:
+        """Source options bounding one micro-batch to about ``size`` units (files or offsets),
+        so a long backlog is landed in many bounded batches rather than one."""
+        return {"maxFilesPerTrigger": str(size)}
+
     def publish_stream(self, messages: DataFrame, checkpoint: str, topics: list[str],
                        trigger: dict | None = None) -> list:
         """Start streaming ``messages`` to their topics; returns the running queries."""
@@ -82,6 +87,9 @@ class KafkaTransport(Transport):
     def publish(self, messages):
         messages.select("key", "value", "topic").write.format("kafka").options(**self._opts()).save()
 
+    def batch_limit(self, size: int) -> dict:
+        return {"maxOffsetsPerTrigger": str(size)}
+
     def publish_stream(self, messages, checkpoint, topics, trigger=None):
         writer = (messages.select("key", "value", "topic").writeStream.format("kafka")
                   .options(**self._opts()).option("checkpointLocation", checkpoint))

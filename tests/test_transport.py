@@ -15,6 +15,11 @@ def test_kafka_options_are_prefixed_once():
                          "kafka.client.id": "x"}
 
 
+def test_batch_limits_follow_the_source():
+    assert KafkaTransport("b:1").batch_limit(500) == {"maxOffsetsPerTrigger": "500"}
+    assert FileTransport("/x").batch_limit(20) == {"maxFilesPerTrigger": "20"}
+
+
 def test_kafka_source_needs_its_connector(spark):
     # Without the connector package on the classpath Spark reports the missing source.
     with pytest.raises(Exception, match="kafka"):
