@@ -16,6 +16,7 @@ from roadlake.streaming.ingest import (
 )
 from tests.messages import record, write_file
 
+# Messages made up for the test: four files, the third holding late, repeated and timeless records.
 BATCHES = [
     [record("a", "2025-05-01T08:00:10"), record("b", "2025-05-01T08:10:00")],
     [record("c", "2025-05-01T08:10:30")],

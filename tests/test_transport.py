@@ -1,4 +1,4 @@
-"""Transports: option contracts and the column contract of file-based messages."""
+"""Transports: Kafka option mapping, batch limits and the columns of file-based messages."""
 
 from __future__ import annotations
 
