@@ -85,20 +85,26 @@ def timestamp_forms(messages: DataFrame, member: str = "timestamp") -> DataFrame
     Forms: 'iso_local' (ISO-8601 date-time, optional fraction, no offset), 'iso_offset'
     (with an offset or Z), 'epoch_number' (a JSON number), 'other_text' (any other
     string), 'null' (JSON null), 'absent' and 'no_object' (value not a JSON object).
+    Each payload is parsed once: the member is read as a VARIANT, which keeps its JSON
+    type, next to the corrupt-record flag that marks payloads that are not objects.
     """
     text = F.col("value").cast("string")
-    as_text = _probe(F.col("value"), member)
-    as_number = F.from_json(text, f"`{member}` DOUBLE", {"mode": "PERMISSIVE"})[member]
-    names = F.map_keys(F.from_json(text, "map<string,string>"))
-    shown = as_text[member]
-    form = (F.when(F.col("value").isNull() | as_text["_not_object"].isNotNull() | as_text.isNull(), "no_object")
-            .when(~F.coalesce(F.array_contains(names, member), F.lit(False)), "absent")
-            .when(shown.isNull(), "null")
-            .when(as_number.isNotNull(), "epoch_number")
-            .when(shown.rlike(ISO_LOCAL), "iso_local")
-            .when(shown.rlike(ISO_OFFSET), "iso_offset")
+    probe = F.from_json(text, f"`{member}` VARIANT, `_not_object` STRING",
+                        {"columnNameOfCorruptRecord": "_not_object", "mode": "PERMISSIVE"})
+    parsed = messages.select("topic", F.col("value").isNull().alias("_null"),
+                             F.inline(F.array(F.struct(probe.alias("p")))))
+    field = F.col(f"p.{member}")
+    kind = F.schema_of_variant(field)
+    shown = F.try_variant_get(field, "$", "string")
+    number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+    form = (F.when(F.col("_null") | F.col("p").isNull() | F.col("p._not_object").isNotNull(), "no_object")
+            .when(field.isNull(), "absent")
+            .when(kind == "VOID", "null")
+            .when(number, "epoch_number")
+            .when((kind == "STRING") & shown.rlike(ISO_LOCAL), "iso_local")
+            .when((kind == "STRING") & shown.rlike(ISO_OFFSET), "iso_offset")
             .otherwise("other_text"))
-    return messages.groupBy("topic", form.alias("form")).agg(F.count(F.lit(1)).alias("messages"))
+    return parsed.groupBy("topic", form.alias("form")).agg(F.count(F.lit(1)).alias("messages"))
 
 
 def device_id_variants(records: DataFrame) -> DataFrame:
