@@ -22,39 +22,41 @@ AVAILABLE_NOW = {"availableNow": True}
 BATCH_FILES = 1000
 
 
-def land_feed(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
-    """Stream one feed's topic into a fresh landed table and return the table read back."""
+def land_feed(spark: SparkSession, tables_dir: str, feed: Feed, root: str | None = None) -> DataFrame:
+    """Stream one feed's topic into its landed table under ``root`` and return the table
+    read back.  Without ``root`` a fresh folder is used; with the ``root`` of an earlier
+    run the stream resumes from its checkpoint and lands only what arrived since."""
     configure(spark)
-    root = fresh_folder(spark, f"ingest_{feed.name}")
+    root = root or fresh_folder(spark, f"ingest_{feed.name}")
     transport = Tables(tables_dir).messages()
     query = ingest(spark, transport, root, feed, trigger=AVAILABLE_NOW, source_options=transport.batch_limit(BATCH_FILES))
     await_all([query])
     return read_landed(spark, feed_paths(root, feed), feed)
 
 
-def ingest_vehicle_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_vehicle_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land vehicle_data as a typed, checkpointed 10-column Parquet table."""
-    return land_feed(spark, tables_dir, VEHICLE)
+    return land_feed(spark, tables_dir, VEHICLE, root)
 
 
-def ingest_gps_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_gps_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land gps_data as a 7-column table; vehicle_type stays NULL where not sent."""
-    return land_feed(spark, tables_dir, GPS)
+    return land_feed(spark, tables_dir, GPS, root)
 
 
-def ingest_traffic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_traffic_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land traffic_data: camera ids and full snapshot text, never decoded or cut."""
-    return land_feed(spark, tables_dir, TRAFFIC)
+    return land_feed(spark, tables_dir, TRAFFIC, root)
 
 
-def ingest_weather_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_weather_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land weather_data as a 10-column table."""
-    return land_feed(spark, tables_dir, WEATHER)
+    return land_feed(spark, tables_dir, WEATHER, root)
 
 
-def ingest_emergency_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_emergency_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land emergency_data: incident reports, the text 'None' kept as a value."""
-    return land_feed(spark, tables_dir, EMERGENCY)
+    return land_feed(spark, tables_dir, EMERGENCY, root)
 
 
 def ingest_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

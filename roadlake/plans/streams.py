@@ -1,8 +1,10 @@
 """Stateful streaming jobs over the broker topics.
 
 Each job reads its topic(s) as a stream from the earliest offset, keeps its state in a
-checkpoint under a fresh folder of the shared checkpoint folder, runs until all
-available input is processed, and returns the table it maintains.
+checkpoint under ``root`` (by default a fresh folder of the shared checkpoint folder),
+runs until all available input is processed, and returns the table it maintains.
+Running a job again with the same ``root`` resumes from its checkpoint: only input that
+arrived since is processed, and the maintained table carries on from where it was.
 """
 
 from __future__ import annotations
@@ -34,31 +36,31 @@ def _run_merge(stream: DataFrame, table: KeyedTable, columns: list[str], checkpo
     await_all([query])
 
 
-def windowed_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def windowed_feed_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Records per topic in one-minute event-time windows, a count table updated each
     micro-batch; late rows update their window."""
     records = decode_records(_stream(spark, tables_dir, None), PREFIX_SCHEMA, ["topic"])
     counts = state.windowed_counts(records, "1 minute")
-    root = fresh_folder(spark, "windowed_feed_counts")
+    root = root or fresh_folder(spark, "windowed_feed_counts")
     table = KeyedTable(f"{root}/counts", ("topic", "window_start"))
     _run_merge(counts, table, ["topic", "window_start", "window_end", "records"], f"{root}/checkpoint")
     return table.read(spark)
 
 
-def device_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_latest_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One current row per device: latest position and speed, upserted from the vehicle stream."""
     records = decode_records(_stream(spark, tables_dir, VEHICLE.topic), VEHICLE.schema,
                              ["partition", "offset", "timestamp"])
     rows = records.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
     latest = state.latest_per_key(rows, "device_id", ["timestamp", *BROKER_ORDER],
                                   ["timestamp", "location", "speed"], count_as="records")
-    root = fresh_folder(spark, "device_latest_state")
+    root = root or fresh_folder(spark, "device_latest_state")
     table = KeyedTable(f"{root}/devices", ("device_id",))
     _run_merge(latest, table, ["device_id", "timestamp", "location", "speed", "records"], f"{root}/checkpoint")
     return table.read(spark)
 
 
-def incident_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incident_status_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """A current-state incidents table merged from each incident's latest report.
 
     Reports are de-duplicated on the SHA-256 of their bytes (a digest keeps the state
@@ -72,14 +74,15 @@ def incident_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = state.latest_per_key(rows, "incident_id", ["timestamp", *BROKER_ORDER],
                                   ["device_id", "type", "status", "timestamp"], first="timestamp",
                                   count_as="reports").withColumnRenamed("timestamp", "last_update")
-    root = fresh_folder(spark, "incident_status_upsert")
+    root = root or fresh_folder(spark, "incident_status_upsert")
     table = KeyedTable(f"{root}/incidents", ("incident_id",))
     cols = ["incident_id", "device_id", "type", "status", "first_seen", "last_update", "reports"]
     _run_merge(latest, table, cols, f"{root}/checkpoint")
     return table.read(spark)
 
 
-def vehicle_weather_join(spark: SparkSession, tables_dir: str, delay: str = "3 hours") -> DataFrame:
+def vehicle_weather_join(spark: SparkSession, tables_dir: str, delay: str = "3 hours",
+                         root: str | None = None) -> DataFrame:
     """Stream-stream join of each vehicle reading with the weather readings of the same
     device and tick.
 
@@ -100,12 +103,13 @@ def vehicle_weather_join(spark: SparkSession, tables_dir: str, delay: str = "3 h
     out = pairs.select("vehicle_id", "weather_id", F.col("v_device").alias("device_id"),
                        F.col("v_time").alias("timestamp"), "speed", "temperature", "weather_condition",
                        "precipitation")
-    root = fresh_folder(spark, "vehicle_weather_join")
+    root = root or fresh_folder(spark, "vehicle_weather_join")
     await_all([write_feed(out, FeedPaths(f"{root}/data", f"{root}/checkpoint"), AVAILABLE_NOW)])
     return spark.read.schema(out.schema).parquet(f"{root}/data")
 
 
-def air_quality_alerts(spark: SparkSession, tables_dir: str, horizon: str = "6 hours") -> DataFrame:
+def air_quality_alerts(spark: SparkSession, tables_dir: str, horizon: str = "6 hours",
+                       root: str | None = None) -> DataFrame:
     """Alerts for weather readings with hazardous air quality (AQI >= 300) or, failing
     that, storm-force wind (>= 100), appended to an alert table as they arrive.
 
@@ -119,12 +123,12 @@ def air_quality_alerts(spark: SparkSession, tables_dir: str, horizon: str = "6 h
     reason = (F.when(~F.isnan(aqi) & (aqi >= 300), "air").when(~F.isnan(wind) & (wind >= 100), "wind"))
     alerts = rows.select("id", "device_id", "timestamp", "location", "air_quality_index", "wind_speed",
                          reason.alias("reason")).filter(F.col("reason").isNotNull())
-    root = fresh_folder(spark, "air_quality_alerts")
+    root = root or fresh_folder(spark, "air_quality_alerts")
     await_all([write_feed(alerts, FeedPaths(f"{root}/alerts", f"{root}/checkpoint"), AVAILABLE_NOW)])
     return spark.read.schema(alerts.schema).parquet(f"{root}/alerts")
 
 
-def redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+def redelivery_dedupe(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land the vehicle feed with broker redeliveries removed: the first-read copy of each
     record id (earliest broker time, then partition, then offset); rows without an id
     once per distinct value."""
@@ -132,7 +136,7 @@ def redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.from_json(F.col("value").cast("string"), "id STRING", {"mode": "PERMISSIVE"})["id"].alias("id"),
         "value", F.col("timestamp").alias("msg_timestamp"), "partition", "offset")
     firsts = decode_records(state.first_copies(messages, BROKER_ORDER), VEHICLE.schema)
-    root = fresh_folder(spark, "redelivery_dedupe")
+    root = root or fresh_folder(spark, "redelivery_dedupe")
     await_all([write_feed(firsts, FeedPaths(f"{root}/data/{VEHICLE.sink}", f"{root}/checkpoints/{VEHICLE.sink}"),
                           AVAILABLE_NOW)])
     return spark.read.schema(VEHICLE.schema).parquet(f"{root}/data/{VEHICLE.sink}")
