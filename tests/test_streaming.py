@@ -37,7 +37,12 @@ def test_ingestion_lands_every_row_and_declares_watermark(spark, scratch):
     inbox = os.path.join(scratch, "inbox")
     _stage(inbox)
     transport = MessageTable(inbox)
-    await_all([ingest(spark, transport, f"{scratch}/root", VEHICLE, {"availableNow": True}, ONE_FILE)])
+    landing = ingest(spark, transport, f"{scratch}/root", VEHICLE, {"availableNow": True}, ONE_FILE)
+    await_all([landing])
+    # The watermark each batch runs under: the latest event time seen before it, minus 2 minutes.
+    marks = [p["eventTime"].get("watermark") for p in landing.recentProgress if p["numInputRows"] > 0]
+    assert marks == ["1970-01-01T00:00:00.000Z", "2025-05-01T08:08:00.000Z", "2025-05-01T08:08:30.000Z",
+                     "2025-05-01T08:08:30.000Z"]
     landed = read_landed(spark, feed_paths(f"{scratch}/root", VEHICLE), VEHICLE)
     assert landed.count() == 8
     assert landed.filter(F.col("timestamp").isNull()).count() == 1
