@@ -112,7 +112,7 @@ def device_id_variants(records: DataFrame) -> DataFrame:
     canonical = F.lower(F.trim(F.col("device_id")))
     spellings = (records.filter(F.col("device_id").isNotNull())
                  .groupBy(canonical.alias("canonical"), F.col("device_id").alias("variant"))
-                 .agg(F.count(F.lit(1)).alias("messages")))
+                 .agg(F.count(F.lit(1)).alias("messages")).checkpoint())
     several = spellings.groupBy("canonical").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     return spellings.join(several.select("canonical"), "canonical", "left_semi")
 

@@ -55,8 +55,9 @@ def incident_counts_rollup(emergency: DataFrame) -> DataFrame:
 def incident_lifecycle(emergency: DataFrame) -> DataFrame:
     """Per incident: first active report, first resolution at or after it, minutes open,
     and whether it was reported active again after that resolution."""
+    # Read twice (opening times, then the join back): materialise the three columns once.
     rows = emergency.filter(F.col("incident_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "incident_id", "timestamp", "status")
+        "incident_id", "timestamp", "status").checkpoint()
     active = F.col("status") == "Active"
     opened = rows.groupBy("incident_id").agg(F.min(F.when(active, F.col("timestamp"))).alias("opened"))
     resolved_at = F.when((F.col("status") == "Resolved") & (F.col("timestamp") >= F.col("opened")), F.col("timestamp"))
@@ -158,11 +159,12 @@ def approx_distinct_devices_hourly(records: DataFrame, rsd: float = 0.01) -> Dat
 def heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Devices sending at least ``share`` of all records, with their record counts.
 
-    Counts are exact partial aggregates; the total is one scalar computed first.
+    Counts are exact partial aggregates, materialised once; the total is their sum, one
+    scalar.
     """
-    rows = records.filter(F.col("device_id").isNotNull())
-    total = rows.count()
-    counts = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("records_est"))
+    counts = (records.filter(F.col("device_id").isNotNull()).groupBy("device_id")
+              .agg(F.count(F.lit(1)).alias("records_est")).checkpoint())
+    total = counts.agg(F.sum("records_est")).first()[0] or 0
     return counts.filter(F.col("records_est") >= F.lit(share * total))
 
 
@@ -179,7 +181,7 @@ def speed_outliers(vehicle: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """Vehicle speed readings more than ``z_limit`` population standard deviations from the
     device's mean.  Per-device moments are a partial aggregate joined back to the readings."""
     rows = vehicle.filter(F.col("device_id").isNotNull()).select(
-        "id", "device_id", "timestamp", valid("speed").alias("speed")).filter(F.col("speed").isNotNull())
+        "id", "device_id", "timestamp", valid("speed").alias("speed")).filter(F.col("speed").isNotNull()).checkpoint()
     moments = rows.groupBy("device_id").agg(F.avg("speed").alias("mean_speed"),
                                             F.stddev_pop("speed").alias("stddev_speed"))
     z = (F.col("speed") - F.col("mean_speed")) / F.col("stddev_speed")
@@ -223,7 +225,7 @@ def device_sessions(vehicle: DataFrame, gap_s: int = 600, chunks: int | None = N
     smaller table of chunk-local sessions is merged per device across chunk boundaries.
     """
     rows = vehicle.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "device_id", "timestamp")
+        "device_id", "timestamp").checkpoint()
     n = min(chunks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CHUNKS)
     bounds = chunk_bounds(rows, "timestamp", n)
     rows = rows.withColumn("_chunk", chunk_of(rows, "timestamp", bounds))
@@ -310,10 +312,11 @@ def utc_hour_of_day(ts: str) -> Column:
 def speed_profile_by_hour(vehicle: DataFrame) -> DataFrame:
     """Per device and UTC hour of day: readings with a speed, mean speed and exact
     nearest-rank median and 90th percentile (NULL and NaN speeds left out), to spot
-    congestion patterns across days."""
+    congestion patterns across days.  The readings are materialised once (checkpoint),
+    since the counts and the ranks both read them."""
     rows = vehicle.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "device_id", utc_hour_of_day("timestamp").alias("hour_of_day"), valid("speed").alias("speed")).filter(
-        F.col("speed").isNotNull())
+        F.col("speed").isNotNull()).checkpoint()
     basic = rows.groupBy("device_id", "hour_of_day").agg(F.count(F.lit(1)).alias("readings"),
                                                          F.avg("speed").alias("avg_speed"))
     pct = nearest_rank_percentiles(rows, ["device_id", "hour_of_day"], "speed", {"p50_speed": 0.5, "p90_speed": 0.9})
@@ -346,7 +349,8 @@ def incident_response_times(emergency: DataFrame) -> DataFrame:
     order = F.struct(F.unix_micros("timestamp").alias("t"), F.col("id").isNull().alias("n"), F.col("id").alias("i"))
     kinds = rows.groupBy("incident_id").agg(F.min_by("type", order).alias("type"))
     life = incident_lifecycle(emergency).filter(F.col("opened").isNotNull()).join(kinds, "incident_id")
-    life = life.withColumn("day", utc_date("opened"))
+    # Counted and ranked separately: materialise the per-incident rows once.
+    life = life.withColumn("day", utc_date("opened")).checkpoint()
     counts = life.groupBy("type", "day").agg(F.count(F.lit(1)).alias("opened"),
                                              F.count("resolved").alias("resolved"))
     pct = nearest_rank_percentiles(life, ["type", "day"], "open_minutes",

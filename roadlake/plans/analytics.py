@@ -65,8 +65,11 @@ def _delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_latency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic, the delay from event time to broker append time, with exact percentiles."""
-    return stats.latency_stats(_delays(spark, tables_dir))
+    """Per topic, the delay from event time to broker append time, with exact percentiles.
+
+    The delays are read several times (counts, ranks); they are materialised once so each
+    payload is parsed once."""
+    return stats.latency_stats(_delays(spark, tables_dir).checkpoint())
 
 
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

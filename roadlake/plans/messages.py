@@ -92,7 +92,9 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = all_records(_messages(spark, tables_dir), keep=["partition", "offset", "timestamp"])
     events = decoded.select("topic", "partition", "offset", F.col("msg_timestamp").alias("broker_time"),
                             F.col("timestamp").alias("event_time"))
-    return quality.late_messages(events, delay_s=120.0)
+    # The running maximum reads its input more than once; materialise the five small
+    # decoded columns once instead of parsing every payload again.
+    return quality.late_messages(events.checkpoint(), delay_s=120.0)
 
 
 def watermark_window_drops(spark: SparkSession, tables_dir: str, delay_s: float = 120.0) -> DataFrame:

@@ -26,3 +26,15 @@ def test_feed_scan_pushes_topic_filter_and_reads_two_columns(spark, tables_dir):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,vehicle_data)]" in plan
     assert "ReadSchema: struct<value:binary,topic:string>" in plan
+
+
+def test_filtered_jobs_parse_each_payload_once(spark, tables_dir):
+    from roadlake.plans import analytics, messages
+
+    # Jobs that read decoded rows several times materialise them first; their final plan
+    # then reads the checkpoint and parses nothing.
+    for df in (analytics.speed_stats_per_device_day(spark, tables_dir), messages.late_message_report(spark, tables_dir),
+               messages.malformed_message_quarantine(spark, tables_dir), messages.timestamp_form_report(spark, tables_dir),
+               analytics.ingest_latency_stats(spark, tables_dir), analytics.speed_profile_by_hour(spark, tables_dir)):
+        physical = _plan(df, "extended").split("== Physical Plan ==")[1]
+        assert physical.count("from_json(") <= 1
