@@ -213,3 +213,9 @@ w AS (
 SELECT topic, partition, "offset", et AS event_time, (epoch_us(seen) - epoch_us(et)) / 1e6 AS lateness_s
 FROM w WHERE et IS NOT NULL AND (epoch_us(seen) - epoch_us(et)) / 1e6 > 120
 """
+
+WATERMARK_WINDOW_DROPS_SQL = f"""
+SELECT topic, partition, "offset", event_time, date_trunc('minute', event_time) AS window_start,
+       make_timestamp(epoch_us(event_time) + CAST(round(lateness_s * 1e6) AS BIGINT) - 120000000) AS watermark
+FROM ({LATE_MESSAGE_REPORT_SQL})
+"""

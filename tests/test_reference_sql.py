@@ -18,6 +18,7 @@ CASES = {
     "offset_gap_report": (messages.offset_gap_report, messages.OFFSET_GAP_REPORT_SQL),
     "message_size_stats": (messages.message_size_stats, messages.MESSAGE_SIZE_STATS_SQL),
     "late_message_report": (messages.late_message_report, messages.LATE_MESSAGE_REPORT_SQL),
+    "watermark_window_drops": (messages.watermark_window_drops, messages.WATERMARK_WINDOW_DROPS_SQL),
     "ingest_vehicle_feed": (ingestion.ingest_vehicle_feed, ingestion.INGEST_VEHICLE_FEED_SQL),
     "ingest_gps_feed": (ingestion.ingest_gps_feed, ingestion.INGEST_GPS_FEED_SQL),
     "ingest_traffic_feed": (ingestion.ingest_traffic_feed, ingestion.INGEST_TRAFFIC_FEED_SQL),
