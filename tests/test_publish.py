@@ -48,3 +48,24 @@ def test_rebuilt_journeys_publish_only_steps_before_arrival(spark, tables_dir):
     want = steps.select("device_id", "timestamp", F.to_json("location").alias("location"),
                         F.lit(None).cast("double").alias("speed"), F.lit(None).cast("string").alias("make"))
     assert spark_rows(back) == spark_rows(want)
+
+
+def test_streamed_publishing_matches_batch_with_a_commit_log_per_topic(spark, tables_dir, scratch):
+    import os
+
+    from roadlake.sources.transport import FileTransport, read_topics
+    from roadlake.streaming.ingest import await_all
+
+    obs = spark.read.parquet(f"{tables_dir}/observations.parquet")
+    stream = (spark.readStream.schema(obs.schema).option("pathGlobFilter", "observations.parquet")
+              .parquet(tables_dir))
+    registry = spark.read.parquet(f"{tables_dir}/feed_registry.parquet")
+    transport = FileTransport(f"{scratch}/topics")
+    topics = [f.topic for f in FEEDS.values()]
+    await_all(transport.publish_stream(producer.observation_messages_by_feed(stream, registry),
+                                       f"{scratch}/checkpoints", topics, {"availableNow": True}))
+    for topic in topics:
+        assert os.path.isdir(os.path.join(transport.topic_path(topic), "_spark_metadata")), topic
+    streamed = read_topics(spark, transport, topics).select("key", "value", "topic")
+    batch = producer.observation_messages(obs, registry)
+    assert spark_rows(streamed) == spark_rows(batch)
