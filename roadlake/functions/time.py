@@ -37,3 +37,8 @@ def utc_minute(ts: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds, exact to the microsecond, as a double."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)
+
+
+def minutes_between(later: Column | str, earlier: Column | str) -> Column:
+    """``later - earlier`` in minutes, from the microsecond difference in one division."""
+    return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(60_000_000.0)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.decode import unpack_location
-from roadlake.functions.time import seconds_between, utc_date, utc_hour
+from roadlake.functions.time import minutes_between, seconds_between, utc_date, utc_hour
 from roadlake.operators.running import MAX_CHUNKS, Running, chunk_bounds, chunk_of, running
 
 
@@ -66,7 +66,7 @@ def incident_lifecycle(emergency: DataFrame) -> DataFrame:
         F.max(F.when(active, F.col("timestamp"))).alias("_last_active"))
     return per.select(
         "incident_id", "opened", "resolved",
-        (seconds_between("resolved", "opened") / 60.0).alias("open_minutes"),
+        minutes_between("resolved", "opened").alias("open_minutes"),
         F.coalesce(F.col("_last_active") > F.col("resolved"), F.lit(False)).alias("reopened"))
 
 
@@ -215,17 +215,18 @@ def device_inventory(records: DataFrame, vehicle_topic: str = "vehicle_data") ->
                       F.col("_latest.model").alias("model"), F.col("_latest.year").alias("year"))
 
 
-def device_sessions(vehicle: DataFrame, gap_s: int = 600, chunks: int | None = None) -> DataFrame:
-    """Activity sessions per device: a new session starts where the time since the
-    device's previous record exceeds ``gap_s``; a session ends ``gap_s`` after its last
-    record.
+def _sessions(vehicle: DataFrame, gap_s: int, chunks: int | None) -> DataFrame:
+    """Sessions per device with their first and last record (time and location).
 
     Sessions are found in two levels so a busy device is never sorted in one task:
     first inside contiguous time chunks (bounds from one quantile sketch), then the far
     smaller table of chunk-local sessions is merged per device across chunk boundaries.
+    Records at the same time are ordered by record id.  Only ``device_id`` and
+    ``timestamp`` are required; ``id`` and ``location`` are used when present.
     """
+    optional = [(F.col(c) if c in vehicle.columns else F.lit(None).cast("string")).alias(c) for c in ("id", "location")]
     rows = vehicle.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "device_id", "timestamp").checkpoint()
+        "device_id", "timestamp", *optional).checkpoint()
     n = min(chunks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CHUNKS)
     bounds = chunk_bounds(rows, "timestamp", n)
     rows = rows.withColumn("_chunk", chunk_of(rows, "timestamp", bounds))
@@ -233,17 +234,46 @@ def device_sessions(vehicle: DataFrame, gap_s: int = 600, chunks: int | None = N
     gap = seconds_between(F.col("timestamp"), F.lag("timestamp").over(in_chunk))
     starts = rows.withColumn("_new", F.when(gap.isNull() | (gap > gap_s), 1).otherwise(0))
     starts = starts.withColumn("_sid", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    order = F.struct("timestamp", F.col("id").isNull(), "id")
     local = starts.groupBy("device_id", "_chunk", "_sid").agg(
-        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"))
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.min_by("location", order).alias("_first_loc"), F.max_by("location", order).alias("_last_loc"))
     by_device = Window.partitionBy("device_id").orderBy("_first")
     joins = seconds_between(F.col("_first"), F.lag("_last").over(by_device))
     merged = local.withColumn("_new", F.when(joins.isNull() | (joins > gap_s), 1).otherwise(0))
     merged = merged.withColumn("_gid", F.sum("_new").over(by_device.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = merged.groupBy("device_id", "_gid").agg(
-        F.min("_first").alias("session_start"), F.max("_last").alias("_end"), F.sum("_n").alias("records"))
-    return sessions.select("device_id", "session_start",
-                           F.timestamp_micros(F.unix_micros("_end") + gap_s * 1_000_000).alias("session_end"),
-                           F.col("records").cast("bigint").alias("records"))
+    return merged.groupBy("device_id", "_gid").agg(
+        F.min("_first").alias("first_time"), F.max("_last").alias("last_time"),
+        F.sum("_n").cast("bigint").alias("records"),
+        F.min_by("_first_loc", "_first").alias("first_location"), F.max_by("_last_loc", "_last").alias("last_location"))
+
+
+def device_sessions(vehicle: DataFrame, gap_s: int = 600, chunks: int | None = None) -> DataFrame:
+    """Activity sessions per device: a new session starts where the time since the
+    device's previous record exceeds ``gap_s``; a session ends ``gap_s`` after its last
+    record.  Computed in two levels (time chunks, then per device) by :func:`_sessions`.
+    """
+    sessions = _sessions(vehicle, gap_s, chunks)
+    return sessions.select("device_id", F.col("first_time").alias("session_start"),
+                           F.timestamp_micros(F.unix_micros("last_time") + gap_s * 1_000_000).alias("session_end"),
+                           "records")
+
+
+def device_idle_periods(vehicle: DataFrame, gap_s: int = 600, idle_s: int = 3600,
+                        chunks: int | None = None) -> DataFrame:
+    """Per device, the silences between activity sessions longer than ``idle_s``: from the
+    last record of one session to the first record of the next, with where the device
+    stopped and where it started again.  Only the session table (far smaller than the
+    records) is ordered per device."""
+    sessions = _sessions(vehicle, gap_s, chunks)
+    by_device = Window.partitionBy("device_id").orderBy("first_time")
+    paired = sessions.select(
+        "device_id", F.lag("last_time").over(by_device).alias("idle_from"), F.col("first_time").alias("idle_until"),
+        F.lag("last_location").over(by_device).alias("stopped_at"), F.col("first_location").alias("restarted_at"))
+    idle = seconds_between("idle_until", "idle_from")
+    return paired.filter(F.col("idle_from").isNotNull() & (idle > idle_s)).select(
+        "device_id", "idle_from", "idle_until", minutes_between("idle_until", "idle_from").alias("idle_minutes"),
+        "stopped_at", "restarted_at")
 
 
 def sliding_weather_stats(weather: DataFrame, length: str = "10 minutes", every: str = "5 minutes") -> DataFrame:

@@ -122,6 +122,12 @@ def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.device_sessions(feed_records(_messages(spark, tables_dir), VEHICLE, True), 600)
 
 
+def device_idle_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of more than an hour between a device's vehicle sessions, with where it
+    stopped and restarted."""
+    return stats.device_idle_periods(feed_records(_messages(spark, tables_dir), VEHICLE, True), 600, 3600)
+
+
 def sliding_weather_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-minute weather statistics sliding every five minutes, per condition."""
     return stats.sliding_weather_stats(feed_records(_messages(spark, tables_dir), WEATHER, True))
@@ -396,3 +402,21 @@ SELECT "type", day, count(*) AS opened, count(resolved) AS resolved,
        max(open_minutes) FILTER (WHERE rk = ceil(0.9 * n) AND open_minutes IS NOT NULL) AS p90_minutes
 FROM p GROUP BY ALL
 """
+
+DEVICE_IDLE_PERIODS_SQL = f"""
+WITH r AS (SELECT device_id, "timestamp" AS ts, id, location FROM {_VEHICLE_D}
+           WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 10 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY device_id ORDER BY ts, id NULLS LAST ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT *, lag(ts) OVER (PARTITION BY device_id ORDER BY ts, id NULLS LAST) AS prev FROM r)),
+s AS (SELECT device_id, sid, min(ts) AS first_time, max(ts) AS last_time,
+             arg_min_null(location, (ts, id IS NULL, id)) AS first_location,
+             arg_max_null(location, (ts, id IS NULL, id)) AS last_location
+      FROM g GROUP BY device_id, sid),
+p AS (SELECT device_id, lag(last_time) OVER w AS idle_from, first_time AS idle_until,
+             lag(last_location) OVER w AS stopped_at, first_location AS restarted_at
+      FROM s WINDOW w AS (PARTITION BY device_id ORDER BY first_time))
+SELECT device_id, idle_from, idle_until, (epoch_us(idle_until) - epoch_us(idle_from)) / 6e7 AS idle_minutes,
+       stopped_at, restarted_at
+FROM p WHERE idle_from IS NOT NULL AND idle_until - idle_from > INTERVAL 1 HOUR
+"""

@@ -66,6 +66,7 @@ CASES = {
     "fleet_mix_daily": (analytics.fleet_mix_daily, analytics.FLEET_MIX_DAILY_SQL),
     "device_inventory": (analytics.device_inventory, analytics.DEVICE_INVENTORY_SQL),
     "device_sessions": (analytics.device_sessions, analytics.DEVICE_SESSIONS_SQL),
+    "device_idle_periods": (analytics.device_idle_periods, analytics.DEVICE_IDLE_PERIODS_SQL),
     "sliding_weather_stats": (analytics.sliding_weather_stats, analytics.SLIDING_WEATHER_STATS_SQL),
     "tick_reassembly": (analytics.tick_reassembly, analytics.TICK_REASSEMBLY_SQL),
     "device_feed_coverage": (analytics.device_feed_coverage, analytics.DEVICE_FEED_COVERAGE_SQL),
