@@ -111,3 +111,22 @@ def test_payload_kinds(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "n int, value binary")
     got = [r.k for r in df.select("n", payload_kind(F.col("value")).alias("k")).orderBy("n").collect()]
     assert got == [k for _, k in cases]
+
+
+def test_utc_helpers_ignore_the_session_time_zone(spark):
+    from roadlake.functions.time import minutes_between, utc_date, utc_hour, utc_minute
+    from roadlake.operators.stats import utc_hour_of_day
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT TIMESTAMP '2026-03-02 02:30:15.5 UTC' AS t, TIMESTAMP '2026-03-02 01:00:00 UTC' AS s")
+        row = df.select(utc_date("t").alias("d"), F.unix_micros(utc_hour("t")).alias("h"),
+                        F.unix_micros(utc_minute("t")).alias("m"), utc_hour_of_day("t").alias("hod"),
+                        minutes_between("t", "s").alias("mins")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    start = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert row.d == dt.date(2026, 3, 2) and row.hod == 2
+    assert row.h == start + 2 * 3_600_000_000 and row.m == start + (2 * 60 + 30) * 60_000_000
+    assert abs(row.mins - 90.2583333) < 1e-6
