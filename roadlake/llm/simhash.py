@@ -15,7 +15,9 @@ from roadlake.llm.graph import components
 from roadlake.llm.shared import checkpointed, slices, text_bytes
 
 SEED = 42
-SEGMENTS, SEGMENT_BITS, COUNT_BITS = 16, 4, 3
+#: Fingerprints are cut into 22 segments of three bits (the last has one).  A cell number
+#: holds each segment's count of set bits, plus one, as a digit of base 5.
+SEGMENTS, SEGMENT_BITS, BASE = 22, 3, 5
 
 
 def fingerprint(text: bytes, shingle_words: int) -> np.ndarray:
@@ -55,14 +57,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def _near(distinct: DataFrame) -> DataFrame:
     """Fingerprints that may have another one within two bits.
 
-    A fingerprint is embedded as the numbers of set bits in its 16 segments.  Manhattan
+    A fingerprint is embedded as the numbers of set bits in its segments.  Manhattan
     distance between two embeddings never exceeds the number of differing bits, so two
     linked fingerprints meet in a grid cell at most one step from either.
     """
     mask = (1 << SEGMENT_BITS) - 1
-    cell = sum((F.shiftleft(F.bit_count(F.shiftrightunsigned("fingerprint", SEGMENT_BITS * i).bitwiseAND(F.lit(mask))).cast("long") + 1, COUNT_BITS * i)
+    cell = sum(((F.bit_count(F.shiftrightunsigned("fingerprint", SEGMENT_BITS * i).bitwiseAND(F.lit(mask))).cast("long") + 1) * BASE ** i
                 for i in range(SEGMENTS)), F.lit(0).cast("long"))
-    steps = F.array(*(F.lit(s << (COUNT_BITS * i)).cast("long") for i in range(SEGMENTS) for s in (1, -1)), F.lit(0).cast("long"))
+    steps = F.array(*(F.lit(s * BASE ** i).cast("long") for i in range(SEGMENTS) for s in (1, -1)), F.lit(0).cast("long"))
     cells = distinct.select("fingerprint", cell.alias("home")).select("fingerprint", "home", F.explode(steps).alias("step")) \
                     .select("fingerprint", (F.col("home") + F.col("step")).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi")).where("lo != hi").select("cell")
