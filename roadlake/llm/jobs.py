@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import quality, simhash
+from roadlake.llm import decontaminate, quality, simhash
 from roadlake.sources.tables import Tables
 
 
@@ -20,3 +20,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(Tables(tables_dir).read(spark, "documents"), shingle_words=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, with a digest of the items."""
+    tables = Tables(tables_dir)
+    found = decontaminate.contamination(tables.read(spark, "documents"), tables.read(spark, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
