@@ -25,6 +25,8 @@ SYMBOLS = 1 << BITS
 PRIOR_CHARS = 40
 #: One trusted document in so many is kept out of training and sets the thresholds.
 HELD_OUT = 8
+#: For each order: n-grams, their discounted probabilities, and the weight of each context.
+Tables = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _symbols() -> np.ndarray:
@@ -69,7 +71,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _order_tables(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _order_tables(counts: DataFrame) -> Tables:
     """For orders 1 to ORDER: n-grams, their discounted probabilities, and each context's
     weight for the next lower order.  Orders below the highest count distinct left
     neighbours instead of occurrences.
@@ -89,41 +91,42 @@ def _order_tables(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.nd
         gram, p, context, rest = (got[c].to_numpy() for c in ("gram", "p", "context", "rest"))
         weight = np.ones(SYMBOLS ** (order - 1), np.float32)
         weight[context] = rest
-        tables.append((gram, p, weight))
+        tables.append((gram.astype(np.int32), p.astype(np.float32), weight))
         counts = counts.groupBy((F.col("gram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))).alias("gram")).agg(F.count("*").alias("n"))
     return tables[::-1]
 
 
-def train(docs: DataFrame) -> np.ndarray:
-    """Negative log probability of every n-gram's last character after the ones before it.
+def train(docs: DataFrame) -> Tables:
+    """The model of all texts, by order.  An empty table gives a uniform model."""
+    return _order_tables(checkpointed(gram_counts(docs)))
 
-    An empty table gives a uniform model.
-    """
-    counts = checkpointed(gram_counts(docs))
-    table = np.full(1, 1 / SYMBOLS, np.float32)
-    for order, (gram, p, weight) in enumerate(_order_tables(counts), 1):
-        lower = table.reshape(-1, SYMBOLS) if order > 1 else np.full((1, SYMBOLS), table[0])
+
+def costs_of(tables: Tables) -> np.ndarray:
+    """Negative log probability of every n-gram's last character after the ones before it."""
+    table = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
+    for order, (gram, p, weight) in enumerate(tables, 1):
+        lower = table.reshape(-1, SYMBOLS)
         table = (weight.reshape(-1, len(lower), 1) * lower).astype(np.float32).ravel()
         table[gram] += p
-    return -np.log(table)
+    return -np.log(table, out=table)
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """A trained model and the highest perplexity it accepts, by language and otherwise."""
 
-    costs: np.ndarray
+    tables: Tables
     usual: float
     thresholds: dict[str | None, float]
     otherwise: float
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
         """``docs`` with a column ``perplexity``; a null or empty text has that of ordinary text."""
-        shared, usual = docs.sparkSession.sparkContext.broadcast(self.costs), self.usual
+        shared, usual = docs.sparkSession.sparkContext.broadcast(self.tables), self.usual
         name = "perplexity"
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            symbols, costs = _symbols(), shared.value
+            symbols, costs = _symbols(), costs_of(shared.value)
             for batch in slices(batches):
                 grams, sizes = _grams(batch["text"].to_pylist(), symbols)
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(costs[grams], dtype=np.float64)])[np.concatenate([[0], np.cumsum(sizes)])])
@@ -153,14 +156,14 @@ def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: floa
     ids = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
     trusted = docs.select("doc_id", "text", "lang").join(small_or_shuffled(ids), "doc_id", "left_semi")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    costs = train(trusted.where(~held))
-    scored = checkpointed(QualityModel(costs, float(np.log(SYMBOLS)), {}, np.inf).perplexities(trusted.where(held))
+    tables = train(trusted.where(~held))
+    scored = checkpointed(QualityModel(tables, float(np.log(SYMBOLS)), {}, np.inf).perplexities(trusted.where(held))
                           .select("lang", "perplexity", F.length("text").alias("n")).where("n > 0"))
     raw = F.log("perplexity") * (F.col("n") + PRIOR_CHARS) - PRIOR_CHARS * float(np.log(SYMBOLS))
     usual = scored.agg(F.sum(raw) / F.sum("n")).first()[0]
     if usual is None:
-        return QualityModel(costs, float(np.log(SYMBOLS)), {}, np.inf)
+        return QualityModel(tables, float(np.log(SYMBOLS)), {}, np.inf)
     mean = F.exp((raw + PRIOR_CHARS * usual) / (F.col("n") + PRIOR_CHARS))
     top = F.percentile_approx(mean, quantile, 10_000) * slack
     by_lang = scored.groupBy("lang").agg(top.alias("most"), F.count("*").alias("docs")).where(F.col("docs") >= least_docs)
-    return QualityModel(costs, usual, {r.lang: r.most for r in by_lang.collect()}, scored.agg(top).first()[0])
+    return QualityModel(tables, usual, {r.lang: r.most for r in by_lang.collect()}, scored.agg(top).first()[0])

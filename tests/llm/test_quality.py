@@ -15,14 +15,15 @@ def frame(spark, texts):
 
 
 def test_probabilities_of_every_context_sum_to_one(spark):
-    costs = quality.train(frame(spark, TEXTS))
+    costs = quality.costs_of(quality.train(frame(spark, TEXTS)))
     assert costs.shape == (quality.SYMBOLS ** quality.ORDER,)
     assert np.allclose(np.exp(-costs.astype(float)).reshape(-1, quality.SYMBOLS).sum(axis=1), 1, atol=1e-3)
 
 
 def test_perplexity_by_single_characters(spark):
-    costs, usual = quality.train(frame(spark, TEXTS)), 2.0
-    model = quality.QualityModel(costs, usual, {}, np.inf)
+    tables, usual = quality.train(frame(spark, TEXTS)), 2.0
+    costs = quality.costs_of(tables)
+    model = quality.QualityModel(tables, usual, {}, np.inf)
     symbols = quality._symbols()
     for row in model.perplexities(frame(spark, TEXTS)).collect():
         seen, total = [0] * (quality.ORDER - 1), 0.0
