@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontaminate, quality, simhash
+from roadlake.llm import decontaminate, packing, quality, simhash
 from roadlake.sources.tables import Tables
 
 
@@ -28,3 +31,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontaminate.contamination(tables.read(spark, "documents"), tables.read(spark, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens.
+
+    ``tokenizer`` is a ``tokenizers`` JSON file; by default ``byte_bpe_50k.json`` in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    file = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack(Tables(tables_dir).read(spark, "documents"), file.read_text()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
