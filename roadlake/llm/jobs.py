@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontaminate, packing, quality, simhash
+from roadlake.llm import decontaminate, packing, private, quality, simhash
 from roadlake.sources.tables import Tables
 
 
@@ -41,3 +41,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None
     """
     file = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return packing.pack(Tables(tables_dir).read(spark, "documents"), file.read_text()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what is written in full, and
+    all spans as ``kind:start:end``."""
+    docs = Tables(tables_dir).read(spark, "documents")
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    full = F.filter("spans", lambda s: s["in_full"])
+    counts = [F.size(F.filter(full, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private.KINDS]
+    return private.spans(docs, private.train(docs)).select(
+        "doc_id", *counts, F.sha2(listed(full), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
