@@ -7,14 +7,15 @@ much text it is trained on, and each task can hold it whole while it reads docum
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from roadlake.llm.shared import checkpointed, slices, small_or_shuffled
 
@@ -25,27 +26,35 @@ SYMBOLS = 1 << BITS
 PRIOR_CHARS = 40
 #: One trusted document in so many is kept out of training and sets the thresholds.
 HELD_OUT = 8
+REPEATED = "\x01"
+_AGAIN = re.compile(r"(?<!\S)(\S++)\s(?=\1(?!\S))")
 #: For each order: n-grams, their discounted probabilities, and the weight of each context.
 Tables = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _symbols() -> np.ndarray:
     """Symbol of each code point.  0 stands before a text; letters, capitals, digits, white
-    space and common marks have their own symbols, all others share 23."""
-    table = 41 + np.arange(0x110000) % 23
+    space and common marks have their own symbols, all others share 22.  63 is a repeated word."""
+    table = 41 + np.arange(0x110000) % 22
     table[:128] = 40
     table[ord("a"):ord("z") + 1] = np.arange(1, 27)
     table[ord("A"):ord("Z") + 1], table[ord("0"):ord("9") + 1] = 27, 28
     for i, mark in enumerate(" \n.,!?'\"-|:"):
         table[ord(mark)] = 29 + i
+    table[ord(REPEATED)] = 63
     return table.astype(np.uint32)
 
 
 def _grams(texts: list[str | None], symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character of all texts, and the length of each text."""
-    sizes = np.array([len(t or "") for t in texts], np.int64)
+    """The n-gram that ends at each character of all texts, and the length of each text.
+
+    Characters alone do not show that a word is said again and again, so a word that the same
+    word follows counts as one character of its own.
+    """
+    texts = [_AGAIN.sub(REPEATED, t or "") for t in texts]
+    sizes = np.array([len(t) for t in texts], np.int64)
     pad = "\0" * (ORDER - 1)
-    codes = np.frombuffer("".join(pad + (t or "") for t in texts).encode("utf-32-le"), np.uint32)
+    codes = np.frombuffer("".join(pad + t for t in texts).encode("utf-32-le"), np.uint32)
     at = symbols[codes]
     starts = np.cumsum(sizes + ORDER - 1) - sizes
     for i in range(1, ORDER):
@@ -111,9 +120,29 @@ def costs_of(tables: Tables) -> np.ndarray:
     return -np.log(table, out=table)
 
 
+def _scored(docs: DataFrame, tables: Tables) -> DataFrame:
+    """``docs`` with ``cost``, the sum over all characters, and ``n``, their number."""
+    docs, shared = docs.drop("cost", "n"), docs.sparkSession.sparkContext.broadcast(tables)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols, costs = _symbols(), costs_of(shared.value)
+        for batch in slices(batches):
+            grams, sizes = _grams(batch["text"].to_pylist(), symbols)
+            until = np.concatenate([[0.0], np.cumsum(costs[grams], dtype=np.float64)])
+            ends = np.cumsum(sizes)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(until[ends] - until[ends - sizes]), pa.array(sizes)], [*batch.schema.names, "cost", "n"])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("cost", DoubleType()), StructField("n", LongType())]))
+
+
+def _perplexity(usual: float) -> Column:
+    return F.exp((F.col("cost") + PRIOR_CHARS * usual) / (F.col("n") + PRIOR_CHARS))
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """A trained model and the highest perplexity it accepts, by language and otherwise."""
+    """A trained model, the usual cost of a character, and the highest perplexity accepted, by
+    language and otherwise."""
 
     tables: Tables
     usual: float
@@ -122,19 +151,8 @@ class QualityModel:
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
         """``docs`` with a column ``perplexity``; a null or empty text has that of ordinary text."""
-        shared, usual = docs.sparkSession.sparkContext.broadcast(self.tables), self.usual
-        name = "perplexity"
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            symbols, costs = _symbols(), costs_of(shared.value)
-            for batch in slices(batches):
-                grams, sizes = _grams(batch["text"].to_pylist(), symbols)
-                sums = np.diff(np.concatenate([[0.0], np.cumsum(costs[grams], dtype=np.float64)])[np.concatenate([[0], np.cumsum(sizes)])])
-                mean = (sums + PRIOR_CHARS * usual) / (sizes + PRIOR_CHARS)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.exp(mean))], [*batch.schema.names, name])
-
-        docs = docs.drop(name)
-        return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
+        columns = [c for c in docs.columns if c != "perplexity"]
+        return _scored(docs.select(F.struct(*columns).alias("doc"), "text"), self.tables).select("doc.*", _perplexity(self.usual).alias("perplexity"))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``perplexity``, the language's ``threshold`` and ``accepted``."""
@@ -144,26 +162,24 @@ class QualityModel:
         return self.perplexities(docs).withColumn("threshold", limit).withColumn("accepted", F.col("perplexity") <= F.col("threshold"))
 
 
-def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.03, least_docs: int = 50) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.3, least_docs: int = 50) -> QualityModel:
     """Train on the documents (doc_id, text, lang) that ``labels`` (doc_id, quality, toxic)
     trusts: quality 1 and not toxic.
 
     One trusted document in ``HELD_OUT`` stays out of training.  The given quantile of their
-    perplexities, times ``slack``, is the threshold of each language that has ``least_docs``
-    of them; other languages get the one over all.  Without trusted documents the filter
+    perplexities, or ``margin`` times the median if that is more, is the threshold of each
+    language that has ``least_docs`` of them; other languages get the one over all.  Without trusted documents the filter
     accepts everything.
     """
     ids = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
     trusted = docs.select("doc_id", "text", "lang").join(small_or_shuffled(ids), "doc_id", "left_semi")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     tables = train(trusted.where(~held))
-    scored = checkpointed(QualityModel(tables, float(np.log(SYMBOLS)), {}, np.inf).perplexities(trusted.where(held))
-                          .select("lang", "perplexity", F.length("text").alias("n")).where("n > 0"))
-    raw = F.log("perplexity") * (F.col("n") + PRIOR_CHARS) - PRIOR_CHARS * float(np.log(SYMBOLS))
-    usual = scored.agg(F.sum(raw) / F.sum("n")).first()[0]
+    scored = checkpointed(_scored(trusted.where(held), tables).select("lang", "cost", "n").where("n > 0"))
+    usual = scored.agg(F.sum("cost") / F.sum("n")).first()[0]
     if usual is None:
         return QualityModel(tables, float(np.log(SYMBOLS)), {}, np.inf)
-    mean = F.exp((raw + PRIOR_CHARS * usual) / (F.col("n") + PRIOR_CHARS))
-    top = F.percentile_approx(mean, quantile, 10_000) * slack
+    marks = F.percentile_approx(_perplexity(usual), [0.5, quantile], 10_000)
+    top = F.greatest(marks[0] * margin, marks[1])
     by_lang = scored.groupBy("lang").agg(top.alias("most"), F.count("*").alias("docs")).where(F.col("docs") >= least_docs)
     return QualityModel(tables, usual, {r.lang: r.most for r in by_lang.collect()}, scored.agg(top).first()[0])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.llm import quality
 
-TEXTS = ["The cat sat on the mat.", "A dog, a cat and the hat!", "12 mats: ünder straße | x", None, "", "the the the the"]
+TEXTS = ["The cat sat on the mat.", "A dog, a cat and the hat!", "12 mats: ünder straße | x", None, "", "the cat the the catty"]
 
 
 def frame(spark, texts):
@@ -27,10 +27,11 @@ def test_perplexity_by_single_characters(spark):
     symbols = quality._symbols()
     for row in model.perplexities(frame(spark, TEXTS)).collect():
         seen, total = [0] * (quality.ORDER - 1), 0.0
-        for c in row.text or "":
+        text = (row.text or "").replace("the the ", quality.REPEATED + "the ")
+        for c in text:
             seen.append(int(symbols[ord(c)]))
             total += costs[sum(s << quality.BITS * i for i, s in enumerate(reversed(seen[-quality.ORDER:])))]
-        n = len(row.text or "")
+        n = len(text)
         assert np.isclose(row.perplexity, np.exp((total + quality.PRIOR_CHARS * usual) / (n + quality.PRIOR_CHARS)), rtol=1e-4)
 
 
