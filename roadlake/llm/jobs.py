@@ -49,6 +49,6 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = Tables(tables_dir).read(spark, "documents")
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     full = F.filter("spans", lambda s: s["in_full"])
-    counts = [F.size(F.filter(full, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private.KINDS]
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.in_full AND s.kind = '{kind}')) AS long)").alias(f"n_{kind}") for kind in private.KINDS]
     return private.spans(docs, private.train(docs)).select(
         "doc_id", *counts, F.sha2(listed(full), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

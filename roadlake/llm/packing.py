@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from roadlake.llm.shared import slices
 from roadlake.llm.tokens import encoder
 
+#: Bytes of text in a shard.
+SHARD_BYTES = 4 << 20
 K1, B = 1.2, 0.75
 END = 1
 
@@ -94,7 +96,7 @@ def pack(docs: DataFrame, tokenizer_json: str, size: int = 2048) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, sequence = encoder(shared.value), TaskContext.get().partitionId() << 40
-        for batch in slices(batches):
+        for batch in slices(batches, size=SHARD_BYTES):
             ids = [np.append(encode(t or ""), np.uint32(END)).astype("<u4") for t in batch["text"].to_pylist()]
             rows = []
             for pieces in sequences(ids, size):

@@ -115,9 +115,9 @@ def costs_of(tables: Tables) -> np.ndarray:
     table = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
     for order, (gram, p, weight) in enumerate(tables, 1):
         lower = table.reshape(-1, SYMBOLS)
-        table = (weight.reshape(-1, len(lower), 1) * lower).astype(np.float32).ravel()
+        table = (weight.reshape(-1, len(lower), 1) * lower).reshape(-1)
         table[gram] += p
-    return -np.log(table, out=table)
+    return np.negative(np.log(table, out=table), out=table)
 
 
 def _scored(docs: DataFrame, tables: Tables) -> DataFrame:
