@@ -8,9 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontaminate, packing, private, quality, simhash
+from roadlake.llm import decontaminate, licenses, packing, private, quality, repeats, search, simhash, urls
 from roadlake.sources.tables import Tables
 
+#: Rules for crawled pages: verdict, host and path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity and verdict of every document under a model of the trusted ones."""
@@ -52,3 +61,29 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(spans, s -> s.in_full AND s.kind = '{kind}')) AS long)").alias(f"n_{kind}") for kind in private.KINDS]
     return private.spans(docs, private.train(docs)).select(
         "doc_id", *counts, F.sha2(listed(full), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and verdict of every page, by ``URL_RULES``."""
+    return urls.judge(Tables(tables_dir).read(spark, "pages"), URL_RULES)
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every 50th vector among all others.
+
+    Components become whole multiples of 1/256, which makes scores exact on every machine.
+    """
+    vectors = Tables(tables_dir).read(spark, "embeddings").select(
+        "vec_id", F.expr("transform(embedding, x -> CASE WHEN abs(x) < double('inf') THEN double(floor(256 * double(x))) END)").alias("vector"))
+    return search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without runs of 50 words that an earlier one has."""
+    found = repeats.remove_repeats(Tables(tables_dir).read(spark, "documents"), window=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.scan(Tables(tables_dir).read(spark, "documents"))
