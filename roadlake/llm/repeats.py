@@ -60,7 +60,10 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """(anchor): hashes of runs at cover places that more than one document has."""
+    """(anchor): hashes of runs at cover places that more than one document has.
+
+    Each task counts the documents with a run, so that a row holds little beside its hash.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -69,16 +72,16 @@ def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
             key, doc = hashes[here], ids[words.doc[here]]
             order = np.lexsort((doc, key))
             key, doc = key[order], doc[order]
-            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
-            last = np.append(first[1:], len(key))[:len(first)] - 1
-            yield pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(doc[first]), pa.array(doc[last])], ["anchor", "lo", "hi"])
+            new = np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]
+            first = np.flatnonzero(new)
+            n = np.add.reduceat(np.concatenate([[True], doc[1:] != doc[:-1]])[:len(key)] | new, first, dtype=np.int64) if len(key) else first
+            yield pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(n)], ["anchor", "n"])
 
-    found = docs.mapInArrow(run, "anchor long, lo long, hi long")
-    return found.groupBy("anchor").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo != hi").select("anchor")
+    return docs.mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
 
 
 def _windows(docs: DataFrame, window: int, anchors: np.ndarray) -> DataFrame:
-    """(a, b, doc_id, settled, starts): windows that may repeat, by their 128-bit hash.
+    """(a, b, doc_id, settled, starts): windows that may repeat, by their 96-bit hash.
 
     Of the documents that a task sees together, only the first with a window leaves the
     question open; the later ones are settled there.  So a passage that very many documents
@@ -95,6 +98,7 @@ def _windows(docs: DataFrame, window: int, anchors: np.ndarray) -> DataFrame:
             places = np.flatnonzero(words.left >= window)
             places = places[near[places + period] > near[places]]
             a, b = (words.runs(window, f)[places] for f in _FACTORS)
+            b = (b >> 32).astype(np.int32)
             doc, at = ids[words.doc[places]], words.at[places]
             order = np.lexsort((at, doc, b, a))
             a, b, doc, at = a[order], b[order], doc[order], at[order]
@@ -110,10 +114,10 @@ def _windows(docs: DataFrame, window: int, anchors: np.ndarray) -> DataFrame:
             late, at = doc[settled][order], at[settled][order]
             first = np.flatnonzero(np.concatenate([[True], late[1:] != late[:-1]])[:len(late)])
             starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(late)).astype(np.int32)), pa.array(at.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(late[first]), pa.array(late[first]), pa.array(late[first]), pa.array(np.ones(len(first), bool)), starts],
+            yield pa.RecordBatch.from_arrays([pa.array(late[first]), pa.array(np.zeros(len(first), np.int32)), pa.array(late[first]), pa.array(np.ones(len(first), bool)), starts],
                                              ["a", "b", "doc_id", "settled", "starts"])
 
-    return docs.mapInArrow(run, "a long, b long, doc_id long, settled boolean, starts array<int>")
+    return docs.mapInArrow(run, "a long, b int, doc_id long, settled boolean, starts array<int>")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
