@@ -69,22 +69,38 @@ class Notices:
                 for band in range(BANDS):
                     table[band][int(_band(own, band).min())].append(i)
 
-    def candidates(self, own: np.ndarray) -> set[tuple[int, int, int]]:
-        """(notice, first shingle, last shingle + 1) of windows that share a band with a notice."""
-        found = set()
-        for size, table in self.tables.items():
-            starts = np.arange(0, max(1, len(own) - size), size)
-            for band, known in enumerate(table):
-                least = np.minimum.reduceat(_band(own, band), starts)
-                least = np.minimum(least, np.append(least[1:], least[-1]))
-                for at in np.flatnonzero(np.isin(least, np.fromiter(known, np.uint64, len(known)))):
-                    found.update((i, int(starts[at]), int(starts[at]) + 2 * size) for i in known[int(least[at])])
+    def candidates(self, texts: list[np.ndarray]) -> list[set[tuple[int, int, int]]]:
+        """For each text (its shingles), (notice, first shingle, last shingle + 1) of windows that
+        share a band with a notice.  All texts are hashed end to end."""
+        found: list[set[tuple[int, int, int]]] = [set() for _ in texts]
+        lengths = np.array([len(t) for t in texts], np.int64)
+        if not lengths.sum():
+            return found
+        own, first = np.concatenate(texts), np.cumsum(lengths) - lengths
+        windows = {}
+        for size in self.tables:
+            n = np.where(lengths > 0, np.maximum(1, -(-(lengths - size) // size)), 0)
+            doc = np.repeat(np.arange(len(texts)), n)
+            windows[size] = doc, (np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)) * size
+        for band in range(BANDS):
+            values = _band(own, band)
+            for size, table in self.tables.items():
+                doc, start = windows[size]
+                least = np.minimum.reduceat(values, first[doc] + start)
+                least[:-1] = np.where(doc[1:] == doc[:-1], np.minimum(least[:-1], least[1:]), least[:-1])
+                for at in np.flatnonzero(np.isin(least, np.fromiter(table[band], np.uint64, len(table[band])))):
+                    found[doc[at]].update((i, int(start[at]), int(start[at]) + 2 * size) for i in table[band][int(least[at])])
         return found
 
-    def find(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
-        """(license, first word, number of words, containment) of each notice in a text."""
-        own, best = shingles(words), {}
-        for i, start, end in sorted(self.candidates(own)) if len(own) else ():
+    def find(self, texts: list[list[bytes]]) -> list[list[tuple[str, int, int, float]]]:
+        """(license, first word, number of words, containment) of each notice in each text (its
+        words)."""
+        hashed = [shingles(words) for words in texts]
+        return [self._verified(own, len(words), near) if near else [] for own, words, near in zip(hashed, texts, self.candidates(hashed))]
+
+    def _verified(self, own: np.ndarray, n_words: int, near: set[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+        best: dict[tuple[str, int], tuple[float, int, int, int]] = {}
+        for i, start, end in sorted(near):
             inside, length = own[start:end].tolist(), len(self.shingles[i])
             for at in range(max(1, len(inside) - length + 1)):
                 held = len(self.sets[i].intersection(inside[at:at + length])) / len(self.sets[i])
@@ -97,7 +113,7 @@ class Notices:
             if out and out[-1][0] == name and -at < out[-1][1] + out[-1][2]:
                 out[-1] = max(out[-1], (name, -at, n, held), key=lambda x: (x[3], -x[1]))
             else:
-                out.append((name, -at, min(n, len(words) + at), held))
+                out.append((name, -at, min(n, n_words + at), held))
         return out
 
 
@@ -114,7 +130,8 @@ def scan(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, share: float
         fields = ("license", "first_word", "n_words", "containment")
         kind = pa.list_(pa.struct(zip(fields, (pa.string(), pa.int64(), pa.int64(), pa.float64()))))
         for batch in slices(batches):
-            rows = [[dict(zip(fields, f)) for f in shared.value.find(words_of(t))] for t in text_bytes(batch["text"])]
+            found = shared.value.find([words_of(t) for t in text_bytes(batch["text"])])
+            rows = [[dict(zip(fields, f)) for f in own] for own in found]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, kind)], ["doc_id", "notices"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

@@ -24,14 +24,14 @@ def test_changed_notice_by_containment():
     text = licenses.NOTICES["MIT"][1]
     known = licenses.Notices([("MIT", text)], 0.8)
     changed = licenses.words_of(text.encode())
-    assert known.find([b"x"] * 9 + [*changed[:-1], b"papers"])[0][:2] == ("MIT", 9)
-    assert known.find([*changed[:8], b"other", *changed[9:]]) == []
+    assert known.find([[b"x"] * 9 + [*changed[:-1], b"papers"]])[0][0][:2] == ("MIT", 9)
+    assert known.find([[*changed[:8], b"other", *changed[9:]]]) == [[]]
 
 
 def test_several_notices_in_one_text():
     known = licenses.Notices([(n, t) for n, ts in licenses.NOTICES.items() for t in ts], 0.8)
     words = licenses.words_of(b"Released under the MIT License. Text. Released under the MIT License. Licensed under CC BY-NC 4.0.")
-    assert [(n, at) for n, at, *_ in known.find(words)] == [("CC-BY-NC-4.0", 11), ("MIT", 0), ("MIT", 6)]
+    assert [(n, at) for n, at, *_ in known.find([words])[0]] == [("CC-BY-NC-4.0", 11), ("MIT", 0), ("MIT", 6)]
 
 
 def test_empty_table(spark):
