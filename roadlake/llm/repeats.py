@@ -56,7 +56,8 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the hashed runs start, and the hash from every place."""
     period, cover = _cover(window)
     length = window - period + 1
-    return np.isin(words.at % period, cover) & (words.left >= length), words.runs(length)
+    # 48 bits: chance matches only add candidates, and rows stay small.
+    return np.isin(words.at % period, cover) & (words.left >= length), words.runs(length) >> 16
 
 
 def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -81,10 +82,11 @@ def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _windows(docs: DataFrame, window: int, anchors: np.ndarray) -> DataFrame:
-    """(a, b, doc_id, settled, starts): windows that may repeat, by their 96-bit hash.
+    """(a, b, doc_id, starts): windows that may repeat, by their 96-bit hash.
 
     Of the documents that a task sees together, only the first with a window leaves the
-    question open; the later ones are settled there.  So a passage that very many documents
+    question open; the later ones are settled there and come
+    as one row for each document, with b null.  So a passage that very many documents
     share adds few rows to its key.
     """
     shared, (period, _) = docs.sparkSession.sparkContext.broadcast(anchors), _cover(window)
@@ -108,16 +110,16 @@ def _windows(docs: DataFrame, window: int, anchors: np.ndarray) -> DataFrame:
             rows = np.flatnonzero(own & ~settled)
             starts = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.diff(np.append(np.flatnonzero(own), len(own)))[~settled[own]])).astype(np.int32)),
                                               pa.array(at[~settled].astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(a[rows]), pa.array(b[rows]), pa.array(doc[rows]), pa.array(np.zeros(len(rows), bool)), starts],
-                                             ["a", "b", "doc_id", "settled", "starts"])
+            yield pa.RecordBatch.from_arrays([pa.array(a[rows]), pa.array(b[rows]), pa.array(doc[rows]), starts],
+                                             ["a", "b", "doc_id", "starts"])
             order = np.lexsort((at[settled], doc[settled]))
             late, at = doc[settled][order], at[settled][order]
             first = np.flatnonzero(np.concatenate([[True], late[1:] != late[:-1]])[:len(late)])
             starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(late)).astype(np.int32)), pa.array(at.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(late[first]), pa.array(np.zeros(len(first), np.int32)), pa.array(late[first]), pa.array(np.ones(len(first), bool)), starts],
-                                             ["a", "b", "doc_id", "settled", "starts"])
+            yield pa.RecordBatch.from_arrays([pa.array(late[first]), pa.nulls(len(first), pa.int32()), pa.array(late[first]), starts],
+                                             ["a", "b", "doc_id", "starts"])
 
-    return docs.mapInArrow(run, "a long, b int, doc_id long, settled boolean, starts array<int>")
+    return docs.mapInArrow(run, "a long, b int, doc_id long, starts array<int>")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -130,8 +132,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     anchors = bloom.build(checkpointed(shared_anchors(docs, window)))
-    first = F.min(F.when(~F.col("settled"), F.col("doc_id"))).over(Window.partitionBy("a", "b", "settled"))
-    repeated = _windows(docs, window, anchors).withColumn("first", first).where("settled OR first < doc_id") \
+    first = F.min("doc_id").over(Window.partitionBy("a", "b"))
+    repeated = _windows(docs, window, anchors).withColumn("first", first).where("b IS NULL OR first < doc_id") \
         .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
