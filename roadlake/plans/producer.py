@@ -10,7 +10,7 @@ from roadlake.functions.encode import encode_messages, json_value, pack_location
 from roadlake.operators import quality, records
 from roadlake.session import configure, fresh_folder
 from roadlake.sources.tables import Tables
-from roadlake.sources.transport import FileTransport, read_topics
+from roadlake.sources.transport import FileTransport, read_topics, stream_path
 from roadlake.streaming.ingest import await_all, feed_paths, ingest, read_landed
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -115,8 +115,7 @@ def publish_observations_stream(spark: SparkSession, tables_dir: str) -> DataFra
     configure(spark)
     tables = Tables(tables_dir)
     obs = _observations(spark, tables_dir)
-    stream = (spark.readStream.schema(obs.schema).option("pathGlobFilter", "observations.parquet")
-              .parquet(tables_dir))
+    stream = spark.readStream.schema(obs.schema).parquet(stream_path(tables.path("observations")))
     registry = tables.read(spark, "feed_registry")
     messages = observation_messages_by_feed(stream, registry)
     root = fresh_folder(spark, "publish_observations_stream")

@@ -139,9 +139,18 @@ class FileTransport(Transport):
         return queries
 
 
+def stream_path(table: str) -> str:
+    """A pattern that matches only ``table``, for use as a stream's path.
+
+    A file stream lists what its path matches: the one file of a small table, or all part
+    files where the table is a folder.  It refuses the plain path of a single file.
+    """
+    return f"{table[:-1]}[{table[-1]}]"
+
+
 @dataclass(frozen=True)
 class MessageTable(Transport):
-    """A Parquet table of broker messages in ``folder`` (optionally one file, ``file_glob``)."""
+    """A Parquet table of broker messages in ``folder`` (optionally the table ``file_glob`` in it)."""
 
     folder: str
     file_glob: str | None = None
@@ -155,9 +164,7 @@ class MessageTable(Transport):
 
     def read_stream(self, spark, topic=None, options=None):
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**(options or {}))
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
-        df = _conform(reader.parquet(self.folder))
+        df = _conform(reader.parquet(stream_path(self._path()) if self.file_glob else self.folder))
         return df.filter(F.col("topic") == topic) if topic else df
 
     def publish(self, messages):
