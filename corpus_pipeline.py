@@ -15,33 +15,38 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.llm import decontaminate, packing, private, quality, simhash
-from roadlake.llm.shared import checkpoint_folder
+from roadlake.llm.shared import checkpoint_folder, small_batches
 from roadlake.sources.tables import Tables
 
 
 def good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model of the trusted ones finds too surprising for their language."""
+    small_batches(spark)
     model = quality.fit(docs, Tables(tables_dir).read(spark, "labels"))
     return model.judge(docs).where("accepted").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
+    small_batches(spark)
     return simhash.first_of_each_group(docs, shingle_words=3).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which at least one word in twenty lies in benchmark passages."""
+    small_batches(spark)
     return decontaminate.clean(docs, Tables(tables_dir).read(spark, "benchmark")).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put marks in place of addresses, card numbers and phone numbers."""
+    small_batches(spark)
     return private.mask(docs, private.train(docs))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 2048."""
+    small_batches(spark)
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
     return packing.pack(docs, tokenizer)
 
