@@ -12,9 +12,9 @@ members are ignored.  Per field:
 * timestamp - ISO-8601 text with optional fraction and offset (no offset means UTC),
               or a JSON integer of epoch seconds; anything else gives NULL.
 
-A mistyped field becomes NULL while its siblings survive.  This is exactly what
-``from_json`` does in PERMISSIVE mode, so decoding stays one JVM expression inside the
-generated code of the scan stage; parsing is pinned to UTC whatever the session zone.
+A mistyped field becomes NULL while its siblings survive.  ``from_json`` does most of this
+in PERMISSIVE mode; what it takes too generously (text after the object, ``"NaN"`` in
+quotes, times such as ``T08:00``) is refused here, all in JVM expressions.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    VariantType,
 )
 
 # Columns of a broker message as Spark's Kafka source presents them.
@@ -33,8 +34,17 @@ MESSAGE_SCHEMA = StructType([
 ])
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
-# Options of the decoding rule: permissive, UTC for times without an offset.
-DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+# ISO-8601 text: a date, a time without an offset, a time with one.
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
+ISO_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+# Epoch seconds of the years 1 to 9999.
+EPOCH_RANGE = (-62135596800, 253402300799)
+
+_SEAL = "end of payload"
 
 
 def text_payload(value: Column) -> Column:
@@ -47,10 +57,63 @@ def payload_text(messages: DataFrame, column: str = "value", name: str = "payloa
     return messages.select(text_payload(F.col(column)).alias(name))
 
 
+def json_object(text: Column, schema: StructType) -> Column:
+    """The JSON object that ``text`` consists of, as a struct; NULL for anything else.
+
+    ``from_json`` stops reading where the first value ends.  So the text is parsed as the
+    first of two array elements; the second, which holds a hash of the text, is only found
+    if nothing but one object comes before it.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    fields = StructType([*schema.fields, StructField(_SEAL, LongType())])
+    parsed = F.from_json(F.when(F.is_valid_utf8(text), sealed), ArrayType(fields), DECODE_OPTIONS)
+    whole = F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & (p[1][_SEAL] == seal), p[0]))
+    return whole[0]
+
+
+def is_number(kind: Column) -> Column:
+    """Whether ``schema_of_variant`` names a JSON number."""
+    return kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
+def event_time(value: Column) -> Column:
+    """Timestamp of a VARIANT: ISO-8601 text (UTC unless it has an offset) or whole epoch seconds."""
+    text, kind = F.try_variant_get(value, "$", "string"), F.schema_of_variant(value)
+    zoned = (F.when(text.rlike(ISO_LOCAL), F.concat(text, F.lit("Z"))).when(text.rlike(ISO_OFFSET), text)
+             .when(text.rlike(ISO_DATE), F.concat(text, F.lit("T00:00:00Z"))))
+    seconds = F.try_variant_get(value, "$", "bigint")
+    return (F.when(kind == "STRING", F.try_to_timestamp(zoned))
+            .when((kind == "BIGINT") & seconds.between(*EPOCH_RANGE), F.timestamp_seconds(seconds)))
+
+
+def _number(value: Column, text: Column, name: str) -> Column:
+    """A parsed double; NaN and infinities only if the member is a number, not text in quotes."""
+    member = F.from_json(text, StructType([StructField(name, VariantType())]), DECODE_OPTIONS)[name]
+    return F.when(F.isnan(value) | (F.abs(value) == float("inf")),
+                  F.when(is_number(F.schema_of_variant(member)), value)).otherwise(value)
+
+
+def _field(record: Column, field: StructField, text: Column) -> Column:
+    value = record[field.name]
+    if isinstance(field.dataType, TimestampType):
+        value = event_time(value)
+    elif isinstance(field.dataType, DoubleType):
+        value = _number(value, text, field.name)
+    return value.alias(field.name)
+
+
 def decode_json(df: DataFrame, schema: StructType, column: str = "payload",
                 name: str = "record") -> DataFrame:
     """Parse ``column`` (JSON text) against ``schema`` into a struct column ``name``."""
-    return df.withColumn(name, F.from_json(F.col(column), schema, DECODE_OPTIONS))
+    raw = StructType([StructField(f.name, VariantType() if isinstance(f.dataType, TimestampType) else f.dataType)
+                      for f in schema.fields])
+    # The parsed object is produced by a generator (one row per message).  Later filters on
+    # decoded fields cannot be pushed beneath it, so each payload is parsed exactly once
+    # instead of once per filter.
+    parsed = df.select("*", F.inline(F.array(F.struct(json_object(F.col(column), raw).alias("_parsed")))))
+    fields = [_field(F.col("_parsed"), f, F.col(column)) for f in schema.fields]
+    return parsed.withColumn(name, F.struct(*fields)).drop("_parsed")
 
 
 def flatten(df: DataFrame, column: str = "record", keep: list[str] | None = None) -> DataFrame:
@@ -72,20 +135,15 @@ def decode_records(messages: DataFrame, schema: StructType, keep: list[str] | No
     keep = keep or []
     names = set(schema.fieldNames())
     carried = [F.col(c).alias(f"msg_{c}" if c in names else c) for c in keep]
-    parsed = F.from_json(F.col("value").cast("string"), schema, DECODE_OPTIONS)
-    # The record is produced by a generator (one row per message, NULL fields for a
-    # payload that does not parse).  Later filters on decoded fields cannot be pushed
-    # beneath it, so each payload is parsed exactly once instead of once per filter.
-    return messages.select(*carried, F.inline(F.array(parsed)))
+    rows = messages.select(*carried, F.col("value").cast("string").alias("_text"))
+    return flatten(decode_json(rows, schema, "_text", "_record"), "_record", rows.columns[:-1])
 
 
 def _number_at(parsed: Column, index: int) -> Column:
     element = F.try_variant_get(parsed, f"$[{index}]", "variant")
     kind = F.schema_of_variant(element)
-    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT",
-                                                       "DOUBLE", "FLOAT")
     # Read the number through its text so the double is the exactly rounded one.
-    return F.when(is_number, F.try_variant_get(element, "$", "string").cast("double"))
+    return F.when(is_number(kind), F.try_variant_get(element, "$", "string").cast("double"))
 
 
 def unpack_location(location: Column) -> tuple[Column, Column]:

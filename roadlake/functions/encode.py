@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 # JSON options of the message encoding: times with six fraction digits and no offset
 # (read as UTC), and NULL members written out as null rather than omitted.
@@ -35,9 +38,36 @@ def pack_location(lat: Column | str, lon: Column | str) -> Column:
                   F.array(lat.cast("double"), lon.cast("double")))
 
 
-def json_value(columns: list[Column | str]) -> Column:
-    """One JSON object text with a member per column, by the message encoding rules."""
-    return F.to_json(F.struct(*columns), ENCODE_OPTIONS)
+def _number_text(column: Column, kind: DataType) -> Column:
+    """JSON text of a double or an array of doubles.  NaN and infinities are bare number
+    tokens, where ``to_json`` would write text in quotes."""
+    if isinstance(kind, ArrayType):
+        column = F.concat(F.lit("["), F.array_join(column.cast("array<string>"), ",", "null"), F.lit("]"))
+    return F.coalesce(column.cast("string"), F.lit("null"))
+
+
+def json_value(columns: list[Column], schema: StructType) -> Column:
+    """One JSON object text with a member per column, by the message encoding rules;
+    ``schema`` has their names and types."""
+    text, others = [], []
+    for column, field in zip(columns, schema.fields):
+        if field.dataType in (DoubleType(), ArrayType(DoubleType()), ArrayType(DoubleType(), False)):
+            text.append(F.concat(F.lit(json.dumps(field.name, ensure_ascii=False) + ":"), _number_text(column, field.dataType)))
+        else:
+            others.append(column.alias(field.name))
+    if others:
+        members = F.to_json(F.struct(*others), ENCODE_OPTIONS)
+        text.append(F.substring(members, 2, 2**31 - 1))
+    return F.concat(F.lit("{"), F.concat_ws(",", *text), F.lit("" if others else "}"))
+
+
+def _json_or_text(text: Column) -> Column:
+    """Text that is one JSON array or object as that value, any other text as a string."""
+    # A hash of the text as second element shows that only one value comes before it.
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    nested = text.rlike(r"^\s*[\[{]") & (F.try_variant_get(parsed, "$[1]", "bigint") == seal)
+    return F.when(nested, F.try_variant_get(parsed, "$[0]", "variant")).otherwise(text.cast("variant"))
 
 
 def encode_messages(records: DataFrame, key: str = "id", raw_json: list[str] | None = None) -> DataFrame:
@@ -45,16 +75,10 @@ def encode_messages(records: DataFrame, key: str = "id", raw_json: list[str] | N
 
     Every record column becomes one member, NULLs written as null, times as
     ``yyyy-MM-ddTHH:mm:ss.ffffff`` in UTC, arrays as JSON arrays.  Columns named in
-    ``raw_json`` already hold JSON text (a landed ``location``, say) and are written as
-    that JSON value rather than as a quoted string.
+    ``raw_json`` may hold JSON text (a landed ``location``, say): an array or object is
+    written as that JSON value, other text as a string.
     """
     raw_json = raw_json or []
-    members = []
-    for name in records.columns:
-        if name in raw_json:
-            # JSON text re-enters the document as a value, not a string.
-            members.append(F.try_parse_json(F.col(name)).alias(name))
-        else:
-            members.append(F.col(name))
-    value = json_value(members)
+    members = [_json_or_text(F.col(name)) if name in raw_json else F.col(name) for name in records.columns]
+    value = json_value(members, records.schema)
     return records.select(F.col(key).cast("binary").alias("key"), value.cast("binary").alias("value"))

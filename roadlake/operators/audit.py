@@ -62,7 +62,7 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
     per_pair = keyed.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("copies"),
         # Distinct payload bytes, compared exactly; a NULL value counts as one more value.
-        (F.countDistinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"),
+        (F.countDistinct(F.sha2("value", 256)) + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
     return per_pair.filter(F.col("copies") > 1).select(
         "topic", "key", "copies", F.col("distinct_values").cast("bigint").alias("distinct_values"),

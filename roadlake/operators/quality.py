@@ -4,22 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
+from roadlake.functions.decode import is_number, json_object
 from roadlake.functions.time import seconds_between
 from roadlake.operators.running import Running, running
 
 
-def _probe(value: Column, member: str = "timestamp") -> Column:
-    """Parse a value with the decoder's own parser, flagging anything that is not an object.
-
-    The corrupt-record field is set for text that is not JSON and for JSON whose top
-    level is not an object; it stays NULL for objects (also ones holding NaN, which the
-    decoder reads as a number).
-    """
-    return F.from_json(value.cast("string"), f"`{member}` STRING, `_not_object` STRING",
-                       {"columnNameOfCorruptRecord": "_not_object", "mode": "PERMISSIVE"})
-
-
 def payload_kind(value: Column) -> Column:
     """Classify a message value: 'null', 'empty', 'not_json', 'not_object' or 'object'.
 
@@ -27,12 +18,12 @@ def payload_kind(value: Column) -> Column:
     level is an array, string, number or literal is 'not_object'.
     """
     text = value.cast("string")
-    probe = _probe(value)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
     return (F.when(value.isNull(), "null")
             .when(F.octet_length(value) == 0, "empty")
             .when(~F.is_valid_utf8(text), "not_json")
-            .when(probe["_not_object"].isNull(), "object")
-            .when(F.try_parse_json(text).isNotNull(), "not_object")
+            .when(json_object(text, StructType()).isNotNull(), "object")
+            .when(F.try_variant_get(sealed, "$[1]", "string") == "end", "not_object")
             .otherwise("not_json"))
 
 
@@ -85,22 +76,17 @@ def timestamp_forms(messages: DataFrame, member: str = "timestamp") -> DataFrame
     Forms: 'iso_local' (ISO-8601 date-time, optional fraction, no offset), 'iso_offset'
     (with an offset or Z), 'epoch_number' (a JSON number), 'other_text' (any other
     string), 'null' (JSON null), 'absent' and 'no_object' (value not a JSON object).
-    Each payload is parsed once: the member is read as a VARIANT, which keeps its JSON
-    type, next to the corrupt-record flag that marks payloads that are not objects.
+    Each payload is parsed once: the member is read as a VARIANT, which keeps its JSON type.
     """
-    text = F.col("value").cast("string")
-    probe = F.from_json(text, f"`{member}` VARIANT, `_not_object` STRING",
-                        {"columnNameOfCorruptRecord": "_not_object", "mode": "PERMISSIVE"})
-    parsed = messages.select("topic", F.col("value").isNull().alias("_null"),
-                             F.inline(F.array(F.struct(probe.alias("p")))))
+    probe = json_object(F.col("value").cast("string"), StructType([StructField(member, VariantType())]))
+    parsed = messages.select("topic", F.inline(F.array(F.struct(probe.alias("p")))))
     field = F.col(f"p.{member}")
     kind = F.schema_of_variant(field)
     shown = F.try_variant_get(field, "$", "string")
-    number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    form = (F.when(F.col("_null") | F.col("p").isNull() | F.col("p._not_object").isNotNull(), "no_object")
+    form = (F.when(F.col("p").isNull(), "no_object")
             .when(field.isNull(), "absent")
             .when(kind == "VOID", "null")
-            .when(number, "epoch_number")
+            .when(is_number(kind), "epoch_number")
             .when((kind == "STRING") & shown.rlike(ISO_LOCAL), "iso_local")
             .when((kind == "STRING") & shown.rlike(ISO_OFFSET), "iso_offset")
             .otherwise("other_text"))
@@ -182,12 +168,13 @@ def validate_observations(observations: DataFrame) -> DataFrame:
 
 def duplicate_ticks(observations: DataFrame) -> DataFrame:
     """Observation rows stored twice: the same device and time under different seq."""
-    others = [c for c in observations.columns if c != "seq"]
-    groups = observations.groupBy("device_id", "timestamp").agg(
+    others = [c for c in observations.columns if c not in ("seq", "device_id", "timestamp")]
+    # A digest of the readings is shuffled in place of the readings themselves.
+    groups = observations.withColumn("_digest", F.sha2(F.to_json(F.struct(*others)), 256)).groupBy("device_id", "timestamp").agg(
         F.count(F.lit(1)).alias("rows"), F.min("seq").alias("first_seq"),
         F.sort_array(F.collect_list("seq")).alias("_seqs"),
-        F.countDistinct(F.struct(*[F.col(c) for c in others if c not in ("device_id", "timestamp")])).alias("_kinds"))
+        (F.min("_digest") == F.max("_digest")).alias("identical"))
     return groups.filter(F.col("rows") > 1).select(
         "device_id", "timestamp", "rows", "first_seq",
-        F.slice("_seqs", 2, F.size("_seqs")).alias("other_seqs"), (F.col("_kinds") == 1).alias("identical"))
+        F.slice("_seqs", 2, F.size("_seqs")).alias("other_seqs"), "identical")
 

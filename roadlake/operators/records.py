@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadlake.feeds import EMERGENCY, GPS, PREFIX_SCHEMA, TRAFFIC, VEHICLE, WEATHER, Feed
 from roadlake.functions.decode import decode_records
@@ -20,24 +21,31 @@ def feed_records(messages: DataFrame, feed: Feed, distinct_values: bool = False,
     """Decode a feed's messages into records.
 
     With ``distinct_values`` messages identical in value count once (a redelivered copy
-    is the same bytes); duplicates are removed on the raw bytes before decoding, with
-    map-side partial aggregation.  ``keep`` carries message columns along (not combined
-    with ``distinct_values``).
+    is the same bytes).  Duplicates are removed on a digest after decoding, so that only the
+    fields in use are shuffled, never whole payloads.  ``keep`` carries message columns along
+    (not combined with ``distinct_values``).
     """
     m = messages.filter(F.col("topic") == feed.topic)
     if distinct_values:
         if keep:
             raise ValueError("keep is not available with distinct_values")
-        m = m.select("value").distinct()
+        return decode_distinct(m, feed.schema).drop("topic")
     return decode_records(m, feed.schema, keep)
 
 
+def decode_distinct(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Decoded records with their topic; messages of a topic that are identical in value count once."""
+    digests = messages.withColumn("_digest", F.sha2("value", 256))
+    return decode_records(digests, schema, ["topic", "_digest"]).dropDuplicates(["topic", "_digest"]).drop("_digest")
+
+
 def all_records(messages: DataFrame, distinct_values: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Every message decoded into the record prefix shared by all feeds, with its topic."""
-    m = messages
     if distinct_values:
-        m = m.select("topic", "value").distinct()
-    return decode_records(m, PREFIX_SCHEMA, ["topic", *(keep or [])])
+        if keep:
+            raise ValueError("keep is not available with distinct_values")
+        return decode_distinct(messages, PREFIX_SCHEMA)
+    return decode_records(messages, PREFIX_SCHEMA, ["topic", *(keep or [])])
 
 
 def with_ids(observations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from roadlake.feeds import EMERGENCY, FEEDS, GPS, PREFIX_SCHEMA, TRAFFIC, VEHICL
 from roadlake.functions.decode import decode_records
 from roadlake.operators import stats
 from roadlake.operators.asof import asof_join
-from roadlake.operators.records import all_records, feed_records
+from roadlake.operators.records import all_records, decode_distinct, feed_records
 from roadlake.plans import reference as R
 from roadlake.session import configure
 from roadlake.sources.tables import Tables
@@ -28,8 +28,8 @@ def speed_stats_per_device_day(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _two_feeds(messages: DataFrame, first, second, fields: list) -> tuple[DataFrame, DataFrame]:
     """Two feeds' records, distinct in value, from one scan and one parse per message."""
-    both = messages.filter(F.col("topic").isin(first.topic, second.topic)).select("topic", "value").distinct()
-    decoded = decode_records(both, schema([(f.name, f.dataType) for f in PREFIX_SCHEMA.fields] + fields), ["topic"])
+    both = messages.filter(F.col("topic").isin(first.topic, second.topic))
+    decoded = decode_distinct(both, schema([(f.name, f.dataType) for f in PREFIX_SCHEMA.fields] + fields))
     return (decoded.filter(F.col("topic") == first.topic).drop("topic"),
             decoded.filter(F.col("topic") == second.topic).drop("topic"))
 

@@ -77,7 +77,7 @@ def observation_messages(obs: DataFrame, registry: DataFrame | None) -> DataFram
     messages = []
     for name, feed in FEEDS.items():
         cols = records.FEED_COLUMNS[name]()
-        messages.append(F.struct(cols[0].cast("binary").alias("key"), json_value(cols).cast("binary").alias("value"),
+        messages.append(F.struct(cols[0].cast("binary").alias("key"), json_value(cols, obs.select(*cols).schema).cast("binary").alias("value"),
                                  F.lit(topics.get(name, feed.topic)).alias("topic")))
     return obs.select(F.inline(F.array(*messages)))
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from roadlake.feeds import EMERGENCY, PREFIX_SCHEMA, VEHICLE, WEATHER
-from roadlake.functions.decode import decode_records
+from roadlake.feeds import EMERGENCY, PREFIX_SCHEMA, VEHICLE, WEATHER, Feed, schema
+from roadlake.functions.decode import decode_records, json_object
 from roadlake.plans import reference as R
 from roadlake.session import configure, fresh_folder
 from roadlake.sources.tables import Tables
@@ -30,6 +31,11 @@ def _stream(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFram
     return Tables(tables_dir).messages().read_stream(spark, topic)
 
 
+def _with_digest(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Decoded records with the SHA-256 of their message, by which copies are told apart."""
+    return decode_records(messages.withColumn("_digest", F.sha2("value", 256)), feed.schema, ["_digest"])
+
+
 def _run_merge(stream: DataFrame, table: KeyedTable, columns: list[str], checkpoint: str) -> None:
     query = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(state.merge_into(table, columns)).trigger(**AVAILABLE_NOW).start())
@@ -91,9 +97,9 @@ def vehicle_weather_join(spark: SparkSession, tables_dir: str, delay: str = "3 h
     copies are dropped within the same horizon.
     """
     def side(feed, cols):
-        rows = decode_records(_stream(spark, tables_dir, feed.topic), feed.schema, ["value"])
+        rows = _with_digest(_stream(spark, tables_dir, feed.topic), feed)
         rows = rows.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
-        return rows.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["value"]).select(*cols)
+        return rows.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["_digest"]).select(*cols)
 
     v = side(VEHICLE, [F.col("id").alias("vehicle_id"), F.col("device_id").alias("v_device"),
                        F.col("timestamp").alias("v_time"), "speed"])
@@ -108,21 +114,18 @@ def vehicle_weather_join(spark: SparkSession, tables_dir: str, delay: str = "3 h
     return spark.read.schema(out.schema).parquet(f"{root}/data")
 
 
-def air_quality_alerts(spark: SparkSession, tables_dir: str, horizon: str = "6 hours",
-                       root: str | None = None) -> DataFrame:
+def air_quality_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Alerts for weather readings with hazardous air quality (AQI >= 300) or, failing
     that, storm-force wind (>= 100), appended to an alert table as they arrive.
 
-    NULL and NaN readings never alert; a redelivered copy within ``horizon`` of its event
-    time gives no second alert.
+    NULL and NaN readings never alert; a redelivered copy gives no second alert, however
+    late it comes.  Only digests of alerting messages are kept as state.
     """
-    rows = decode_records(_stream(spark, tables_dir, WEATHER.topic), WEATHER.schema, ["value"])
-    rows = (rows.filter(F.col("timestamp").isNotNull()).withWatermark("timestamp", horizon)
-            .dropDuplicatesWithinWatermark(["value"]))
+    rows = _with_digest(_stream(spark, tables_dir, WEATHER.topic), WEATHER)
     aqi, wind = F.col("air_quality_index"), F.col("wind_speed")
     reason = (F.when(~F.isnan(aqi) & (aqi >= 300), "air").when(~F.isnan(wind) & (wind >= 100), "wind"))
-    alerts = rows.select("id", "device_id", "timestamp", "location", "air_quality_index", "wind_speed",
-                         reason.alias("reason")).filter(F.col("reason").isNotNull())
+    alerts = (rows.withColumn("reason", reason).filter(F.col("reason").isNotNull()).dropDuplicates(["_digest"])
+              .select("id", "device_id", "timestamp", "location", "air_quality_index", "wind_speed", "reason"))
     root = root or fresh_folder(spark, "air_quality_alerts")
     await_all([write_feed(alerts, FeedPaths(f"{root}/alerts", f"{root}/checkpoint"), AVAILABLE_NOW)])
     return spark.read.schema(alerts.schema).parquet(f"{root}/alerts")
@@ -133,7 +136,7 @@ def redelivery_dedupe(spark: SparkSession, tables_dir: str, root: str | None = N
     record id (earliest broker time, then partition, then offset); rows without an id
     once per distinct value."""
     messages = _stream(spark, tables_dir, VEHICLE.topic).select(
-        F.from_json(F.col("value").cast("string"), "id STRING", {"mode": "PERMISSIVE"})["id"].alias("id"),
+        json_object(F.col("value").cast("string"), schema([("id", StringType())]))["id"].alias("id"),
         "value", F.col("timestamp").alias("msg_timestamp"), "partition", "offset")
     firsts = decode_records(state.first_copies(messages, BROKER_ORDER), VEHICLE.schema)
     root = root or fresh_folder(spark, "redelivery_dedupe")
@@ -184,8 +187,7 @@ AIR_QUALITY_ALERTS_SQL = f"""
 SELECT id, device_id, "timestamp", location, air_quality_index, wind_speed,
        CASE WHEN air_quality_index >= 300 AND NOT isnan(air_quality_index) THEN 'air' ELSE 'wind' END AS reason
 FROM {R.feed('weather_data', distinct_values=True)}
-WHERE "timestamp" IS NOT NULL AND ((air_quality_index >= 300 AND NOT isnan(air_quality_index))
-                                  OR (wind_speed >= 100 AND NOT isnan(wind_speed)))
+WHERE (air_quality_index >= 300 AND NOT isnan(air_quality_index)) OR (wind_speed >= 100 AND NOT isnan(wind_speed))
 """
 
 _VEHICLE_COLS = ", ".join(f'"{n}"' for n, _ in R.FEED_FIELDS["vehicle_data"])

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import functions as F
 
 from roadlake.feeds import VEHICLE, schema
-from roadlake.functions.decode import decode_json, unpack_location
+from roadlake.functions.decode import decode_json, decode_records, unpack_location
 from roadlake.functions.encode import encode_messages, pack_location, record_id
 from roadlake.operators.quality import payload_kind
 from pyspark.sql.types import DoubleType, IntegerType, StringType, TimestampType
@@ -37,6 +37,16 @@ PAYLOADS = [
     ("{}", (None, None, None, None, None)),
     ('[{"id":"k"}]', (None, None, None, None, None)),
     ("", (None, None, None, None, None)),
+    ('{"id":"a"} junk', (None, None, None, None, None)),
+    ('{"id":"a"}{"id":"b"}', (None, None, None, None, None)),
+    ('{"id":"a"},{"id":"b"}', (None, None, None, None, None)),
+    ("{'id':'a'}", (None, None, None, None, None)),
+    (' {"id":"o","speed":"NaN"}\n', ("o", None, None, None, None)),
+    ('{"id":"p","speed":"-Infinity","timestamp":"2025"}', ("p", None, None, None, None)),
+    ('{"id":"q","speed":-Infinity,"timestamp":"T08:00"}', ("q", None, None, -math.inf, None)),
+    ('{"id":"r","timestamp":"1746086445"}', ("r", None, None, None, None)),
+    ('{"id":"s","timestamp":99999999999999999}', ("s", None, None, None, None)),
+    ('{"id":"t","timestamp":"2025-05-01"}', ("t", dt.datetime(2025, 5, 1), None, None, None)),
     (None, (None, None, None, None, None)),
 ]
 
@@ -104,10 +114,22 @@ def test_encode_then_decode_round_trip(spark):
     assert back["r3"].direction == 'quote"d' and back["r3"].year == -1 and back["r3"].device_id is None
 
 
+def test_nan_is_a_number_and_locations_keep_their_text(spark):
+    # Positions made up for the test.
+    places = ["[10.5,106.25]", '{"lat":10.5}', "depot 5", "[1,2] x", "5", "null", '"quoted"', "", None]
+    records = spark.createDataFrame([(str(i), p, math.nan) for i, p in enumerate(places)], "id string, location string, speed double")
+    messages = encode_messages(records, raw_json=["location"])
+    values = [json.loads(r.value.decode(), parse_constant=lambda c: c) for r in messages.orderBy("key").collect()]
+    assert values[0] == {"id": "0", "location": [10.5, 106.25], "speed": "NaN"} and b'"speed":NaN' in messages.first().value
+    back = decode_records(messages, records.schema).orderBy("id").collect()
+    assert [r.location for r in back] == places and all(math.isnan(r.speed) for r in back)
+
+
 def test_payload_kinds(spark):
     cases = [(None, "null"), (b"", "empty"), (b"not json", "not_json"), (b'{"a":1', "not_json"),
              (b"[1,2]", "not_object"), (b'"text"', "not_object"), (b"17", "not_object"), (b"{}", "object"),
-             (b'{"a":NaN}', "object"), (b"\xff\xfe{}", "not_json")]
+             (b'{"a":NaN}', "object"), (b"\xff\xfe{}", "not_json"), (b'{"a":1} junk', "not_json"),
+             (b'{"a":1}{"a":2}', "not_json"), (b"{'a':1}", "not_json"), (b"null", "not_object")]
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "n int, value binary")
     got = [r.k for r in df.select("n", payload_kind(F.col("value")).alias("k")).orderBy("n").collect()]
     assert got == [k for _, k in cases]
