@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from roadlake.feeds import VEHICLE
 from roadlake.operators.records import feed_records
 from roadlake.sources.tables import Tables
@@ -12,13 +14,18 @@ def _plan(df, mode: str = "formatted") -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
+def _parses(plan: str) -> int:
+    """How often payloads are parsed whole; members are only read again where a number is not finite."""
+    return plan.count("from_json(ArrayType(")
+
+
 def test_ingestion_has_no_shuffle_and_no_python(spark, tables_dir):
     stream = read_feed(spark, Tables(tables_dir).messages(), VEHICLE)
     plan = _plan(stream, "extended")
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     physical = plan.split("== Physical Plan ==")[1]
-    assert physical.count("from_json") == 1
+    assert _parses(physical) == 1
 
 
 def test_feed_scan_pushes_topic_filter_and_reads_two_columns(spark, tables_dir):
@@ -37,4 +44,12 @@ def test_filtered_jobs_parse_each_payload_once(spark, tables_dir):
                messages.malformed_message_quarantine(spark, tables_dir), messages.timestamp_form_report(spark, tables_dir),
                analytics.ingest_latency_stats(spark, tables_dir), analytics.speed_profile_by_hour(spark, tables_dir)):
         physical = _plan(df, "extended").split("== Physical Plan ==")[1]
-        assert physical.count("from_json(") <= 1
+        assert _parses(physical) <= 1
+
+
+def test_payloads_are_not_shuffled_to_remove_copies(spark, tables_dir):
+    from roadlake.plans import analytics, delivery
+
+    for job in (analytics.top_devices_by_records, analytics.camera_activity, analytics.fleet_mix_daily, delivery.redelivery_report):
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", _plan(job(spark, tables_dir)))
+        assert shuffled and not [columns for columns in shuffled if re.search(r"(\[|, )(value|_text)#", columns)]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlake.feeds import GPS, VEHICLE
+from roadlake.plans import streams
 from roadlake.sources.transport import FileTransport, MessageTable
 from roadlake.streaming.ingest import (
     await_all, feed_paths, ingest, read_feed, read_landed, run_feeds,
@@ -114,3 +115,28 @@ def test_a_failing_feed_stops_the_others_and_raises(spark, scratch):
     with pytest.raises(RuntimeError, match="failed"):
         run_feeds(spark, transport, f"{scratch}/root", [VEHICLE, GPS], {"availableNow": True})
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_alerts_at_any_lateness_and_once_for_copies(spark, scratch):
+    # Weather records made up for the test; the second file comes long after the first.
+    def weather(rid, time, **fields):
+        return record(rid, time, "weather_data", **fields)
+
+    air = weather("air", "2025-05-01T08:00:00", air_quality_index=300.0, wind_speed=120)
+    folder = f"{scratch}/tables/feed_messages.parquet"
+    write_file(folder, "part-0.parquet", [
+        air, weather("calm", "2025-05-01T08:00:00", air_quality_index=299.9, wind_speed=99.9),
+        weather("nan", "2025-05-01T08:00:00", air_quality_index=float("nan"), wind_speed=float("nan")),
+        weather("text", "2025-05-01T08:00:00", air_quality_index="400"), weather("none", None)])
+    job = lambda: {(r.id, r.reason) for r in _once(streams.air_quality_alerts(spark, f"{scratch}/tables", root=f"{scratch}/root"))}
+    assert job() == {("air", "air")}
+    write_file(folder, "part-1.parquet", [
+        air, weather("late", "2025-04-01T08:00:00", air_quality_index=500), weather("new", "2025-06-01T08:00:00", wind_speed=100),
+        weather("untimed", None, air_quality_index=float("nan"), wind_speed=100.5)])
+    assert job() == {("air", "air"), ("late", "air"), ("new", "wind"), ("untimed", "wind")}
+
+
+def _once(df):
+    rows = df.collect()
+    assert len(rows) == len(set(rows))
+    return rows
