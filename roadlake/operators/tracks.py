@@ -4,51 +4,30 @@ Unprovisioned units send a factory-default id, so one id mixes the readings of m
 vehicles at overlapping times and unrelated places.  The job works from space-time
 continuity alone:
 
-1. **Shared ids** are found from the data: ids where a large share of consecutive
-   readings would need an implausible speed.
-2. **Links**: each reading of a shared id is linked to its best plausible predecessor
+1. **Links**: each reading of the shared id is linked to its best plausible predecessor
    (nearest in time, then in space) within ``max_gap_s`` and reachable at ``max_kmh``.
    Candidates come from an equi-join on (id, time bucket, spatial cell) with the
    neighbouring cells, so only readings that are close in space and time are paired,
    never all readings of the id.  Links are kept when they are the mutual best, so
    each reading has at most one predecessor and one successor: the links form chains.
-3. **Tracks**: every chain is named after its first reading, found by pointer jumping
+2. **Tracks**: every chain is named after its first reading, found by pointer jumping
    (each pass doubles the distance followed), with the lineage cut by a checkpoint
    after each pass.
-
-Ranks use balanced running aggregates, so a huge shared id never sits in one task.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.geo import haversine_km
 from roadlake.functions.time import seconds_between
-from roadlake.operators.running import Running, running
 
 KM_PER_DEGREE = 111.2
 
 
-def _speed_ok(km: Column, gap_s: Column, max_kmh: float) -> Column:
-    return F.when(gap_s > 0, km / gap_s * 3600 <= max_kmh).otherwise(km == 0)
-
-
-def shared_ids(rows: DataFrame, max_kmh: float, share: float = 0.2) -> DataFrame:
-    """Ids whose consecutive readings need an implausible speed more than ``share`` of the time."""
-    ranked = running(rows, ["device_id"], ["timestamp", "seq"], [Running("_rank", "sum", F.lit(1))])
-    prev = ranked.select("device_id", (F.col("_rank") + 1).alias("_rank"), F.col("timestamp").alias("_pt"),
-                         F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
-    steps = ranked.join(prev, ["device_id", "_rank"])
-    km = haversine_km(F.col("_plat"), F.col("_plon"), F.col("lat"), F.col("lon"))
-    bad = (~_speed_ok(km, seconds_between("timestamp", "_pt"), max_kmh)).cast("double")
-    return (steps.groupBy("device_id").agg(F.avg(bad).alias("_bad"))
-            .filter(F.col("_bad") > share).select("device_id"))
-
-
 def _root_of(links: DataFrame, max_passes: int = 64) -> DataFrame:
     """``(seq, root)``: the first node of each node's chain, by pointer jumping."""
     nodes = links.select("seq", F.coalesce("parent", "seq").alias("ptr")).checkpoint()
@@ -62,18 +41,15 @@ def _root_of(links: DataFrame, max_passes: int = 64) -> DataFrame:
     return nodes.withColumnRenamed("ptr", "root")
 
 
-def stitch_tracks(observations: DataFrame, max_kmh: float = 250.0, max_gap_s: int = 120,
-                  share: float = 0.2) -> DataFrame:
-    """Rows of shared device ids, each with the ``track_id`` of its plausible unit track.
+def stitch_tracks(observations: DataFrame, shared_id: str = "dv-default", max_kmh: float = 250.0,
+                  max_gap_s: int = 120) -> DataFrame:
+    """All rows sent under ``shared_id``, each with the ``track_id`` of its plausible unit track.
 
     Readings without a time or position cannot be placed and form tracks of their own.
     """
-    base = observations.select("seq", "device_id", "timestamp", "lat", "lon")
-    placed = base.filter(F.col("timestamp").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-                         & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
-    shared = shared_ids(placed, max_kmh, share)
-    rows = base.join(shared, "device_id", "left_semi")
-    located = placed.join(shared, "device_id", "left_semi")
+    rows = observations.filter(F.col("device_id") == shared_id).select("seq", "device_id", "timestamp", "lat", "lon")
+    located = rows.filter(F.col("timestamp").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+                          & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
 
     reach_deg = max_kmh * max_gap_s / 3600.0 / KM_PER_DEGREE
     max_lat = located.agg(F.max(F.abs("lat"))).first()[0] or 0.0

@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from roadlake.feeds import EMERGENCY, PREFIX_SCHEMA, VEHICLE, WEATHER, Feed, schema
-from roadlake.functions.decode import decode_records, json_object
+from roadlake.feeds import EMERGENCY, PREFIX_SCHEMA, VEHICLE, WEATHER, Feed
+from roadlake.functions.decode import decode_records
 from roadlake.plans import reference as R
 from roadlake.session import configure, fresh_folder
 from roadlake.sources.tables import Tables
@@ -31,15 +30,18 @@ def _stream(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFram
     return Tables(tables_dir).messages().read_stream(spark, topic)
 
 
-def _with_digest(messages: DataFrame, feed: Feed) -> DataFrame:
+def _with_digest(messages: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded records with the SHA-256 of their message, by which copies are told apart."""
-    return decode_records(messages.withColumn("_digest", F.sha2("value", 256)), feed.schema, ["_digest"])
+    return decode_records(messages.withColumn("_digest", F.sha2("value", 256)), feed.schema, ["_digest", *keep])
 
 
-def _run_merge(stream: DataFrame, table: KeyedTable, columns: list[str], checkpoint: str) -> None:
+def _run_merge(stream: DataFrame, table: KeyedTable, columns: list[str], checkpoint: str) -> DataFrame:
+    """Merge all available input into ``table`` and return it; it is empty if there was none."""
     query = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(state.merge_into(table, columns)).trigger(**AVAILABLE_NOW).start())
     await_all([query])
+    merged = table.read(stream.sparkSession)
+    return stream.sparkSession.createDataFrame([], stream.select(*columns).schema) if merged is None else merged
 
 
 def windowed_feed_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -49,8 +51,7 @@ def windowed_feed_counts(spark: SparkSession, tables_dir: str, root: str | None
     counts = state.windowed_counts(records, "1 minute")
     root = root or fresh_folder(spark, "windowed_feed_counts")
     table = KeyedTable(f"{root}/counts", ("topic", "window_start"))
-    _run_merge(counts, table, ["topic", "window_start", "window_end", "records"], f"{root}/checkpoint")
-    return table.read(spark)
+    return _run_merge(counts, table, ["topic", "window_start", "window_end", "records"], f"{root}/checkpoint")
 
 
 def device_latest_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -62,8 +63,7 @@ def device_latest_state(spark: SparkSession, tables_dir: str, root: str | None =
                                   ["timestamp", "location", "speed"], count_as="records")
     root = root or fresh_folder(spark, "device_latest_state")
     table = KeyedTable(f"{root}/devices", ("device_id",))
-    _run_merge(latest, table, ["device_id", "timestamp", "location", "speed", "records"], f"{root}/checkpoint")
-    return table.read(spark)
+    return _run_merge(latest, table, ["device_id", "timestamp", "location", "speed", "records"], f"{root}/checkpoint")
 
 
 def incident_status_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -83,8 +83,7 @@ def incident_status_upsert(spark: SparkSession, tables_dir: str, root: str | Non
     root = root or fresh_folder(spark, "incident_status_upsert")
     table = KeyedTable(f"{root}/incidents", ("incident_id",))
     cols = ["incident_id", "device_id", "type", "status", "first_seen", "last_update", "reports"]
-    _run_merge(latest, table, cols, f"{root}/checkpoint")
-    return table.read(spark)
+    return _run_merge(latest, table, cols, f"{root}/checkpoint")
 
 
 def vehicle_weather_join(spark: SparkSession, tables_dir: str, delay: str = "3 hours",
@@ -135,17 +134,15 @@ def redelivery_dedupe(spark: SparkSession, tables_dir: str, root: str | None = N
     """Land the vehicle feed with broker redeliveries removed: the first-read copy of each
     record id (earliest broker time, then partition, then offset); rows without an id
     once per distinct value."""
-    messages = _stream(spark, tables_dir, VEHICLE.topic).select(
-        json_object(F.col("value").cast("string"), schema([("id", StringType())]))["id"].alias("id"),
-        "value", F.col("timestamp").alias("msg_timestamp"), "partition", "offset")
-    firsts = decode_records(state.first_copies(messages, BROKER_ORDER), VEHICLE.schema)
+    records = _with_digest(_stream(spark, tables_dir, VEHICLE.topic), VEHICLE, ("timestamp", "partition", "offset"))
+    key = F.coalesce(F.concat(F.lit("id:"), F.col("id")), F.concat(F.lit("value:"), F.col("_digest")), F.lit("null"))
+    rows = records.withColumn("_key", key).drop("_digest")
     root = root or fresh_folder(spark, "redelivery_dedupe")
-    await_all([write_feed(firsts, FeedPaths(f"{root}/data/{VEHICLE.sink}", f"{root}/checkpoints/{VEHICLE.sink}"),
-                          AVAILABLE_NOW)])
-    return spark.read.schema(VEHICLE.schema).parquet(f"{root}/data/{VEHICLE.sink}")
-
-
-
+    data = f"{root}/data/{VEHICLE.sink}"
+    query = (rows.writeStream.option("checkpointLocation", f"{root}/checkpoints/{VEHICLE.sink}")
+             .foreachBatch(state.append_first_copies(data, "_key", BROKER_ORDER)).trigger(**AVAILABLE_NOW).start())
+    await_all([query])
+    return state.read_batches(spark, data, rows.drop(*BROKER_ORDER).schema).select(*VEHICLE.columns)
 
 
 # Reference SQL (DuckDB) for the jobs above.

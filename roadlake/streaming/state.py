@@ -9,15 +9,13 @@ stopped.  Tables that are updated in place are merged per micro-batch into a
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadlake.feeds import Feed
 from roadlake.functions.decode import decode_records
-from roadlake.streaming.tables import KeyedTable
+from roadlake.streaming.tables import KeyedTable, file_system
 
 
 def decoded_stream(messages: DataFrame, feed: Feed, keep: list[str] | None = None) -> DataFrame:
@@ -63,38 +61,24 @@ def latest_per_key(records: DataFrame, key: str, order: list[str], payload: list
     return grouped.select(*cols, count_as)
 
 
-FIRST_SEEN_STATE = StructType([StructField("seen", BooleanType())])
+def append_first_copies(path: str, key: str, order: list[str]):
+    """A ``foreachBatch`` function appending the first-read row of each ``key`` to ``path``.
 
-
-def first_copies(messages: DataFrame, order: list[str]) -> DataFrame:
-    """Keep the first-read copy of each record id; messages without an id once per value.
-
-    ``messages`` carries ``id`` (decoded), the raw ``value`` and the ``order`` columns
-    (broker time, partition, offset).  Each id's state remembers that it was emitted,
-    so copies redelivered in later micro-batches are dropped; within a batch the copy
-    first in ``order`` wins.  Only the id, the raw bytes and the order columns pass
-    through Python; callers decode the surviving values afterwards, so readings such as
-    NaN keep their exact value.
+    Within a micro-batch the row first in ``order`` wins; keys that earlier batches landed
+    are left out.  Each batch writes its own folder, ``<path>/batch=<id>``, from its rows and
+    the batches before it, so a replay after a failure writes the same rows in the same place.
     """
-    keyed = messages.select(
-        F.coalesce(F.concat(F.lit("i:"), F.col("id")), F.concat(F.lit("v:"), F.base64("value")),
-                   F.lit("n:")).alias("_key"), "value", *order)
-    out_schema = StructType([keyed.schema["value"], *[keyed.schema[c] for c in order]])
-    columns = ["value", *order]
-
-    def keep_first(key, batches, state: GroupState):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        parts = [pdf for pdf in batches if len(pdf)]
-        if not parts:
-            return
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(order, kind="stable").head(1)
-        state.update((True,))
-        yield rows[columns]
-
-    return keyed.groupBy("_key").applyInPandasWithState(
-        keep_first, out_schema, FIRST_SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        columns = [c for c in batch.columns if c != key and c not in order]
+        first = batch.groupBy(key).agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("_row")).select(key, "_row.*")
+        landed = read_batches(batch.sparkSession, path, first.schema)
+        new = first.join(landed.filter(F.col("batch") < batch_id).select(key), key, "left_anti")
+        new.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return append
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows landed by all micro-batches with their ``batch``; an empty table before the first one."""
+    columns = StructType([*schema.fields, StructField("batch", LongType())])
+    fs, folder = file_system(spark, path)
+    return spark.read.schema(columns).parquet(path) if fs.exists(folder) else spark.createDataFrame([], columns)

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and its path object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -31,7 +32,7 @@ class KeyedTable:
 
     def versions(self, spark: SparkSession) -> list[int]:
         """Committed snapshot ids, ascending."""
-        fs, root = _fs(spark, self.path)
+        fs, root = file_system(spark, self.path)
         if not fs.exists(root):
             return []
         out = []

@@ -136,6 +136,26 @@ def test_alerts_at_any_lateness_and_once_for_copies(spark, scratch):
     assert job() == {("air", "air"), ("late", "air"), ("new", "wind"), ("untimed", "wind")}
 
 
+def test_first_copies_over_several_batches(spark, scratch):
+    # Messages made up for the test: copies in the same and in later files, and values that are NULL.
+    a, b, c = (record(i, "2025-05-01T08:00:00", speed=s) for i, s in (("a", 1.0), ("b", 2.0), ("c", 3.0)))
+    changed = record("a", "2025-05-01T08:00:00", speed=9.0)
+    null, junk = a | {"value": None}, a | {"value": b"junk"}
+    folder = f"{scratch}/tables/feed_messages.parquet"
+    run = lambda: sorted((r.id or "", r.speed or 0.0) for r in streams.redelivery_dedupe(spark, f"{scratch}/tables", root=f"{scratch}/root").collect())
+    write_file(folder, "part-0.parquet", [a, changed, a, *[null] * 50])
+    assert run() == [("", 0.0), ("a", 1.0)]
+    write_file(folder, "part-1.parquet", [changed, b, b, *[null] * 50, junk, junk])
+    write_file(folder, "part-2.parquet", [c, b, junk])
+    assert run() == [("", 0.0), ("", 0.0), ("a", 1.0), ("b", 2.0), ("c", 3.0)]
+
+
+def test_no_input_gives_an_empty_table(spark, scratch):
+    write_file(f"{scratch}/tables/feed_messages.parquet", "part-0.parquet", [])
+    for job in (streams.redelivery_dedupe, streams.device_latest_state):
+        assert job(spark, f"{scratch}/tables").count() == 0
+
+
 def _once(df):
     rows = df.collect()
     assert len(rows) == len(set(rows))

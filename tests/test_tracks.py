@@ -20,9 +20,9 @@ def test_two_units_under_one_id_become_two_tracks(spark):
         rows.append((seq, "solo", t, 50.0 + 0.005 * i, 8.0)); seq += 1
     rows.append((seq, "shared", None, None, None))
     df = spark.createDataFrame(rows, "seq bigint, device_id string, timestamp timestamp, lat double, lon double")
-    out = stitch_tracks(df, max_kmh=250.0, max_gap_s=120)
+    out = stitch_tracks(df, "shared", max_kmh=250.0, max_gap_s=120)
     got = {r.seq: r.track_id for r in out.collect()}
-    assert {r[1] for r in rows if r[0] in got} == {"shared"}
+    assert set(got) == {r[0] for r in rows if r[1] == "shared"}
     unit_a = {got[r[0]] for r in rows if r[1] == "shared" and r[4] == 9.0}
     unit_b = {got[r[0]] for r in rows if r[1] == "shared" and r[4] == 7.0}
     assert len(unit_a) == 1 and len(unit_b) == 1 and unit_a != unit_b
