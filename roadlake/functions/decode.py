@@ -77,36 +77,33 @@ def is_number(kind: Column) -> Column:
     return kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def event_time(value: Column) -> Column:
-    """Timestamp of a VARIANT: ISO-8601 text (UTC unless it has an offset) or whole epoch seconds."""
-    text, kind = F.try_variant_get(value, "$", "string"), F.schema_of_variant(value)
-    zoned = (F.when(text.rlike(ISO_LOCAL), F.concat(text, F.lit("Z"))).when(text.rlike(ISO_OFFSET), text)
-             .when(text.rlike(ISO_DATE), F.concat(text, F.lit("T00:00:00Z"))))
-    seconds = F.try_variant_get(value, "$", "bigint")
-    return (F.when(kind == "STRING", F.try_to_timestamp(zoned))
-            .when((kind == "BIGINT") & seconds.between(*EPOCH_RANGE), F.timestamp_seconds(seconds)))
-
-
-def _number(value: Column, text: Column, name: str) -> Column:
-    """A parsed double; NaN and infinities only if the member is a number, not text in quotes."""
+def _in_number(text: Column, name: str) -> Column:
+    """Whether member ``name`` of the JSON object ``text`` is a number.  This parses the text
+    again, so it is asked only of the few values that may have been text in quotes."""
     member = F.from_json(text, StructType([StructField(name, VariantType())]), DECODE_OPTIONS)[name]
-    return F.when(F.isnan(value) | (F.abs(value) == float("inf")),
-                  F.when(is_number(F.schema_of_variant(member)), value)).otherwise(value)
+    return is_number(F.schema_of_variant(member))
 
 
 def _field(record: Column, field: StructField, text: Column) -> Column:
+    """A member of the parsed ``record``, with what the parser takes too generously refused."""
     value = record[field.name]
     if isinstance(field.dataType, TimestampType):
-        value = event_time(value)
+        seconds = value.try_cast("bigint")
+        value = (F.when(value.rlike(ISO_LOCAL), F.try_to_timestamp(F.concat(value, F.lit("Z"))))
+                 .when(value.rlike(ISO_OFFSET), F.try_to_timestamp(value))
+                 .when(value.rlike(ISO_DATE), F.try_to_timestamp(F.concat(value, F.lit("T00:00:00Z"))))
+                 .when(value.rlike(r"^-?\d+$") & seconds.between(*EPOCH_RANGE) & _in_number(text, field.name),
+                       F.timestamp_seconds(seconds)))
     elif isinstance(field.dataType, DoubleType):
-        value = _number(value, text, field.name)
+        value = F.when(F.isnan(value) | (F.abs(value) == float("inf")),
+                       F.when(_in_number(text, field.name), value)).otherwise(value)
     return value.alias(field.name)
 
 
 def decode_json(df: DataFrame, schema: StructType, column: str = "payload",
                 name: str = "record") -> DataFrame:
     """Parse ``column`` (JSON text) against ``schema`` into a struct column ``name``."""
-    raw = StructType([StructField(f.name, VariantType() if isinstance(f.dataType, TimestampType) else f.dataType)
+    raw = StructType([StructField(f.name, StringType() if isinstance(f.dataType, TimestampType) else f.dataType)
                       for f in schema.fields])
     # The parsed object is produced by a generator (one row per message).  Later filters on
     # decoded fields cannot be pushed beneath it, so each payload is parsed exactly once
