@@ -22,8 +22,7 @@ from roadlake.sources.tables import Tables
 def good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model of the trusted ones finds too surprising for their language."""
     small_batches(spark)
-    model = quality.fit(docs, Tables(tables_dir).read(spark, "labels"))
-    return model.judge(docs).where("accepted").select(docs.columns)
+    return quality.fit(docs, Tables(tables_dir).read(spark, "labels")).accepted(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity and verdict of every document under a model of the trusted ones."""
     tables = Tables(tables_dir)
     docs = tables.read(spark, "documents")
-    return quality.fit(docs, tables.read(spark, "labels")).judge(docs).select("doc_id", "lang", "perplexity", "threshold", "accepted")
+    return quality.fit(docs, tables.read(spark, "labels")).judge(docs)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,185 +1,211 @@
 """Quality filter: perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over characters, folded to 64
-symbols.  Its table is therefore never larger than ``SYMBOLS ** ORDER`` entries, however
-much text it is trained on, and each task can hold it whole while it reads documents once.
+The model is an interpolated modified Kneser-Ney model over pairs of words.  Its counts grow
+with the trusted text and stay in Spark, partitioned by n-gram.  Every text is read as a ring
+that a boundary mark closes, so each of its words is once predicted and once a context.  The
+log probability of a text is then a sum of one weight for each word and each pair of words,
+zero for those never seen, which a join with the table of weights adds up by document.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from roadlake.llm.shared import checkpointed, slices, small_or_shuffled
-
-ORDER, BITS = 4, 6
-SYMBOLS = 1 << BITS
-#: A document's perplexity is averaged with that of this many ordinary characters, so that a
-#: few rare letters do not condemn a short text.
-PRIOR_CHARS = 40
+from roadlake.llm import bloom
+from roadlake.llm.shared import checkpointed, slices, small_or_shuffled, text_bytes
+
+#: Words are known by 32-bit hashes; a pair is (first << 32) | second, and a single word has
+#: first 0.  A word that repeats the one before it counts as another word, which trusted text
+#: seldom has.
+BOUNDARY, AGAIN = 1, 0x9E3779B9
+#: Weights are whole multiples of 1 / UNIT, so that sums do not depend on their order.
+UNIT = 1000
+#: So many of the most frequent n-grams at most are looked up where texts are read.
+FREQUENT = 4_000_000
+#: A document's perplexity is averaged with that of this many ordinary words, so that a few
+#: rare words do not condemn a short text.
+PRIOR_WORDS = 20
 #: One trusted document in so many is kept out of training and sets the thresholds.
 HELD_OUT = 8
-REPEATED = "\x01"
-_AGAIN = re.compile(r"(?<!\S)(\S++)\s(?=\1(?!\S))")
-#: For each order: n-grams, their discounted probabilities, and the weight of each context.
-Tables = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-
-def _symbols() -> np.ndarray:
-    """Symbol of each code point.  0 stands before a text; letters, capitals, digits, white
-    space and common marks have their own symbols, all others share 22.  63 is a repeated word."""
-    table = 41 + np.arange(0x110000) % 22
-    table[:128] = 40
-    table[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    table[ord("A"):ord("Z") + 1], table[ord("0"):ord("9") + 1] = 27, 28
-    for i, mark in enumerate(" \n.,!?'\"-|:"):
-        table[ord(mark)] = 29 + i
-    table[ord(REPEATED)] = 63
-    return table.astype(np.uint32)
-
-
-def _grams(texts: list[str | None], symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character of all texts, and the length of each text.
-
-    Characters alone do not show that a word is said again and again, so a word that the same
-    word follows counts as one character of its own.
-    """
-    texts = [_AGAIN.sub(REPEATED, t or "") for t in texts]
-    sizes = np.array([len(t) for t in texts], np.int64)
-    pad = "\0" * (ORDER - 1)
-    codes = np.frombuffer("".join(pad + t for t in texts).encode("utf-32-le"), np.uint32)
-    at = symbols[codes]
-    starts = np.cumsum(sizes + ORDER - 1) - sizes
-    for i in range(1, ORDER):
-        at[starts - i] = 0
-    grams = at[ORDER - 1:].copy()
-    for i in range(1, ORDER):
-        grams |= at[ORDER - 1 - i:len(at) - i] << np.uint32(BITS * i)
-    inside = np.ones(len(at), bool)
-    for i in range(1, ORDER):
-        inside[starts - i] = False
-    return grams[inside[ORDER - 1:]], sizes
-
-
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """(gram, n): how often each n-gram occurs in all texts."""
+
+
+def _ring(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a boundary and the words of each text, end to end with a last boundary, and
+    the number of words of each text.  Words are split at ASCII white space, A-Z lower-cased."""
+    words = [t.lower().split() for t in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    own = np.fromiter((xxhash.xxh32_intdigest(w) for text in words for w in text), np.int64, sizes.sum())
+    ring = np.insert(np.maximum(own, 2), np.append(np.cumsum(sizes) - sizes, len(own)), BOUNDARY)
+    again = 1 + np.flatnonzero((ring[1:] == ring[:-1]) & (ring[1:] != BOUNDARY))
+    ring[again] ^= AGAIN
+    return ring, sizes
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """(gram, n): how often each pair of words occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = _symbols()
-        for batch in slices(batches):
-            grams, n = np.unique(_grams(batch["text"].to_pylist(), symbols)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int32)), pa.array(n)], ["gram", "n"])
+        for batch in slices(batches, size=8 << 20):
+            ring, _ = _ring(text_bytes(batch["text"]))
+            grams, n = np.unique(ring[:-1] << 32 | ring[1:], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+
+    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
 
-    return docs.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def _discount(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes off a count ``n``, from how many n-grams occur
+    once, twice, three and four times."""
+    seen = {r.c: r.k for r in counts.groupBy(F.least("n", F.lit(5)).alias("c")).agg(F.count("*").alias("k")).collect()}
+    n1, n2, n3, n4 = (max(seen.get(i, 0), 1) for i in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    off = [min(max(d, 0.1), i - 0.1) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+    return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
 
 
-def _order_tables(counts: DataFrame) -> Tables:
-    """For orders 1 to ORDER: n-grams, their discounted probabilities, and each context's
-    weight for the next lower order.  Orders below the highest count distinct left
-    neighbours instead of occurrences.
+@dataclass(frozen=True)
+class WordModel:
+    """Weights of n-grams (gram, n, weight), and the cost of a word never seen.
 
-    Counts meet the totals of their contexts in joins partitioned by context.
+    ``frequent`` and ``weights`` hold the most frequent n-grams, sorted; ``rare`` is a filter
+    of all others, which saves joining pairs that were never seen.
     """
-    tables = []
-    for order in range(ORDER, 0, -1):
-        seen = {int(r["c"]): r["k"] for r in counts.groupBy(F.least("n", F.lit(4)).alias("c")).agg(F.count("*").alias("k")).collect()}
-        n1, n2, n3, n4 = (max(seen.get(i, 0), 1) for i in range(1, 5))
-        y = n1 / (n1 + 2 * n2)
-        cut = [min(max(d, 0.1), i - 0.1) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
-        off = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-        rows = counts.withColumn("context", F.shiftright("gram", BITS)).withColumn("off", off)
-        totals = rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("rest"))
-        got = rows.join(totals, "context").select("gram", ((F.col("n") - F.col("off")) / F.col("total")).alias("p"), "context", "rest").toArrow()
-        gram, p, context, rest = (got[c].to_numpy() for c in ("gram", "p", "context", "rest"))
-        weight = np.ones(SYMBOLS ** (order - 1), np.float32)
-        weight[context] = rest
-        tables.append((gram.astype(np.int32), p.astype(np.float32), weight))
-        counts = counts.groupBy((F.col("gram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))).alias("gram")).agg(F.count("*").alias("n"))
-    return tables[::-1]
-
-
-def train(docs: DataFrame) -> Tables:
-    """The model of all texts, by order.  An empty table gives a uniform model."""
-    return _order_tables(checkpointed(gram_counts(docs)))
-
-
-def costs_of(tables: Tables) -> np.ndarray:
-    """Negative log probability of every n-gram's last character after the ones before it."""
-    table = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for order, (gram, p, weight) in enumerate(tables, 1):
-        lower = table.reshape(-1, SYMBOLS)
-        table = (weight.reshape(-1, len(lower), 1) * lower).reshape(-1)
-        table[gram] += p
-    return np.negative(np.log(table, out=table), out=table)
-
-
-def _scored(docs: DataFrame, tables: Tables) -> DataFrame:
-    """``docs`` with ``cost``, the sum over all characters, and ``n``, their number."""
-    docs, shared = docs.drop("cost", "n"), docs.sparkSession.sparkContext.broadcast(tables)
+
+    table: DataFrame
+    unseen: float
+    frequent: np.ndarray
+    weights: np.ndarray
+    rare: np.ndarray
+    least: int
+
+
+def weigh(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """(gram, n, weight) of all words and pairs in ``pairs`` (gram, n), and the cost of a word
+    never seen.
+
+    With p the probability of a word by itself and r what its context leaves to unseen pairs,
+    a pair never seen costs -log(r p).  A word's weight is the log of its p over that of an
+    unseen word, plus the log of its r; a pair's weight is what it gains over r p.
+    """
+    pairs = pairs.select("gram", "n", F.shiftrightunsigned("gram", 32).alias("first"), F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word"))
+    pairs = pairs.withColumn("kept", F.col("n") - _discount(pairs))
+    contexts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), (1 - F.sum("kept") / F.sum("n")).alias("rest"))
+    ends = checkpointed(pairs.groupBy("word").agg(F.count("*").alias("n")))
+    ends = ends.withColumn("kept", F.col("n") - _discount(ends))
+    known, total, kept = ends.agg(F.count("*"), F.sum("n"), F.sum("kept")).first()
+    unseen = (1 - kept / total) / (known + 1) if known else 1.0
+    words = checkpointed(ends.join(contexts, "word").select("word", F.col("total").alias("n"), "rest", (F.col("kept") / (total or 1) + unseen).alias("p")))
+    units = lambda gain: F.round(UNIT * F.log(gain)).cast("int").alias("weight")
+    first = small_or_shuffled(words.select(F.col("word").alias("first"), (F.col("n") * F.col("rest")).alias("open")))
+    last = small_or_shuffled(words.select("word", "p"))
+    gains = pairs.select("gram", "n", "first", "word", "kept").join(first, "first").join(last, "word") \
+                 .select("gram", "n", units(1 + F.col("kept") / (F.col("open") * F.col("p"))))
+    return words.select(F.col("word").alias("gram"), "n", units(F.col("p") / unseen * F.col("rest"))).union(gains), -float(np.log(unseen))
+
+
+def train(docs: DataFrame, frequent: int = FREQUENT) -> WordModel:
+    """The model of all texts.  An empty table gives a model in which all texts cost nothing."""
+    table, unseen = weigh(checkpointed(pair_counts(docs)))
+    table = checkpointed(table)
+    levels = table.groupBy(F.floor(F.log2("n")).alias("level")).agg(F.count("*").alias("k")).orderBy(F.desc("level")).collect()
+    least, room = 1 << 62, frequent
+    for row in levels:
+        room -= row.k
+        if room < 0:
+            break
+        least = 1 << row.level
+    top = table.where(F.col("n") >= least).select("gram", "weight").toArrow().sort_by("gram")
+    return WordModel(table, unseen, top["gram"].to_numpy(), top["weight"].to_numpy(), bloom.build(table.where(F.col("n") < least).select("gram")), least)
+
+
+def _scored(docs: DataFrame, model: WordModel) -> DataFrame:
+    """(doc_id, lang, cost, n) of every document: its negative log probability, and the number
+    of predictions in it; both are zero for a text without words."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.weights, model.rare))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, costs = _symbols(), costs_of(shared.value)
+        frequent, weights, rare = shared.value
         for batch in slices(batches):
-            grams, sizes = _grams(batch["text"].to_pylist(), symbols)
-            until = np.concatenate([[0.0], np.cumsum(costs[grams], dtype=np.float64)])
-            ends = np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(until[ends] - until[ends - sizes]), pa.array(sizes)], [*batch.schema.names, "cost", "n"])
-
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("cost", DoubleType()), StructField("n", LongType())]))
+            ring, sizes = _ring(text_bytes(batch["text"]))
+            grams, where = np.unique(np.concatenate([ring[:-1], ring[:-1] << 32 | ring[1:]]), return_inverse=True)
+            at = np.searchsorted(frequent, grams)
+            known = np.append(frequent, -1)[at] == grams
+            weight = np.where(known, np.append(weights, 0)[at], 0).astype(np.int64)[where].reshape(2, -1).sum(axis=0)
+            starts = np.cumsum(sizes + 1) - sizes - 1
+            gain = np.add.reduceat(weight, starts) * (sizes > 0)
+            open_ = np.flatnonzero((~known & bloom.probe(rare, grams))[where])
+            doc = np.repeat(np.arange(len(sizes)), sizes + 1)[open_ % len(weight)]
+            order = np.argsort(doc, kind="stable")
+            ends = np.searchsorted(doc[order], np.arange(len(sizes) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["lang"], pa.array(gain), pa.array((sizes + 1) * (sizes > 0)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[where[open_[order]]]))], ["doc_id", "lang", "gain", "n", "open"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text") \
+               .mapInArrow(run, "doc_id long, lang string, gain long, n long, open array<long>")
+    rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
+    more = rows.where("n > 0").select("row", F.explode("open").alias("gram")) \
+               .join(model.table.where(F.col("n") < model.least).select("gram", "weight"), "gram").groupBy("row").agg(F.sum("weight").alias("more"))
+    gain = (F.col("gain") + F.coalesce("more", F.lit(0))) / UNIT
+    return rows.drop("open").join(more, "row", "left").select("doc_id", "lang", (F.col("n") * model.unseen - gain).alias("cost"), "n")
 
 
 def _perplexity(usual: float) -> Column:
-    return F.exp((F.col("cost") + PRIOR_CHARS * usual) / (F.col("n") + PRIOR_CHARS))
+    return F.exp((F.col("cost") + PRIOR_WORDS * usual) / (F.col("n") + PRIOR_WORDS))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A trained model, the usual cost of a character, and the highest perplexity accepted, by
+    """A trained model, the usual cost of a word, and the highest perplexity accepted, by
     language and otherwise."""
 
-    tables: Tables
+    words: WordModel
     usual: float
     thresholds: dict[str | None, float]
     otherwise: float
 
-    def perplexities(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with a column ``perplexity``; a null or empty text has that of ordinary text."""
-        columns = [c for c in docs.columns if c != "perplexity"]
-        return _scored(docs.select(F.struct(*columns).alias("doc"), "text"), self.tables).select("doc.*", _perplexity(self.usual).alias("perplexity"))
-
     def judge(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``perplexity``, the language's ``threshold`` and ``accepted``."""
+        """(doc_id, lang, perplexity, threshold, accepted) for each row of ``docs`` (doc_id,
+        text, lang).  A null text or one without words has the perplexity of ordinary text."""
         limit = F.lit(self.otherwise)
         for lang, most in self.thresholds.items():
             limit = F.when(F.col("lang").eqNullSafe(F.lit(lang)), most).otherwise(limit)
-        return self.perplexities(docs).withColumn("threshold", limit).withColumn("accepted", F.col("perplexity") <= F.col("threshold"))
+        return _scored(docs, self.words).select("doc_id", "lang", _perplexity(self.usual).alias("perplexity"), limit.alias("threshold")) \
+                                        .withColumn("accepted", F.col("perplexity") <= F.col("threshold"))
+
+    def accepted(self, docs: DataFrame) -> DataFrame:
+        """``docs`` without those rejected.  Rows that share the doc_id of a rejected one go
+        with it; rows without a doc_id stay."""
+        bad = checkpointed(self.judge(docs).where("NOT accepted").select("doc_id").distinct())
+        return docs.join(small_or_shuffled(bad), "doc_id", "left_anti").select(docs.columns)
 
 
-def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.3, least_docs: int = 50) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 4.0, least_docs: int = 20) -> QualityModel:
     """Train on the documents (doc_id, text, lang) that ``labels`` (doc_id, quality, toxic)
     trusts: quality 1 and not toxic.
 
     One trusted document in ``HELD_OUT`` stays out of training.  The given quantile of their
     perplexities, or ``margin`` times the median if that is more, is the threshold of each
-    language that has ``least_docs`` of them; other languages get the one over all.  Without trusted documents the filter
-    accepts everything.
+    language that has ``least_docs`` of them; other languages get the highest of these and of
+    the one over all.  Without trusted documents the filter accepts everything.
     """
     ids = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
     trusted = docs.select("doc_id", "text", "lang").join(small_or_shuffled(ids), "doc_id", "left_semi")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    tables = train(trusted.where(~held))
-    scored = checkpointed(_scored(trusted.where(held), tables).select("lang", "cost", "n").where("n > 0"))
+    words = train(trusted.where(~held))
+    scored = checkpointed(_scored(trusted.where(held), words).where("n > 0"))
     usual = scored.agg(F.sum("cost") / F.sum("n")).first()[0]
     if usual is None:
-        return QualityModel(tables, float(np.log(SYMBOLS)), {}, np.inf)
+        return QualityModel(words, 0.0, {}, np.inf)
     marks = F.percentile_approx(_perplexity(usual), [0.5, quantile], 10_000)
     top = F.greatest(marks[0] * margin, marks[1])
     by_lang = scored.groupBy("lang").agg(top.alias("most"), F.count("*").alias("docs")).where(F.col("docs") >= least_docs)
-    return QualityModel(tables, usual, {r.lang: r.most for r in by_lang.collect()}, scored.agg(top).first()[0])
+    thresholds = {r.lang: r.most for r in by_lang.collect()}
+    return QualityModel(words, usual, thresholds, max([scored.agg(top).first()[0], *thresholds.values()]))

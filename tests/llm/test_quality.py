@@ -1,38 +1,66 @@
-"""The n-gram model's probabilities, and the filter's accuracy on held-out labels."""
+"""The n-gram model against a plain restatement, and the filter's accuracy on held-out labels."""
 
 import os
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from roadlake.llm import quality
 
-TEXTS = ["The cat sat on the mat.", "A dog, a cat and the hat!", "12 mats: ünder straße | x", None, "", "the cat the the catty"]
+TEXTS = ["The cat sat on the mat.", "a dog, a cat and the cat sat", "12 mats: ünder straße | x", None, "", " \n", "the cat the the the the cat", "the cat sat"]
 
 
 def frame(spark, texts):
     return spark.createDataFrame([(i, t, "en", 1.5) for i, t in enumerate(texts)], "doc_id long, text string, lang string, perplexity double")
 
 
-def test_probabilities_of_every_context_sum_to_one(spark):
-    costs = quality.costs_of(quality.train(frame(spark, TEXTS)))
-    assert costs.shape == (quality.SYMBOLS ** quality.ORDER,)
-    assert np.allclose(np.exp(-costs.astype(float)).reshape(-1, quality.SYMBOLS).sum(axis=1), 1, atol=1e-3)
+def ring(text):
+    words = (text or "").lower().split()
+    marked = [w + " again" if i and w == words[i - 1] else w for i, w in enumerate(words)]
+    return ["", *marked, ""]
 
 
-def test_perplexity_by_single_characters(spark):
-    tables, usual = quality.train(frame(spark, TEXTS)), 2.0
-    costs = quality.costs_of(tables)
-    model = quality.QualityModel(tables, usual, {}, np.inf)
-    symbols = quality._symbols()
-    for row in model.perplexities(frame(spark, TEXTS)).collect():
-        seen, total = [0] * (quality.ORDER - 1), 0.0
-        text = (row.text or "").replace("the the ", quality.REPEATED + "the ")
-        for c in text:
-            seen.append(int(symbols[ord(c)]))
-            total += costs[sum(s << quality.BITS * i for i, s in enumerate(reversed(seen[-quality.ORDER:])))]
-        n = len(text)
-        assert np.isclose(row.perplexity, np.exp((total + quality.PRIOR_CHARS * usual) / (n + quality.PRIOR_CHARS)), rtol=1e-4)
+def discounts(counts):
+    n = Counter(counts.values())
+    n1, n2, n3, n4 = (max(n[i], 1) for i in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    return [0, *(min(max(d, 0.1), i - 0.1) for i, d in enumerate(found, 1))]
+
+
+def plain_model(texts):
+    """p(word | context) from dictionaries."""
+    pairs = Counter(p for t in texts for p in zip(ring(t), ring(t)[1:]))
+    ends = Counter(w for _, w in pairs)
+    off2, off1 = discounts(pairs), discounts(ends)
+    total, rest = Counter(), defaultdict(float)
+    for (v, _), n in pairs.items():
+        total[v] += n
+        rest[v] += off2[min(n, 3)]
+    unseen = sum(off1[min(n, 3)] for n in ends.values()) / len(pairs) / (len(ends) + 1)
+    alone = lambda w: (ends[w] - off1[min(ends[w], 3)]) / len(pairs) + unseen
+
+    def p(v, w):
+        if not total[v]:
+            return alone(w)
+        return (pairs[v, w] - off2[min(pairs[v, w], 3)]) / total[v] + rest[v] / total[v] * alone(w)
+
+    assert all(np.isclose(sum(p(v, w) for w in [*ends, "never seen"]), 1) for v in ends)
+    return p
+
+
+@pytest.mark.parametrize("frequent", [1000, 6, 0])
+def test_costs_equal_a_plain_model(spark, frequent):
+    p, model = plain_model(TEXTS), quality.train(frame(spark, TEXTS), frequent)
+    other = [*TEXTS, TEXTS[0], "a bird sat on the the mat", "wholly unknown words", "x " * 5000]
+    rows = quality._scored(frame(spark, other), model).collect()
+    assert len(rows) == len(other)
+    for row in rows:
+        words = ring(other[row.doc_id])
+        want = -sum(np.log(p(v, w)) for v, w in zip(words, words[1:])) if len(words) > 2 else 0
+        assert row.cost == pytest.approx(want, abs=0.002 * len(words)) and row.n == (len(words) - 1) * (len(words) > 2)
 
 
 def test_held_out_accuracy(spark, tables_dir):
@@ -43,11 +71,13 @@ def test_held_out_accuracy(spark, tables_dir):
     model = quality.fit(docs, labels.where(~test))
     judged = model.judge(docs).join(labels.where(test & (F.col("toxic") == 0)), "doc_id").groupBy("quality").agg(F.avg(F.col("accepted").cast("int")).alias("share"))
     share = {r.quality: r.share for r in judged.collect()}
-    assert share[1] > 0.97 and share[0] < 0.25
+    assert share[1] > 0.99 and share[0] < 0.1
 
 
 def test_without_labels_or_rows(spark):
     docs = frame(spark, TEXTS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert quality.fit(docs, labels).judge(docs).where("accepted").count() == len(TEXTS)
+    model = quality.fit(docs, labels)
+    assert model.judge(docs).where("accepted").count() == len(TEXTS)
+    assert sorted(model.accepted(docs).collect(), key=lambda r: r.doc_id) == docs.collect()
     assert quality.fit(docs.limit(0), labels).judge(docs.limit(0)).count() == 0
