@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed` for a large table of narrow rows: kept as compressed Parquet."""
+    folder = f"{checkpoint_folder(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def small_batches(spark: SparkSession) -> None:
     """Hand texts to Python in batches of a few megabytes: long documents make batches of the
     usual number of rows large, and each task holds several copies."""

@@ -40,6 +40,7 @@ def plain_model(texts, vocabulary):
     pairs = Counter(p for r in rings for p in zip(r, r[1:]))
     ends = Counter(w for _, w in pairs)
     off2, off1 = discounts(pairs), discounts(ends)
+    off2[1] = 1
     total, rest = Counter(), defaultdict(float)
     for (v, _), n in pairs.items():
         total[v] += n
