@@ -1,10 +1,9 @@
 """Quality filter: perplexity under an n-gram model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model over pairs of words.  Its counts grow
-with the trusted text and stay in Spark, partitioned by n-gram.  Words that trusted text has
-only once stand for all rare and new words: the model learns where such words occur, and each
-costs the choice among ``NEW_WORDS`` spellings besides.  A pair seen once is discounted in full:
-it counts for its words, and needs no entry of its own.
+with the trusted text and stay in Spark, partitioned by n-gram, so every word of trusted text
+is known however many there are.  A pair seen once is discounted in full: it counts for its
+words, and needs no entry of its own.
 
 Every text is read as a ring
 that a boundary mark closes, so each of its words is once predicted and once a context.  The
@@ -29,10 +28,7 @@ from roadlake.llm.shared import checkpointed, slices, small_or_shuffled, text_by
 #: Words are known by 32-bit hashes; a pair is (first << 32) | second, and a single word has
 #: first 0.  A word that repeats the one before it counts as another word, which trusted text
 #: seldom has.
-BOUNDARY, RARE, AGAIN = 1, 2, 0x9E3779B9
-#: So many of the most frequent words at most are told apart; the others count as rare.
-VOCABULARY = 1_000_000
-NEW_WORDS = 1_000_000
+BOUNDARY, AGAIN = 1, 0x9E3779B9
 #: Weights are whole multiples of 1 / UNIT, so that sums do not depend on their order.
 UNIT = 1000
 #: So many of the most frequent n-grams at most are looked up where texts are read.
@@ -50,30 +46,19 @@ def _ring(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = [t.lower().split() for t in texts]
     sizes = np.array([len(w) for w in words], np.int64)
     own = np.fromiter((xxhash.xxh32_intdigest(w) for text in words for w in text), np.int64, sizes.sum())
-    ring = np.insert(np.maximum(own, 3), np.append(np.cumsum(sizes) - sizes, len(own)), BOUNDARY)
+    ring = np.insert(np.maximum(own, 2), np.append(np.cumsum(sizes) - sizes, len(own)), BOUNDARY)
     again = 1 + np.flatnonzero((ring[1:] == ring[:-1]) & (ring[1:] != BOUNDARY))
     ring[again] ^= AGAIN
     return ring, sizes
 
 
-def _known(ring: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """``ring`` with ``RARE`` in place of words that the sorted ``vocabulary`` lacks."""
-    words, where = np.unique(ring, return_inverse=True)
-    found = np.append(vocabulary, -1)[np.searchsorted(vocabulary, words)] == words
-    return np.where(found | (words == BOUNDARY), words, RARE)[where]
-
-
-def _counts(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
-    """(gram, n): how often each word occurs in all texts or, with a vocabulary, each pair."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """(gram, n): how often each pair of words occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=8 << 20):
             ring, _ = _ring(text_bytes(batch["text"]))
-            if shared.value is not None:
-                ring = _known(ring, shared.value)
-                ring = ring[:-1] << 32 | ring[1:]
-            grams, n = np.unique(ring, return_counts=True)
+            grams, n = np.unique(ring[:-1] << 32 | ring[1:], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
     return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -104,12 +89,11 @@ def _discount(counts: DataFrame, once: float | None = None) -> Column:
 class WordModel:
     """Weights of n-grams (gram, n, weight), and the cost of a word never seen.
 
-    ``vocabulary`` and ``frequent`` are sorted.  ``frequent`` and ``weights`` hold the most
-    frequent n-grams, those with ``least`` occurrences; ``rare`` is a filter of all others,
-    which saves joining pairs that were never seen.
+    ``frequent`` (sorted) and ``weights`` hold the most frequent n-grams, those with ``least``
+    occurrences; ``rare`` is a filter of all others, which saves joining n-grams that were
+    never seen.
     """
 
-    vocabulary: np.ndarray
     table: DataFrame
     unseen: float
     frequent: np.ndarray
@@ -142,34 +126,29 @@ def weigh(pairs: DataFrame) -> tuple[DataFrame, float]:
     return words.select(F.col("word").alias("gram"), "n", units(F.col("p") / unseen * F.col("rest"))).union(gains), -float(np.log(unseen))
 
 
-def train(docs: DataFrame, vocabulary: int = VOCABULARY, frequent: int = FREQUENT) -> WordModel:
-    """The model of all texts.  An empty table gives a model in which only rare words cost."""
-    words = checkpointed(_counts(docs).where("n > 1"))
-    known = np.sort(words.where(F.col("n") >= _least_count(words, vocabulary)).select("gram").toArrow()["gram"].to_numpy())
-    table, unseen = weigh(written(_counts(docs, known).sortWithinPartitions("gram")))
+def train(docs: DataFrame, frequent: int = FREQUENT) -> WordModel:
+    """The model of all texts.  An empty table gives a model in which all texts cost nothing."""
+    table, unseen = weigh(written(pair_counts(docs).sortWithinPartitions("gram")))
     table = written(table)
     least = _least_count(table, frequent)
     top = table.where(F.col("n") >= least).select("gram", "weight").toArrow().sort_by("gram")
     rare = bloom.build(table.where(F.col("n") < least).select("gram"))
-    return WordModel(known, table, unseen, top["gram"].to_numpy(), top["weight"].to_numpy(), rare, least)
+    return WordModel(table, unseen, top["gram"].to_numpy(), top["weight"].to_numpy(), rare, least)
 
 
 def _scored(docs: DataFrame, model: WordModel) -> DataFrame:
     """(doc_id, lang, cost, n) of every document: its negative log probability, and the number
     of predictions in it; both are zero for a text without words."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.frequent, model.weights, model.rare))
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.weights, model.rare))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, frequent, weights, rare = shared.value
-        spelling = round(UNIT * np.log(NEW_WORDS))
+        frequent, weights, rare = shared.value
         for batch in slices(batches):
             ring, sizes = _ring(text_bytes(batch["text"]))
-            ring = _known(ring, vocabulary)
             grams, where = np.unique(np.concatenate([ring[:-1], ring[:-1] << 32 | ring[1:]]), return_inverse=True)
             at = np.searchsorted(frequent, grams)
             known = np.append(frequent, -1)[at] == grams
             weight = np.where(known, np.append(weights, 0)[at], 0).astype(np.int64)[where].reshape(2, -1).sum(axis=0)
-            weight -= spelling * (ring[:-1] == RARE)
             starts = np.cumsum(sizes + 1) - sizes - 1
             gain = np.add.reduceat(weight, starts) * (sizes > 0)
             open_ = np.flatnonzero((~known & bloom.probe(rare, grams))[where])

@@ -22,10 +22,6 @@ def ring(text):
     return ["", *marked, ""]
 
 
-def known(words, vocabulary):
-    return [w if not w or w in vocabulary else "rare" for w in words]
-
-
 def discounts(counts):
     n = Counter(counts.values())
     n1, n2, n3, n4 = (max(n[i], 1) for i in range(1, 5))
@@ -34,10 +30,9 @@ def discounts(counts):
     return [0, *(min(max(d, 0.1), i - 0.1) for i, d in enumerate(found, 1))]
 
 
-def plain_model(texts, vocabulary):
+def plain_model(texts):
     """p(word | context) from dictionaries."""
-    rings = [known(ring(t), vocabulary) for t in texts]
-    pairs = Counter(p for r in rings for p in zip(r, r[1:]))
+    pairs = Counter(p for t in texts for p in zip(ring(t), ring(t)[1:]))
     ends = Counter(w for _, w in pairs)
     off2, off1 = discounts(pairs), discounts(ends)
     off2[1] = 1
@@ -59,17 +54,23 @@ def plain_model(texts, vocabulary):
 
 @pytest.mark.parametrize("frequent", [1000, 6, 0])
 def test_costs_equal_a_plain_model(spark, frequent):
-    vocabulary = {w for w, n in Counter(w for t in TEXTS for w in ring(t)).items() if n > 1}
-    p, model = plain_model(TEXTS, vocabulary), quality.train(frame(spark, TEXTS), frequent=frequent)
+    p, model = plain_model(TEXTS), quality.train(frame(spark, TEXTS), frequent=frequent)
     other = [*TEXTS, TEXTS[0], "a bird sat on the the mat", "wholly unknown words", "x " * 5000]
     rows = quality._scored(frame(spark, other), model).collect()
     assert len(rows) == len(other)
     for row in rows:
-        words = known(ring(other[row.doc_id]), vocabulary)
-        want = words.count("rare") * np.log(quality.NEW_WORDS) - sum(np.log(p(v, w)) for v, w in zip(words, words[1:])) if len(words) > 2 else 0
+        words = ring(other[row.doc_id])
+        want = -sum(np.log(p(v, w)) for v, w in zip(words, words[1:])) if len(words) > 2 else 0
         assert row.cost == pytest.approx(want, abs=0.002 * len(words)) and row.n == (len(words) - 1) * (len(words) > 2)
 
 
+def test_every_word_of_trusted_text_is_known(spark):
+    texts = ["tide rock tide", "ebbe fels", "marée roche"]
+    model = quality.train(frame(spark, texts), frequent=1)
+    cost = {r.doc_id: r.cost for r in quality._scored(frame(spark, ["fels", "roche", "never"]), model).collect()}
+    assert max(cost[0], cost[1]) < cost[2]
+
+
 def test_held_out_accuracy(spark, tables_dir):
     larger = os.path.join(os.path.dirname(tables_dir), "sf0.1")
     docs = spark.read.parquet(f"{larger}/documents.parquet")
