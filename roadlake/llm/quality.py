@@ -2,13 +2,10 @@
 
 The model is an interpolated modified Kneser-Ney model over pairs of words.  Its counts grow
 with the trusted text and stay in Spark, partitioned by n-gram, so every word of trusted text
-is known however many there are.  A pair seen once is discounted in full: it counts for its
-words, and needs no entry of its own.
-
-Every text is read as a ring
-that a boundary mark closes, so each of its words is once predicted and once a context.  The
-log probability of a text is then a sum of one weight for each word and each pair of words,
-zero for those never seen, which a join with the table of weights adds up by document.
+is known however many there are.  Every text is read as a ring that a boundary mark closes, so
+each of its words is once predicted and once a context.  The log probability of a text is then
+a sum of one weight for each word and each pair of words, zero for those never seen, which a
+join with the table of weights adds up by document.
 """
 
 from __future__ import annotations
@@ -75,14 +72,14 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return least
 
 
-def _discount(counts: DataFrame, once: float | None = None) -> Column:
+def _discount(counts: DataFrame) -> Column:
     """What modified Kneser-Ney smoothing takes off a count ``n``, from how many n-grams occur
-    once, twice, three and four times; or ``once`` off a count of one."""
+    once, twice, three and four times."""
     seen = {r.c: r.k for r in counts.groupBy(F.least("n", F.lit(5)).alias("c")).agg(F.count("*").alias("k")).collect()}
     n1, n2, n3, n4 = (max(seen.get(i, 0), 1) for i in range(1, 5))
     y = n1 / (n1 + 2 * n2)
     off = [min(max(d, 0.1), i - 0.1) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
-    return F.when(F.col("n") == 1, once or off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
+    return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
 
 
 @dataclass(frozen=True)
@@ -103,15 +100,15 @@ class WordModel:
 
 
 def weigh(pairs: DataFrame) -> tuple[DataFrame, float]:
-    """(gram, n, weight) of all words and repeated pairs in ``pairs`` (gram, n), and the cost of
-    a word never seen.
+    """(gram, n, weight) of all words and pairs in ``pairs`` (gram, n), and the cost of a word
+    never seen.
 
     With p the probability of a word by itself and r what its context leaves to unseen pairs,
     a pair never seen costs -log(r p).  A word's weight is the log of its p over that of an
     unseen word, plus the log of its r; a pair's weight is what it gains over r p.
     """
     pairs = pairs.select("gram", "n", F.shiftrightunsigned("gram", 32).alias("first"), F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word"))
-    pairs = pairs.withColumn("kept", F.col("n") - _discount(pairs, once=1.0))
+    pairs = pairs.withColumn("kept", F.col("n") - _discount(pairs))
     contexts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), (1 - F.sum("kept") / F.sum("n")).alias("rest"))
     ends = checkpointed(pairs.groupBy("word").agg(F.count("*").alias("n")))
     ends = ends.withColumn("kept", F.col("n") - _discount(ends))
@@ -121,7 +118,7 @@ def weigh(pairs: DataFrame) -> tuple[DataFrame, float]:
     units = lambda gain: F.round(UNIT * F.log(gain)).cast("int").alias("weight")
     first = small_or_shuffled(words.select(F.col("word").alias("first"), (F.col("n") * F.col("rest")).alias("open")))
     last = small_or_shuffled(words.select("word", "p"))
-    gains = pairs.where("n > 1").select("gram", "n", "first", "word", "kept").join(first, "first").join(last, "word") \
+    gains = pairs.select("gram", "n", "first", "word", "kept").join(first, "first").join(last, "word") \
                  .select("gram", "n", units(1 + F.col("kept") / (F.col("open") * F.col("p"))))
     return words.select(F.col("word").alias("gram"), "n", units(F.col("p") / unseen * F.col("rest"))).union(gains), -float(np.log(unseen))
 

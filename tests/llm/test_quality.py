@@ -35,7 +35,6 @@ def plain_model(texts):
     pairs = Counter(p for t in texts for p in zip(ring(t), ring(t)[1:]))
     ends = Counter(w for _, w in pairs)
     off2, off1 = discounts(pairs), discounts(ends)
-    off2[1] = 1
     total, rest = Counter(), defaultdict(float)
     for (v, _), n in pairs.items():
         total[v] += n
