@@ -1,13 +1,16 @@
 """Pack documents into training sequences next to documents on similar subjects.
 
-Each task packs its documents in shards of a few megabytes of text.  A shard has an inverted
-index over its tokens.  The first document not yet used opens a sequence; the unused
-documents that BM25 ranks highest for it fill the rest.
+All documents are sorted by the rarest tokens that they share with others, so that those on one
+subject meet wherever they are stored, and cut into shards of a few megabytes.  A shard has an
+inverted index over its tokens.  The first document not yet used opens a sequence; the unused
+documents that BM25 ranks highest for it fill the rest.  How rare a token is and how long
+documents are is counted over all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +18,60 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.shared import slices
+from roadlake.llm.shared import slices, written
 from roadlake.llm.tokens import encoder
 
-#: Bytes of text in a shard.
+#: Bytes of token ids in a shard.
 SHARD_BYTES = 4 << 20
+#: Documents are sorted by so many of their tokens; the later ones split groups of a common one.
+SORT_TOKENS = 4
 K1, B = 1.2, 0.75
 END = 1
 
 Piece = tuple[int, int, int]  # document, first token, number of tokens
 
 
+def _terms(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens and the number of ``docs`` that hold each."""
+    lengths = np.array([len(d) for d in docs])
+    keys = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), lengths))
+    return np.unique(keys // len(docs), return_counts=True)
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """The number of documents, their mean length, and how many hold each token."""
+
+    n: int
+    mean: float
+    df: np.ndarray
+
+    @classmethod
+    def of(cls, n: int, tokens: int, terms: np.ndarray, counts: np.ndarray) -> Corpus:
+        df = np.zeros(terms.max(initial=0) + 1, np.int64)
+        df[terms] = counts
+        return cls(n, tokens / max(n, 1), df)
+
+    def sort_key(self, doc: np.ndarray) -> list[int]:
+        """The rarest tokens of ``doc`` that other documents have too, rarest first."""
+        df = self.df[doc]
+        shared = df > 1
+        return (np.unique(df[shared] << 32 | doc[shared])[:SORT_TOKENS] & 0xFFFFFFFF).tolist()
+
+
 class Index:
-    """BM25 over the tokens of a shard's documents."""
+    """BM25 over the tokens of a shard's documents, with the statistics of ``corpus`` or, without
+    one, of the shard."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus | None = None):
+        corpus = corpus or Corpus.of(len(docs), sum(map(len, docs)), *_terms(docs))
         lengths = np.array([len(d) for d in docs])
         keys = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), lengths)
         keys, n = np.unique(keys, return_counts=True)
         term, self.doc = np.divmod(keys, len(docs))
         self.terms, self.start, self.df = np.unique(term, return_index=True, return_counts=True)
-        rarity = np.log(1 + (len(docs) - self.df + 0.5) / (self.df + 0.5))
-        norm = K1 * (1 - B + B * lengths / lengths.mean())
+        rarity = np.log(1 + (corpus.n - corpus.df[self.terms] + 0.5) / (corpus.df[self.terms] + 0.5))
+        norm = K1 * (1 - B + B * lengths / corpus.mean)
         self.weight = np.repeat(rarity, self.df) * n * (K1 + 1) / (n + norm[self.doc])
         self.docs = docs
 
@@ -49,7 +84,7 @@ class Index:
         return np.argsort(-scores, kind="stable")
 
 
-def sequences(docs: list[np.ndarray], size: int) -> Iterator[list[Piece]]:
+def sequences(docs: list[np.ndarray], size: int, corpus: Corpus | None = None) -> Iterator[list[Piece]]:
     """Every token of ``docs`` in sequences of ``size``.
 
     What is left for the last one is cut into powers of two, which need no padding.
@@ -57,7 +92,7 @@ def sequences(docs: list[np.ndarray], size: int) -> Iterator[list[Piece]]:
     left = [(len(d) // size * size, len(d) % size) for d in docs]
     for i, (full, _) in enumerate(left):
         yield from ([(i, start, size)] for start in range(0, full, size))
-    index = Index(docs) if docs else None
+    index = Index(docs, corpus) if docs else None
     pieces: list[Piece] = []
     for seed in range(len(docs)):
         while left[seed][1]:
@@ -84,6 +119,10 @@ def sequences(docs: list[np.ndarray], size: int) -> Iterator[list[Piece]]:
         yield own
 
 
+def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(ids, "<u4") for ids in batch["ids"].to_pylist()]
+
+
 def pack(docs: DataFrame, tokenizer_json: str, size: int = 2048) -> DataFrame:
     """Pieces of all documents (doc_id, text), with their place in sequences of ``size`` tokens.
 
@@ -92,14 +131,34 @@ def pack(docs: DataFrame, tokenizer_json: str, size: int = 2048) -> DataFrame:
     with the end token that closes it), sequence_id, and offset in the sequence.  A null text
     is empty and consists of the end token.  ``size`` is a power of two.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequence = encoder(shared.value), TaskContext.get().partitionId() << 40
-        for batch in slices(batches, size=SHARD_BYTES):
-            ids = [np.append(encode(t or ""), np.uint32(END)).astype("<u4") for t in batch["text"].to_pylist()]
-            rows = []
-            for pieces in sequences(ids, size):
+    context = docs.sparkSession.sparkContext
+    tokenizer = context.broadcast(tokenizer_json)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer.value)
+        for batch in slices(batches):
+            ids = [np.append(encode(t or ""), np.uint32(END)).astype("<u4").tobytes() for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids", SHARD_BYTES):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _terms(_ids(batch)))], ["term", "n"])
+
+    tokens = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids binary"))
+    terms = tokens.select("ids").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    n, total = tokens.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("ids")), F.lit(0)) / 4).first()
+    corpus = context.broadcast(Corpus.of(n, total, terms["term"].to_numpy(), terms["n"].to_numpy()))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [corpus.value.sort_key(d) for d in _ids(batch)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "ids", "key"])
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = TaskContext.get().partitionId() << 40
+        for batch in slices(batches, "ids", SHARD_BYTES):
+            ids, rows = _ids(batch), []
+            for pieces in sequences(ids, size, corpus.value):
                 offset = 0
                 for i, start, n in pieces:
                     rows.append((i, start, n, ids[i][start:start + n].tobytes(), len(ids[i]), sequence, offset))
@@ -109,5 +168,6 @@ def pack(docs: DataFrame, tokenizer_json: str, size: int = 2048) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(doc)), *map(pa.array, columns)],
                                              ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    order = [*(F.get("key", F.lit(i)) for i in range(SORT_TOKENS)), F.xxhash64("doc_id")]
+    return tokens.mapInArrow(keyed, "doc_id long, ids binary, key array<long>").repartitionByRange(*order).sortWithinPartitions(*order) \
+                 .select("doc_id", "ids").mapInArrow(packed, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

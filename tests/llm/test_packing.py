@@ -51,6 +51,17 @@ def test_neighbours_share_subjects():
     assert sum(n == 1 for n in mixed) >= 0.7 * len(mixed)
 
 
+def test_neighbours_meet_across_partitions(spark, tokenizer_file):
+    rng = random.Random(8)
+    words = [[f"{rng.choice('bdfgk')}{rng.choice('aeiou')}{rng.randrange(10**6)}" for _ in range(12)] for _ in range(40)]
+    texts = [(16 * s + p, p, " ".join(rng.choice(words[s]) for _ in range(20))) for p in range(16) for s in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, part int, text string").repartitionByRange(16, "part")
+    subjects = {}
+    for row in packing.pack(docs, open(tokenizer_file).read(), 512).collect():
+        subjects.setdefault(row.sequence_id, []).append(row.doc_id // 16)
+    assert sum(len(set(s)) <= 2 for s in subjects.values()) >= 0.6 * len(subjects)
+
+
 def test_bm25_ranks_as_by_hand():
     docs = [np.array(d) for d in ([1, 2, 3], [1, 1, 9], [2, 3, 3, 3], [7])]
     mean, n = sum(map(len, docs)) / 4, 4
