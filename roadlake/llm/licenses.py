@@ -4,13 +4,17 @@ Documents are cut into overlapping windows twice as long as a notice, so that on
 any occurrence whole.  Then at least ``share / (2 + 1 - share)`` of the shingles of window and
 notice together are common: a band of one MinHash value agrees with that probability, and with
 ``BANDS`` bands an occurrence is missed less than once in 10,000 times.  Notices found that way
-are verified by exact shingle containment.
+are verified by exact shingle containment.  Licenses share passages; of notices that overlap, the
+one with most shingles found is reported.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +27,42 @@ from roadlake.llm.shared import slices, text_bytes
 
 SHINGLE_WORDS, BANDS = 5, 24
 
-#: License -> notices that texts under it carry.
+
+def _text(name: str) -> str:
+    return files("roadlake.llm").joinpath("license_texts", f"{name}.txt").read_text(encoding="utf-8")
+
+
+def _gnu(work: str, license_: str, version: str, stop: str = ":") -> str:
+    """The header that the GNU licenses ask for in each file."""
+    return (f"This {work} is free software{stop} you can redistribute it and/or modify it under the terms of the GNU {license_} as published by "
+            f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
+#: License -> notices that texts under it carry: short sentences, headers of files, full texts.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    # But for its preamble and section 13, the AGPL is the GPL under another name.
+    "AGPL-3.0": [_gnu("program", "Affero General Public License", "3"), re.sub("(?i)(general public license)", r"Affero \1", _text("GPL-3.0"))],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+                   _text("Apache-2.0")],
+    "BSD-2-Clause": [_text("BSD-2-Clause")],
+    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+                     _text("BSD-3-Clause")],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC0-1.0": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+                _text("CC0-1.0")],
+    "GPL-2.0": [_gnu("program", "General Public License", "2", ";"), _text("GPL-2.0")],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", _gnu("program", "General Public License", "3"), _text("GPL-3.0")],
+    "ISC": [_text("ISC")],
+    "LGPL-2.1": [_gnu("library", "Lesser General Public License", "2.1", ";"), _text("LGPL-2.1")],
+    "LGPL-3.0": [_gnu("program", "Lesser General Public License", "3"), _text("LGPL-3.0")],
     "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+            _text("MIT")],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", _text("MPL-2.0")],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.", _text("Unlicense")],
 }
 
 
@@ -61,7 +90,7 @@ class Notices:
         self.share = share
         self.names = [name for name, _ in notices]
         self.shingles = [shingles(words_of(text.encode())) for _, text in notices]
-        self.sets = [set(s.tolist()) for s in self.shingles]
+        self.sets = [np.unique(s) for s in self.shingles]
         self.tables: dict[int, list[dict[int, list[int]]]] = {}
         for i, own in enumerate(self.shingles):
             if len(own):
@@ -79,7 +108,7 @@ class Notices:
         own, first = np.concatenate(texts), np.cumsum(lengths) - lengths
         windows = {}
         for size in self.tables:
-            n = np.where(lengths > 0, np.maximum(1, -(-(lengths - size) // size)), 0)
+            n = -(-lengths // size)
             doc = np.repeat(np.arange(len(texts)), n)
             windows[size] = doc, (np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)) * size
         for band in range(BANDS):
@@ -98,23 +127,35 @@ class Notices:
         hashed = [shingles(words) for words in texts]
         return [self._verified(own, len(words), near) if near else [] for own, words, near in zip(hashed, texts, self.candidates(hashed))]
 
+    def _held(self, i: int, inside: np.ndarray) -> np.ndarray:
+        """How many different shingles of notice ``i`` each stretch of its length holds."""
+        length, own = len(self.shingles[i]), self.sets[i]
+        at = np.flatnonzero(own[np.minimum(np.searchsorted(own, inside), len(own) - 1)] == inside)
+        order = np.argsort(inside[at], kind="stable")
+        same = np.flatnonzero(np.diff(inside[at[order]]) == 0)
+        before = np.full(len(at), -1)
+        before[order[same + 1]] = at[order[same]]
+        first = np.maximum(before, at - length) + 1
+        change = np.bincount(np.maximum(first, 0), minlength=len(inside) + 1) - np.bincount(at + 1, minlength=len(inside) + 1)
+        return np.cumsum(change)[:max(1, len(inside) - length + 1)]
+
     def _verified(self, own: np.ndarray, n_words: int, near: set[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        best: dict[tuple[str, int], tuple[float, int, int, int]] = {}
-        for i, start, end in sorted(near):
-            inside, length = own[start:end].tolist(), len(self.shingles[i])
-            for at in range(max(1, len(inside) - length + 1)):
-                held = len(self.sets[i].intersection(inside[at:at + length])) / len(self.sets[i])
-                if held >= self.share:
-                    key = self.names[i], (start + at) // length
-                    aligned = sum(a == b for a, b in zip(inside[at:], self.shingles[i].tolist()))
-                    best[key] = max(best.get(key, (0.0, 0, 0, 0)), (held, aligned, -start - at, length + SHINGLE_WORDS - 1))
-        out: list[tuple[str, int, int, float]] = []
-        for (name, _), (held, _, at, n) in sorted(best.items(), key=lambda x: (x[0][0], -x[1][2])):
-            if out and out[-1][0] == name and -at < out[-1][1] + out[-1][2]:
-                out[-1] = max(out[-1], (name, -at, n, held), key=lambda x: (x[3], -x[1]))
-            else:
-                out.append((name, -at, min(n, n_words + at), held))
-        return out
+        best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        for i, start, end in near:
+            inside, notice = own[start:end], self.shingles[i]
+            held = self._held(i, inside)
+            for at in np.flatnonzero(held / len(self.sets[i]) >= self.share).tolist():
+                part = inside[at:at + len(notice)]
+                found = int(held[at]), int((part == notice[:len(part)]).sum()), -start - at, i
+                key = i, (start + at) // len(notice)
+                best[key] = max(best.get(key, found), found)
+        out: list[tuple[int, int, str, float]] = []
+        for held, _, at, i in sorted(best.values(), reverse=True):
+            first, last = -at, min(n_words, len(self.shingles[i]) + SHINGLE_WORDS - 1 - at)
+            place = bisect(out, (first,))
+            if (place == 0 or out[place - 1][1] <= first) and (place == len(out) or last <= out[place][0]):
+                insort(out, (first, last, self.names[i], held / len(self.sets[i])))
+        return sorted((name, first, last - first, held) for first, last, name, held in out)
 
 
 def scan(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, share: float = 0.8) -> DataFrame:

@@ -28,6 +28,17 @@ def test_changed_notice_by_containment():
     assert known.find([[*changed[:8], b"other", *changed[9:]]]) == [[]]
 
 
+def test_usual_headers_and_full_texts():
+    known = licenses.Notices([(n, t) for n, ts in licenses.NOTICES.items() for t in ts], 0.8)
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+              "Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    texts = {"GPL-3.0": header.format("General Public License"), "AGPL-3.0": header.format("Affero General Public License"),
+             "LGPL-3.0": header.format("Lesser General Public License")}
+    texts |= {name: licenses._text(name).replace("copyright holder", "author") for name in ("ISC", "CC0-1.0", "Unlicense", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0")}
+    for name, text in texts.items():
+        assert [n for n, *_ in known.find([licenses.words_of(text.encode())])[0]] == [name]
+
+
 def test_several_notices_in_one_text():
     known = licenses.Notices([(n, t) for n, ts in licenses.NOTICES.items() for t in ts], 0.8)
     words = licenses.words_of(b"Released under the MIT License. Text. Released under the MIT License. Licensed under CC BY-NC 4.0.")
