@@ -84,7 +84,7 @@ def _band(values: np.ndarray, band: int) -> np.ndarray:
 
 
 class Notices:
-    """MinHash values of all notices, by the length of the windows that can hold them."""
+    """MinHash values of all notices, by their number of shingles, the step between windows."""
 
     def __init__(self, notices: list[tuple[str, str]], share: float):
         self.share = share
@@ -94,7 +94,7 @@ class Notices:
         self.tables: dict[int, list[dict[int, list[int]]]] = {}
         for i, own in enumerate(self.shingles):
             if len(own):
-                table = self.tables.setdefault(1 << (len(own) - 1).bit_length(), [defaultdict(list) for _ in range(BANDS)])
+                table = self.tables.setdefault(len(own), [defaultdict(list) for _ in range(BANDS)])
                 for band in range(BANDS):
                     table[band][int(_band(own, band).min())].append(i)
 

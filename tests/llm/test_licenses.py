@@ -39,6 +39,12 @@ def test_usual_headers_and_full_texts():
         assert [n for n, *_ in known.find([licenses.words_of(text.encode())])[0]] == [name]
 
 
+def test_windows_are_twice_as_long_as_each_notice():
+    known = licenses.Notices([(n, t) for n, ts in licenses.NOTICES.items() for t in ts], 0.8)
+    for size, bands in known.tables.items():
+        assert {len(known.shingles[i]) for found in bands[0].values() for i in found} == {size}
+
+
 def test_several_notices_in_one_text():
     known = licenses.Notices([(n, t) for n, ts in licenses.NOTICES.items() for t in ts], 0.8)
     words = licenses.words_of(b"Released under the MIT License. Text. Released under the MIT License. Licensed under CC BY-NC 4.0.")
