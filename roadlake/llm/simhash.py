@@ -107,6 +107,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The documents whose doc_id is the smallest of their near-duplicate group."""
-    kept = near_duplicates(docs, shingle_words).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents whose doc_id is the smallest of their near-duplicate group, and all rows
+    without a doc_id."""
+    copies = near_duplicates(docs, shingle_words).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")

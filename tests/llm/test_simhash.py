@@ -47,6 +47,11 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id for r in simhash.first_of_each_group(docs).collect()} == set(groups.values())
 
 
+def test_rows_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(None, "one text"), (1, "another one"), (2, "another one")], "doc_id long, text string")
+    assert {r.doc_id for r in simhash.first_of_each_group(docs).collect()} == {None, 1}
+
+
 def test_links_between_close_fingerprints(spark):
     rng = random.Random(3)
     values = [rng.getrandbits(64) for _ in range(30)]
