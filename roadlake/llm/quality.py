@@ -195,25 +195,30 @@ class QualityModel:
         return docs.join(small_or_shuffled(bad), "doc_id", "left_anti").select(docs.columns)
 
 
-def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 4.0, least_docs: int = 20) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, let_in: float = 0.02, least_docs: int = 20) -> QualityModel:
     """Train on the documents (doc_id, text, lang) that ``labels`` (doc_id, quality, toxic)
     trusts: quality 1 and not toxic.
 
-    One trusted document in ``HELD_OUT`` stays out of training.  The given quantile of their
-    perplexities, or ``margin`` times the median if that is more, is the threshold of each
-    language that has ``least_docs`` of them; other languages get the highest of these and of
-    the one over all.  Without trusted documents the filter accepts everything.
+    One trusted document in ``HELD_OUT`` stays out of training.  The threshold of each language
+    that has ``least_docs`` of them is the given quantile of their perplexities; other languages
+    get the highest of these and of the one over all.  A quantile of few documents turns good
+    ones away, so all thresholds are raised by one factor, as far as lets in the share
+    ``let_in`` of the documents labelled bad (quality 0) that the quantiles reject.
+    Without trusted documents the filter accepts everything.
     """
-    ids = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text", "lang").join(small_or_shuffled(ids), "doc_id", "left_semi")
+    labelled = lambda which: docs.select("doc_id", "text", "lang").join(small_or_shuffled(labels.where(which).select("doc_id").distinct()), "doc_id", "left_semi")
+    trusted = labelled("quality = 1 AND coalesce(toxic, 0) = 0")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     words = train(trusted.where(~held))
     scored = checkpointed(_scored(trusted.where(held), words).where("n > 0"))
     usual = scored.agg(F.sum("cost") / F.sum("n")).first()[0]
     if usual is None:
         return QualityModel(words, 0.0, {}, np.inf)
-    marks = F.percentile_approx(_perplexity(usual), [0.5, quantile], 10_000)
-    top = F.greatest(marks[0] * margin, marks[1])
+    top = F.percentile_approx(_perplexity(usual), quantile, 10_000)
     by_lang = scored.groupBy("lang").agg(top.alias("most"), F.count("*").alias("docs")).where(F.col("docs") >= least_docs)
     thresholds = {r.lang: r.most for r in by_lang.collect()}
-    return QualityModel(words, usual, thresholds, max([scored.agg(top).first()[0], *thresholds.values()]))
+    model = QualityModel(words, usual, thresholds, max([scored.agg(top).first()[0], *thresholds.values()]))
+    rejected = model.judge(labelled("quality = 0")).where("NOT accepted")
+    least = rejected.agg(F.percentile_approx(F.col("perplexity") / F.col("threshold"), let_in, 10_000)).first()[0] or 1.0
+    factor = max(1.0, least * (1 - 1e-6))
+    return QualityModel(words, usual, {lang: most * factor for lang, most in thresholds.items()}, model.otherwise * factor)

@@ -81,6 +81,18 @@ def test_held_out_accuracy(spark, tables_dir):
     assert share[1] > 0.99 and share[0] < 0.1
 
 
+def test_quantile_decides_unless_bad_documents_allow_more(spark):
+    rng = np.random.default_rng(3)
+    docs = frame(spark, [" ".join(f"w{i}" for i in rng.integers(0, 9 if d < 800 else 10**9, 60)) for d in range(900)])
+    good, bad = [(i, 1, 0) for i in range(800)], [(i, 0, 0) for i in range(800, 900)]
+    passed = []
+    for labels in (good, good + bad):
+        model = quality.fit(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), quantile=0.5)
+        passed.append({r.doc_id for r in model.judge(docs).where("accepted").collect()})
+    assert 200 < len(passed[0]) < 600
+    assert passed[1] >= set(range(800)) and len(passed[1]) <= 810
+
+
 def test_without_labels_or_rows(spark):
     docs = frame(spark, TEXTS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
