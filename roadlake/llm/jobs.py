@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontaminate, licenses, packing, private, quality, repeats, search, simhash, urls
+from roadlake.llm import decontaminate, licenses, packing, pieces, private, quality, repeats, search, simhash, urls
 from roadlake.sources.tables import Tables
 
 #: Rules for crawled pages: verdict, host and path.
@@ -87,3 +87,15 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in every document."""
     return licenses.scan(Tables(tables_dir).read(spark, "documents"))
+
+
+def piece_tokens(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Number and digest of every document's ids under a SentencePiece model, and a digest of
+    the text decoded from them.
+
+    ``model`` is the model's file; by default ``piece_bpe_32k.model`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    content = Path(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+    decoded = pieces.decode(pieces.encode(Tables(tables_dir).read(spark, "documents"), content), content)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
