@@ -88,7 +88,7 @@ def backward(codes: np.ndarray, sizes: np.ndarray, ends: np.ndarray, chunk: int
         assumed[again] = given[again]
     heads = np.flatnonzero(number == 0)
     shift = np.where(number > 0, begins.min(axis=1), 0.0)
-    return before, after, begins[heads] + (np.add.reduceat(shift, heads) if len(heads) else 0.0)[:, None]
+    return before, after, begins[heads] + np.bincount(own, shift, len(sizes))[:, None]
 
 
 def _solve(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,6 +82,7 @@ def test_chunks_agree_with_one_pass():
         ends = np.array([structure.FINISHED, [0.0, np.inf, np.inf, np.inf]] * 20)
         whole, parts = structure.backward(codes, sizes, ends, 1000), structure.backward(codes, sizes, ends, 7)
         assert (whole[2] == parts[2]).all()
+        assert [len(a) for a in structure.backward(codes[:0], sizes[:0], ends[:0])] == [0, 0, 0]
         level = lambda costs: costs - costs.min(axis=1, keepdims=True)
         assert (level(whole[0]) == level(parts[0])).all() and (level(whole[1]) == level(parts[1])).all()
 
