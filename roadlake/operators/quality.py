@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from roadlake.functions.decode import is_number, json_object
 from roadlake.functions.time import seconds_between
+from roadlake.operators.curation import canonical_device
 from roadlake.operators.running import Running, running
 
 
@@ -95,7 +96,7 @@ def timestamp_forms(messages: DataFrame, member: str = "timestamp") -> DataFrame
 
 def device_id_variants(records: DataFrame) -> DataFrame:
     """Device ids sent in several spellings that differ only in case or surrounding spaces."""
-    canonical = F.lower(F.trim(F.col("device_id")))
+    canonical = canonical_device(F.col("device_id"))
     spellings = (records.filter(F.col("device_id").isNotNull())
                  .groupBy(canonical.alias("canonical"), F.col("device_id").alias("variant"))
                  .agg(F.count(F.lit(1)).alias("messages")).checkpoint())

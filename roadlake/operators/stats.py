@@ -215,18 +215,21 @@ def device_inventory(records: DataFrame, vehicle_topic: str = "vehicle_data") ->
                       F.col("_latest.model").alias("model"), F.col("_latest.year").alias("year"))
 
 
-def _sessions(vehicle: DataFrame, gap_s: int, chunks: int | None) -> DataFrame:
+def sessions(vehicle: DataFrame, gap_s: int, chunks: int | None = None, least: dict[str, Column] | None = None, most: dict[str, Column] | None = None) -> DataFrame:
     """Sessions per device with their first and last record (time and location).
 
     Sessions are found in two levels so a busy device is never sorted in one task:
     first inside contiguous time chunks (bounds from one quantile sketch), then the far
     smaller table of chunk-local sessions is merged per device across chunk boundaries.
     Records at the same time are ordered by record id.  Only ``device_id`` and
-    ``timestamp`` are required; ``id`` and ``location`` are used when present.
+    ``timestamp`` are required; ``id`` and ``location`` are used when present.  ``least`` and
+    ``most`` add the smallest and greatest value of other expressions in each session.
     """
+    least, most = least or {}, most or {}
+    extremes = [*((F.min, name) for name in least), *((F.max, name) for name in most)]
     optional = [(F.col(c) if c in vehicle.columns else F.lit(None).cast("string")).alias(c) for c in ("id", "location")]
     rows = vehicle.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "device_id", "timestamp", *optional).checkpoint()
+        "device_id", "timestamp", *optional, *(c.alias(name) for name, c in {**least, **most}.items())).checkpoint()
     n = min(chunks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CHUNKS)
     bounds = chunk_bounds(rows, "timestamp", n)
     rows = rows.withColumn("_chunk", chunk_of(rows, "timestamp", bounds))
@@ -237,7 +240,7 @@ def _sessions(vehicle: DataFrame, gap_s: int, chunks: int | None) -> DataFrame:
     order = F.struct("timestamp", F.col("id").isNull(), "id")
     local = starts.groupBy("device_id", "_chunk", "_sid").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"),
-        F.min_by("location", order).alias("_first_loc"), F.max_by("location", order).alias("_last_loc"))
+        F.min_by("location", order).alias("_first_loc"), F.max_by("location", order).alias("_last_loc"), *(f(name).alias(name) for f, name in extremes))
     by_device = Window.partitionBy("device_id").orderBy("_first")
     joins = seconds_between(F.col("_first"), F.lag("_last").over(by_device))
     merged = local.withColumn("_new", F.when(joins.isNull() | (joins > gap_s), 1).otherwise(0))
@@ -245,16 +248,17 @@ def _sessions(vehicle: DataFrame, gap_s: int, chunks: int | None) -> DataFrame:
     return merged.groupBy("device_id", "_gid").agg(
         F.min("_first").alias("first_time"), F.max("_last").alias("last_time"),
         F.sum("_n").cast("bigint").alias("records"),
-        F.min_by("_first_loc", "_first").alias("first_location"), F.max_by("_last_loc", "_last").alias("last_location"))
+        F.min_by("_first_loc", "_first").alias("first_location"), F.max_by("_last_loc", "_last").alias("last_location"),
+        *(f(name).alias(name) for f, name in extremes))
 
 
 def device_sessions(vehicle: DataFrame, gap_s: int = 600, chunks: int | None = None) -> DataFrame:
     """Activity sessions per device: a new session starts where the time since the
     device's previous record exceeds ``gap_s``; a session ends ``gap_s`` after its last
-    record.  Computed in two levels (time chunks, then per device) by :func:`_sessions`.
+    record.  Computed in two levels (time chunks, then per device) by :func:`sessions`.
     """
-    sessions = _sessions(vehicle, gap_s, chunks)
-    return sessions.select("device_id", F.col("first_time").alias("session_start"),
+    found = sessions(vehicle, gap_s, chunks)
+    return found.select("device_id", F.col("first_time").alias("session_start"),
                            F.timestamp_micros(F.unix_micros("last_time") + gap_s * 1_000_000).alias("session_end"),
                            "records")
 
@@ -265,9 +269,9 @@ def device_idle_periods(vehicle: DataFrame, gap_s: int = 600, idle_s: int = 3600
     last record of one session to the first record of the next, with where the device
     stopped and where it started again.  Only the session table (far smaller than the
     records) is ordered per device."""
-    sessions = _sessions(vehicle, gap_s, chunks)
+    found = sessions(vehicle, gap_s, chunks)
     by_device = Window.partitionBy("device_id").orderBy("first_time")
-    paired = sessions.select(
+    paired = found.select(
         "device_id", F.lag("last_time").over(by_device).alias("idle_from"), F.col("first_time").alias("idle_until"),
         F.lag("last_location").over(by_device).alias("stopped_at"), F.col("first_location").alias("restarted_at"))
     idle = seconds_between("idle_until", "idle_from")

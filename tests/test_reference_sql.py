@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadlake.plans import analytics, delivery, incidents, ingestion, journeys, messages, producer, streams
+from roadlake.plans import analytics, curation, delivery, incidents, ingestion, journeys, messages, producer, streams, trips
 from tests.compare import assert_same
 
 CASES = {
@@ -74,6 +74,10 @@ CASES = {
     "speed_profile_by_hour": (analytics.speed_profile_by_hour, analytics.SPEED_PROFILE_BY_HOUR_SQL),
     "incident_hotspots": (analytics.incident_hotspots, analytics.INCIDENT_HOTSPOTS_SQL),
     "incident_response_times": (analytics.incident_response_times, analytics.INCIDENT_RESPONSE_TIMES_SQL),
+    "curate_all_feeds": (curation.curate_all_feeds, curation.CURATE_ALL_FEEDS_SQL),
+    "minute_tracks": (trips.minute_tracks, trips.MINUTE_TRACKS_SQL),
+    "fleet_utilisation_daily": (trips.fleet_utilisation_daily, trips.FLEET_UTILISATION_DAILY_SQL),
+    "trip_flows": (trips.trip_flows, trips.TRIP_FLOWS_SQL),
     "link_incident_reports": (incidents.link_incident_reports, incidents.LINK_INCIDENT_REPORTS_SQL),
     "vehicles_near_incidents": (incidents.vehicles_near_incidents, incidents.VEHICLES_NEAR_INCIDENTS_SQL),
     "windowed_feed_counts": (streams.windowed_feed_counts, streams.WINDOWED_FEED_COUNTS_SQL),
