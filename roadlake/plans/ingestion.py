@@ -89,11 +89,12 @@ def ingest_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     root = fresh_folder(spark, "ingest_restart")
     transport = Tables(tables_dir).messages()
-    first = ingest(spark, transport, root, VEHICLE, trigger={"processingTime": "1 second"})
+    limit = transport.batch_limit(BATCH_FILES)
+    first = ingest(spark, transport, root, VEHICLE, trigger={"processingTime": "1 second"}, source_options=limit)
     wait_for_progress(first)
     first.stop()
     for _ in range(2):
-        await_all([ingest(spark, transport, root, VEHICLE, trigger=AVAILABLE_NOW)])
+        await_all([ingest(spark, transport, root, VEHICLE, trigger=AVAILABLE_NOW, source_options=limit)])
     return read_landed(spark, feed_paths(root, VEHICLE), VEHICLE)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadlake.feeds import EMERGENCY, PREFIX_SCHEMA, VEHICLE, WEATHER, Feed
 from roadlake.functions.decode import decode_records
 from roadlake.plans import reference as R
+from roadlake.plans.ingestion import BATCH_FILES
 from roadlake.session import configure, fresh_folder
 from roadlake.sources.tables import Tables
 from roadlake.streaming import state
@@ -27,7 +28,8 @@ BROKER_ORDER = ["msg_timestamp", "partition", "offset"]
 
 def _stream(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFrame:
     configure(spark)
-    return Tables(tables_dir).messages().read_stream(spark, topic)
+    messages = Tables(tables_dir).messages()
+    return messages.read_stream(spark, topic, messages.batch_limit(BATCH_FILES))
 
 
 def _with_digest(messages: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -50,7 +52,8 @@ def windowed_feed_counts(spark: SparkSession, tables_dir: str, root: str | None
     records = decode_records(_stream(spark, tables_dir, None), PREFIX_SCHEMA, ["topic"])
     counts = state.windowed_counts(records, "1 minute")
     root = root or fresh_folder(spark, "windowed_feed_counts")
-    table = KeyedTable(f"{root}/counts", ("topic", "window_start"))
+    # Split by day: a batch brings up to date the few days that it has records of.
+    table = KeyedTable(f"{root}/counts", ("topic", "window_start"), split="to_date(window_start)")
     return _run_merge(counts, table, ["topic", "window_start", "window_end", "records"], f"{root}/checkpoint")
 
 
@@ -69,21 +72,20 @@ def device_latest_state(spark: SparkSession, tables_dir: str, root: str | None =
 def incident_status_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """A current-state incidents table merged from each incident's latest report.
 
-    Reports are de-duplicated on the SHA-256 of their bytes (a digest keeps the state
-    small), so ``reports`` counts distinct report values per incident.
+    A redelivered report counts like any other when the latest is chosen, and once in
+    ``reports``.  For that, a table beside it keeps the latest copy of each distinct report by the
+    SHA-256 of its bytes; a batch reads only the parts of both tables that hold its incidents.
     """
     records = decode_records(_stream(spark, tables_dir, EMERGENCY.topic), EMERGENCY.schema,
                              ["partition", "offset", "timestamp", "value"])
     rows = (records.filter(F.col("incident_id").isNotNull() & F.col("timestamp").isNotNull())
-            .withColumn("_digest", F.sha2(F.col("value"), 256))
-            .dropDuplicates(["incident_id", "_digest"]))
-    latest = state.latest_per_key(rows, "incident_id", ["timestamp", *BROKER_ORDER],
-                                  ["device_id", "type", "status", "timestamp"], first="timestamp",
-                                  count_as="reports").withColumnRenamed("timestamp", "last_update")
+            .select("incident_id", F.sha2("value", 256).alias("digest"), "timestamp", *BROKER_ORDER, "device_id", "type", "status"))
     root = root or fresh_folder(spark, "incident_status_upsert")
-    table = KeyedTable(f"{root}/incidents", ("incident_id",))
-    cols = ["incident_id", "device_id", "type", "status", "first_seen", "last_update", "reports"]
-    return _run_merge(latest, table, cols, f"{root}/checkpoint")
+    query = (rows.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(state.merge_latest_reports(f"{root}/reports", f"{root}/incidents", ["timestamp", *BROKER_ORDER])).trigger(**AVAILABLE_NOW).start())
+    await_all([query])
+    merged = KeyedTable(f"{root}/incidents", ("incident_id",)).read(spark)
+    return spark.createDataFrame([], state.INCIDENT_STATE) if merged is None else merged
 
 
 def vehicle_weather_join(spark: SparkSession, tables_dir: str, delay: str = "3 hours",

@@ -157,15 +157,14 @@ def read_landed(spark: SparkSession, paths: FeedPaths, feed: Feed) -> DataFrame:
     return spark.read.schema(feed.schema).parquet(paths.data)
 
 
-def wait_for_progress(query: StreamingQuery, batches: int = 1, timeout_s: float = 120.0) -> None:
-    """Block until ``query`` has completed at least ``batches`` micro-batches."""
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
+def wait_for_progress(query: StreamingQuery, batches: int = 1) -> None:
+    """Block until ``query`` has completed at least ``batches`` micro-batches or has ended,
+    however long a batch takes."""
+    while True:
         progress = query.recentProgress
         if len([p for p in progress if p.get("numInputRows", 0) >= 0]) >= batches or not query.isActive:
             return
         time.sleep(0.2)
-    raise TimeoutError("streaming query made no progress")
 
 
 def landed_counts(landed: DataFrame) -> DataFrame:

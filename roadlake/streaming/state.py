@@ -30,6 +30,37 @@ def merge_into(table: KeyedTable, columns: list[str]):
     return merge
 
 
+INCIDENT_STATE = "incident_id string, device_id string, type string, status string, first_seen timestamp, last_update timestamp, reports bigint"
+
+
+def merge_latest_reports(reports_path: str, incidents_path: str, order: list[str]):
+    """A ``foreachBatch`` function that merges reports into a table of distinct reports, and
+    their incidents into a table with the latest report of each.
+
+    The first keeps the copy greatest by ``order`` of each (incident_id, digest).  Both are split by
+    the incident, so a batch reads and writes only the parts of the incidents in it.
+    """
+    split = "pmod(hash(incident_id), 32)"
+    reports = KeyedTable(reports_path, ("incident_id", "digest"), split)
+    incidents = KeyedTable(incidents_path, ("incident_id",), split)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark, key = batch.sparkSession, list(reports.keys)
+        others = [c for c in batch.columns if c not in key and c not in order]
+        copy = F.max(F.struct(*order, *others)).alias("copy")
+        batch = batch.persist()
+        known = reports.read(spark, batch_id, reports.parts_of(batch))
+        touched = batch if known is None else batch.unionByName(known.join(batch.select(*key), key, "left_semi"))
+        reports.merge(touched.groupBy(*key).agg(copy).select(*key, "copy.*"), batch_id)
+        now = reports.read(spark, batch_id + 1, reports.parts_of(batch))
+        if now is not None:
+            own = now.join(batch.select("incident_id"), "incident_id", "left_semi").groupBy("incident_id")
+            latest = own.agg(copy, F.min("timestamp").alias("first_seen"), F.count("*").alias("reports"))
+            incidents.merge(latest.select("incident_id", "copy.device_id", "copy.type", "copy.status", "first_seen", F.col("copy.timestamp").alias("last_update"), "reports"), batch_id)
+        batch.unpersist()
+    return merge
+
+
 def windowed_counts(records: DataFrame, length: str = "1 minute") -> DataFrame:
     """Records per topic and event-time window; rows without an event time are ignored.
 
