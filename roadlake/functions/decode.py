@@ -19,6 +19,8 @@ quotes, times such as ``T08:00``) is refused here, all in JVM expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -41,6 +43,9 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
 ISO_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
+# Numbers that may be spelled in several ways.
+REWRITTEN_NUMBER = r"^-?\d+(\.\d+([eE][+-]?\d+)?|[eE][+-]?\d+)$"
+
 # Epoch seconds of the years 1 to 9999.
 EPOCH_RANGE = (-62135596800, 253402300799)
 
@@ -72,6 +77,17 @@ def json_object(text: Column, schema: StructType) -> Column:
     return whole[0]
 
 
+def _members(text: Column, schema: StructType) -> Column:
+    """The members of the JSON object that ``text`` consists of; all NULL, or NULL, for other text.
+
+    Where the first closing brace is the end of the text, as in nearly all payloads, nothing can
+    follow the object, and a plain parse will do.
+    """
+    plain = F.is_valid_utf8(text) & text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    fields = StructType([*schema.fields, StructField(_SEAL, LongType())])
+    return F.when(plain, F.from_json(text, fields, DECODE_OPTIONS)).otherwise(json_object(text, schema))
+
+
 def is_number(kind: Column) -> Column:
     """Whether ``schema_of_variant`` names a JSON number."""
     return kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -84,13 +100,25 @@ def _in_number(text: Column, name: str) -> Column:
     return is_number(F.schema_of_variant(member))
 
 
+def _as_written(value: Column, name: str, text: Column) -> Column:
+    """A number as the payload spells it: the parser gives ``1.50`` as ``1.5``.  If a nested member
+    has the same name and an equal number, its spelling may be taken."""
+    member = F.lit(f'"{re.escape(name)}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)')
+    same = F.filter(F.regexp_extract_all(text, member, F.lit(1)), lambda n: n.try_cast("double") == value.try_cast("double"))
+    return F.when(_in_number(text, name), F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
+
+
 def _field(record: Column, field: StructField, text: Column) -> Column:
     """A member of the parsed ``record``, with what the parser takes too generously refused."""
     value = record[field.name]
-    if isinstance(field.dataType, TimestampType):
+    if isinstance(field.dataType, StringType):
+        value = F.when(value.rlike(REWRITTEN_NUMBER), _as_written(value, field.name, text)).otherwise(value)
+    elif isinstance(field.dataType, TimestampType):
         seconds = value.try_cast("bigint")
-        value = (F.when(value.rlike(ISO_LOCAL), F.try_to_timestamp(F.concat(value, F.lit("Z"))))
-                 .when(value.rlike(ISO_OFFSET), F.try_to_timestamp(value))
+        # Spark reads no time without seconds, which may be left out.
+        full = F.when(F.substring(value, 17, 1) == ":", value).otherwise(F.concat(F.substring(value, 1, 16), F.lit(":00"), F.substring(value, 17, 9)))
+        value = (F.when(value.rlike(ISO_LOCAL), F.try_to_timestamp(F.concat(full, F.lit("Z"))))
+                 .when(value.rlike(ISO_OFFSET), F.try_to_timestamp(full))
                  .when(value.rlike(ISO_DATE), F.try_to_timestamp(F.concat(value, F.lit("T00:00:00Z"))))
                  .when(value.rlike(r"^-?\d+$") & seconds.between(*EPOCH_RANGE) & _in_number(text, field.name),
                        F.timestamp_seconds(seconds)))
@@ -108,7 +136,7 @@ def decode_json(df: DataFrame, schema: StructType, column: str = "payload",
     # The parsed object is produced by a generator (one row per message).  Later filters on
     # decoded fields cannot be pushed beneath it, so each payload is parsed exactly once
     # instead of once per filter.
-    parsed = df.select("*", F.inline(F.array(F.struct(json_object(F.col(column), raw).alias("_parsed")))))
+    parsed = df.select("*", F.inline(F.array(F.struct(_members(F.col(column), raw).alias("_parsed")))))
     fields = [_field(F.col("_parsed"), f, F.col(column)) for f in schema.fields]
     return parsed.withColumn(name, F.struct(*fields)).drop("_parsed")
 

@@ -46,12 +46,14 @@ def _number_text(column: Column, kind: DataType) -> Column:
     return F.coalesce(column.cast("string"), F.lit("null"))
 
 
-def json_value(columns: list[Column], schema: StructType) -> Column:
+def json_value(columns: list[Column], schema: StructType, raw_json: list[str] | None = None) -> Column:
     """One JSON object text with a member per column, by the message encoding rules;
-    ``schema`` has their names and types."""
+    ``schema`` has their names and types, and those in ``raw_json`` may hold JSON text."""
     text, others = [], []
     for column, field in zip(columns, schema.fields):
-        if field.dataType in (DoubleType(), ArrayType(DoubleType()), ArrayType(DoubleType(), False)):
+        if field.name in (raw_json or []):
+            text.append(F.concat(F.lit(json.dumps(field.name, ensure_ascii=False) + ":"), _json_or_text(column)))
+        elif field.dataType in (DoubleType(), ArrayType(DoubleType()), ArrayType(DoubleType(), False)):
             text.append(F.concat(F.lit(json.dumps(field.name, ensure_ascii=False) + ":"), _number_text(column, field.dataType)))
         else:
             others.append(column.alias(field.name))
@@ -62,12 +64,11 @@ def json_value(columns: list[Column], schema: StructType) -> Column:
 
 
 def _json_or_text(text: Column) -> Column:
-    """Text that is one JSON array or object as that value, any other text as a string."""
-    # A hash of the text as second element shows that only one value comes before it.
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    nested = text.rlike(r"^\s*[\[{]") & (F.try_variant_get(parsed, "$[1]", "bigint") == seal)
-    return F.when(nested, F.try_variant_get(parsed, "$[0]", "variant")).otherwise(text.cast("variant"))
+    """The JSON value from which decoding gives ``text`` back: the text itself where it is a JSON
+    array or object as decoding writes it, else a string."""
+    again = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x string")["x"]
+    quoted = F.to_json(F.struct(text.alias("x")), ENCODE_OPTIONS)
+    return F.when(text.rlike(r"^[\[{]") & (again == text), text).otherwise(F.substring(quoted, F.lit(6), F.length(quoted) - 6))
 
 
 def encode_messages(records: DataFrame, key: str = "id", raw_json: list[str] | None = None) -> DataFrame:
@@ -78,7 +79,5 @@ def encode_messages(records: DataFrame, key: str = "id", raw_json: list[str] | N
     ``raw_json`` may hold JSON text (a landed ``location``, say): an array or object is
     written as that JSON value, other text as a string.
     """
-    raw_json = raw_json or []
-    members = [_json_or_text(F.col(name)) if name in raw_json else F.col(name) for name in records.columns]
-    value = json_value(members, records.schema)
+    value = json_value([F.col(name) for name in records.columns], records.schema, raw_json)
     return records.select(F.col(key).cast("binary").alias("key"), value.cast("binary").alias("value"))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from roadlake.functions.decode import is_number, json_object
+from roadlake.feeds import feeds_from_registry
+from roadlake.functions.decode import ISO_LOCAL, ISO_OFFSET, is_number, json_object
 from roadlake.functions.time import seconds_between
 from roadlake.operators.curation import canonical_device
 from roadlake.operators.running import Running, running
@@ -41,7 +42,8 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
 
 def top_level_names(value: Column) -> Column:
     """Distinct member names of a JSON object value (NULL for anything else)."""
-    return F.array_distinct(F.map_keys(F.from_json(value.cast("string"), "map<string,string>")))
+    text = value.cast("string")
+    return F.when(json_object(text, StructType()).isNotNull(), F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>"))))
 
 
 def unknown_fields(messages: DataFrame, declared: DataFrame) -> DataFrame:
@@ -57,24 +59,15 @@ def unknown_fields(messages: DataFrame, declared: DataFrame) -> DataFrame:
 
 
 def declared_fields(registry: DataFrame) -> DataFrame:
-    """``(topic, field)`` for each column of each registered ``schema_ddl``.
-
-    Column names are the first word of each comma-separated column definition.
-    """
-    cols = F.split(F.col("schema_ddl"), ",")
-    return registry.select("topic", F.explode(cols).alias("col")).select(
-        "topic", F.split(F.trim(F.col("col")), " ").getItem(0).alias("field")).distinct()
-
-
-# ISO-8601 date-time text: date, 'T', time with optional fraction; with or without offset.
-ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
-ISO_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+    """``(topic, field)`` for each column of each registered ``schema_ddl``."""
+    fields = {(feed.topic, name) for feed in feeds_from_registry(registry) for name in feed.columns}
+    return registry.sparkSession.createDataFrame(sorted(fields), "topic string, field string")
 
 
 def timestamp_forms(messages: DataFrame, member: str = "timestamp") -> DataFrame:
     """How senders write the event time, per topic: counts per form.
 
-    Forms: 'iso_local' (ISO-8601 date-time, optional fraction, no offset), 'iso_offset'
+    Forms, as decoding tells them apart: 'iso_local' (ISO-8601 date-time, seconds and fraction optional, no offset), 'iso_offset'
     (with an offset or Z), 'epoch_number' (a JSON number), 'other_text' (any other
     string), 'null' (JSON null), 'absent' and 'no_object' (value not a JSON object).
     Each payload is parsed once: the member is read as a VARIANT, which keeps its JSON type.

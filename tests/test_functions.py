@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadlake.feeds import VEHICLE, schema
 from roadlake.functions.decode import decode_json, decode_records, unpack_location
 from roadlake.functions.encode import encode_messages, pack_location, record_id
-from roadlake.operators.quality import payload_kind
+from roadlake.operators.quality import declared_fields, payload_kind, unknown_fields
 from pyspark.sql.types import DoubleType, IntegerType, StringType, TimestampType
 
 CASE_SCHEMA = schema([("id", StringType()), ("timestamp", TimestampType()), ("location", StringType()),
@@ -47,6 +47,16 @@ PAYLOADS = [
     ('{"id":"r","timestamp":"1746086445"}', ("r", None, None, None, None)),
     ('{"id":"s","timestamp":99999999999999999}', ("s", None, None, None, None)),
     ('{"id":"t","timestamp":"2025-05-01"}', ("t", dt.datetime(2025, 5, 1), None, None, None)),
+    ('{"id":"u","timestamp":"2025-05-01T08:00"}', ("u", dt.datetime(2025, 5, 1, 8), None, None, None)),
+    ('{"id":"v","timestamp":"2025-05-01T08:00+07:00"}', ("v", dt.datetime(2025, 5, 1, 1), None, None, None)),
+    ('{"id":"w","timestamp":"2025-05-01T08:00:30-01"}', ("w", dt.datetime(2025, 5, 1, 9, 0, 30), None, None, None)),
+    ('{"id":"x","timestamp":"2025-05-01T08:00Z"}', ("x", dt.datetime(2025, 5, 1, 8), None, None, None)),
+    ('{"id":1.50,"location":"2.50"}', ("1.50", None, "2.50", None, None)),
+    ('{"location":{"id":2.5},"id" : 15.0e-1}', ("15.0e-1", None, '{"id":2.5}', None, None)),
+    ('{"id":"a","speed":2,junk}', (None, None, None, None, None)),
+    ('{"id":"a","speed":2 3}', (None, None, None, None, None)),
+    ('{"id":"}","speed":2} x}', (None, None, None, None, None)),
+    ('{"id":"}","speed":2}', ("}", None, None, 2.0, None)),
     (None, (None, None, None, None, None)),
 ]
 
@@ -152,3 +162,22 @@ def test_utc_helpers_ignore_the_session_time_zone(spark):
     assert row.d == dt.date(2026, 3, 2) and row.hod == 2
     assert row.h == start + 2 * 3_600_000_000 and row.m == start + (2 * 60 + 30) * 60_000_000
     assert abs(row.mins - 90.2583333) < 1e-6
+
+
+def test_landed_positions_come_back_as_they_are(spark):
+    texts = ["[1.5,20.0]", "[ 1, 2 ]", '{"lon":1,"lat":2}', "[1.50,2e0]", "[1", 'say "hi" \\', "[1],\"y\":2", "", None, "7"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, location string")
+    sent = encode_messages(rows, raw_json=["location"])
+    assert '"location":[1.5,20.0]' in bytes(sent.where("key = X'30'").first().value).decode()
+    fields = schema([("id", StringType()), ("location", StringType())])
+    assert {r.id: r.location for r in decode_records(sent, fields).collect()} == {str(i): t for i, t in enumerate(texts)}
+
+
+def test_unknown_fields_of_single_objects_only(spark):
+    values = [b'{"id":1,"zzz":1}', b'{"zzz":1} junk', b'{"zzz":"\xff"}', b'[{"zzz":1}]', None]
+    messages = spark.createDataFrame([("t", v) for v in values], "topic string, value binary")
+    registry = spark.createDataFrame([("f", "t", "id STRING, size DECIMAL(9,6), `of a` STRUCT<x: INT, y: INT>", "id", "1 minute", "t")],
+                                     "feed string, topic string, schema_ddl string, time_column string, watermark_delay string, sink_name string")
+    declared = declared_fields(registry)
+    assert {r.field for r in declared.collect()} == {"id", "size", "of a"}
+    assert [tuple(r) for r in unknown_fields(messages, declared).collect()] == [("t", "zzz", 1)]
