@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.shared import slices, text_bytes
+from roadlake.llm.shared import slices, text_bytes, written
 
 #: Words are runs of ASCII letters and digits and of any other non-ASCII characters.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -79,7 +79,8 @@ def _covered(spans: list[int]) -> int:
 
 
 def _search(docs: DataFrame, block: list, window: int) -> DataFrame:
-    """(doc_id, n_words, spans, items) of every document for one block of items."""
+    """(doc_id, row, n_words, spans, items) of every document (doc_id, row, text) for one block of
+    items."""
     texts = [words_of((r.text or "").encode()) for r in block]
     frequency = _frequencies(docs, set(chain.from_iterable(texts)))
     shared = docs.sparkSession.sparkContext.broadcast((texts, [r.item_id for r in block], _prefixes(texts, window, frequency)))
@@ -94,10 +95,10 @@ def _search(docs: DataFrame, block: list, window: int) -> DataFrame:
                 sizes.append(len(words))
                 spans.append(own)
                 found.append(sorted({ids[i] for i in hit}))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.int32())),
-                                              pa.array(found, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.int32())),
+                                              pa.array(found, pa.list_(pa.string()))], ["doc_id", "row", "n_words", "spans", "items"])
 
-    return docs.mapInArrow(run, "doc_id long, n_words long, spans array<int>, items array<string>")
+    return docs.mapInArrow(run, "doc_id long, row long, n_words long, spans array<int>, items array<string>")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_percent: int = 5) -> DataFrame:
@@ -110,16 +111,19 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_per
     ``least_percent`` of 100 of its words are hit.  Null texts have no words.
 
     Items are searched in blocks of bounded size, so a benchmark of any size works; each block
-    reads the documents once to count its words and once to search.
+    reads the documents once to count its words and once to search.  Rows that share a doc_id, or
+    have none, are judged one by one.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    if blocks > 1:
+        docs = written(docs)
     found = [_search(docs, items.where(block_of == i).collect(), window) for i in range(blocks)]
     if blocks > 1:
-        found = [reduce(DataFrame.union, found).groupBy("doc_id").agg(
-            F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+        found = [reduce(DataFrame.union, found).groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,6 +137,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_per
 
 
 def clean(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that are not contaminated."""
+    """The documents that are not contaminated.  Rows that share the doc_id of a contaminated one
+    go with it; rows without a doc_id stay."""
     dirty = contamination(docs, items).where("contaminated").select("doc_id")
     return docs.join(dirty, "doc_id", "left_anti")

@@ -57,6 +57,18 @@ def test_equals_brute_force_in_several_blocks(spark, monkeypatch):
     assert run(spark, docs, items) == slow(docs, items)
 
 
+def test_repeated_and_missing_ids_stay_apart(spark, monkeypatch):
+    docs, items = made_up(3)
+    texts = [t for _, t in docs] + [docs[-1][1]]
+    expected = sorted(slow(enumerate(texts), items).values())
+    for block in (4 << 20, 500):
+        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)
+        for doc_id in (7, None):
+            found = decontaminate.contamination(spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string"),
+                                                spark.createDataFrame(items, "item_id long, text string"))
+            assert sorted((r.n_words, r.n_hit, list(r["items"]), r.contaminated) for r in found.collect()) == expected
+
+
 def test_empty_tables(spark):
     assert run(spark, [], [(1, "a b")]) == {}
     assert run(spark, [(1, "a b")], []) == {1: (2, 0, [], False)}
