@@ -22,7 +22,8 @@ from roadlake.llm.shared import slices
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
-#: About so many documents, drawn by their ids, train the field.
+#: About so many documents, drawn by their ids, train the field, and about so many of their
+#: mentions, drawn by a hash of the document and place.
 TRAINING_DOCS = 20_000
 TRAINING_MENTIONS = 200_000
 ROUNDS = 15
@@ -195,19 +196,25 @@ def _training_rows(text: str) -> Iterator[list[float]]:
 
 def train(docs: DataFrame) -> Field:
     """Fit the field by pseudo-likelihood on about ``TRAINING_DOCS`` documents (doc_id, text),
-    labelled by the patterns and by short forms added to their texts."""
+    labelled by the patterns and by short forms added to their texts.  Where these have more
+    than ``TRAINING_MENTIONS`` mentions, those with the lowest hashes are used, so that every
+    run trains the same field."""
     parts = max(1, docs.count() // TRAINING_DOCS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [row for text in batch["text"].to_pylist() if text for row in _training_rows(text)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
-
-    rows = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0).select("text").mapInArrow(run, "row array<double>").limit(TRAINING_MENTIONS).collect()
+            rows = [(i, at, row) for i, text in enumerate(batch["text"].to_pylist()) if text for at, row in enumerate(_training_rows(text))]
+            doc, at, row = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(doc, pa.int64())), pa.array(at, pa.int64()), pa.array(row, pa.list_(pa.float64()))],
+                                             ["doc_id", "at", "row"])
+
+    drawn = docs.select(F.col("doc_id").cast("long"), "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0)
+    rows = drawn.mapInArrow(run, "doc_id long, at long, row array<double>").orderBy(F.xxhash64("doc_id", "at"), "row").limit(TRAINING_MENTIONS) \
+                .select("row").toArrow()["row"].combine_chunks()
     labels = OTHER + 1
-    if not rows:
+    if not len(rows):
         return Field(np.eye(1, labels, OTHER).repeat(len(mentions("1234567", []).features[0]), axis=0), np.zeros((labels, labels)), np.zeros((labels, labels)))
-    table = np.array([r.row for r in rows])
+    table = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
     wanted, x = np.eye(labels)[table[:, 0].astype(int)], table[:, 1:]
     x = x / np.maximum(1, np.abs(x).max(axis=1, keepdims=True))
     weights, speed = np.zeros((x.shape[1], labels)), np.zeros((x.shape[1], labels))

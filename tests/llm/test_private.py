@@ -64,6 +64,12 @@ def test_whole_table(docs):
     assert all(("@" in (texts[i] or "")) == ("<EMAIL>" in (r.text or "")) for i, r in clean.items())
 
 
+def test_bounded_training_does_not_depend_on_the_order_of_rows(docs, monkeypatch):
+    monkeypatch.setattr(private, "TRAINING_MENTIONS", 300)
+    fields = [private.train(d) for d in (docs.coalesce(1), docs.orderBy("text").repartition(5))]
+    assert all((getattr(fields[0], part) == getattr(fields[1], part)).all() for part in ("unary", "chain", "skip"))
+
+
 def test_empty_table(docs):
     field = private.train(docs.limit(0))
     assert private.spans(docs.limit(0), field).count() == 0
