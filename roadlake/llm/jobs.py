@@ -24,8 +24,7 @@ URL_RULES = [
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity and verdict of every document under a model of the trusted ones."""
     tables = Tables(tables_dir)
-    docs = tables.read(spark, "documents")
-    return quality.fit(docs, tables.read(spark, "labels")).judge(docs)
+    return quality.fit(tables.read(spark, "documents"), tables.read(spark, "labels")).judged()
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

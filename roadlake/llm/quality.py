@@ -11,7 +11,7 @@ join with the table of weights adds up by document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from roadlake.llm.shared import checkpointed, slices, small_or_shuffled, text_by
 
 #: Words are known by 32-bit hashes; a pair is (first << 32) | second, and a single word has
 #: first 0.  A word that repeats the one before it counts as another word, which trusted text
-#: seldom has.
+#: seldom has: else text that says one ordinary word over and over would pass for good.
 BOUNDARY, AGAIN = 1, 0x9E3779B9
 #: Weights are whole multiples of 1 / UNIT, so that sums do not depend on their order.
 UNIT = 1000
@@ -135,7 +135,11 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> WordModel:
 
 def _scored(docs: DataFrame, model: WordModel) -> DataFrame:
     """(doc_id, lang, cost, n) of every document: its negative log probability, and the number
-    of predictions in it; both are zero for a text without words."""
+    of predictions in it; both are zero for a text without words.
+
+    A document becomes one line with what is known where its text is read, and one for each
+    n-gram still to be looked up, so that texts are read once and nothing is kept in between.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.weights, model.rare))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +154,7 @@ def _scored(docs: DataFrame, model: WordModel) -> DataFrame:
             gain = np.add.reduceat(weight, starts) * (sizes > 0)
             open_ = np.flatnonzero((~known & bloom.probe(rare, grams))[where])
             doc = np.repeat(np.arange(len(sizes)), sizes + 1)[open_ % len(weight)]
+            open_, doc = open_[sizes[doc] > 0], doc[sizes[doc] > 0]
             order = np.argsort(doc, kind="stable")
             ends = np.searchsorted(doc[order], np.arange(len(sizes) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -158,11 +163,16 @@ def _scored(docs: DataFrame, model: WordModel) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text") \
                .mapInArrow(run, "doc_id long, lang string, gain long, n long, open array<long>")
-    rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
-    more = rows.where("n > 0").select("row", F.explode("open").alias("gram")) \
-               .join(model.table.where(F.col("n") < model.least).select("gram", "weight"), "gram").groupBy("row").agg(F.sum("weight").alias("more"))
-    gain = (F.col("gain") + F.coalesce("more", F.lit(0))) / UNIT
-    return rows.drop("open").join(more, "row", "left").select("doc_id", "lang", (F.col("n") * model.unseen - gain).alias("cost"), "n")
+    own = F.col("gram").isNull()
+    lines = rows.withColumn("row", F.monotonically_increasing_id()) \
+                .withColumn("gram", F.explode(F.concat(F.array(F.lit(None).cast("long")), "open"))) \
+                .select("row", F.coalesce("gram", F.xxhash64("row")).alias("key"), own.alias("own"),
+                        *(F.when(own, F.col(c)).alias(c) for c in ("doc_id", "lang", "gain", "n")))
+    rare = model.table.where(F.col("n") < model.least).select(F.col("gram").alias("key"), "weight")
+    more = F.sum(F.when(F.col("own"), F.col("gain")).otherwise(F.col("weight")))
+    return lines.join(rare, "key", "left").where("own OR weight IS NOT NULL").groupBy("row") \
+                .agg(F.max("doc_id").alias("doc_id"), F.max("lang").alias("lang"), F.max("n").alias("n"), more.alias("gain")) \
+                .select("doc_id", "lang", (F.col("n") * model.unseen - F.col("gain") / UNIT).alias("cost"), "n")
 
 
 def _perplexity(usual: float) -> Column:
@@ -172,27 +182,29 @@ def _perplexity(usual: float) -> Column:
 @dataclass(frozen=True)
 class QualityModel:
     """A trained model, the usual cost of a word, and the highest perplexity accepted, by
-    language and otherwise."""
+    language and otherwise.  ``scores`` holds the costs of the documents it was fitted to."""
 
     words: WordModel
+    scores: DataFrame
     usual: float
     thresholds: dict[str | None, float]
     otherwise: float
 
-    def judge(self, docs: DataFrame) -> DataFrame:
-        """(doc_id, lang, perplexity, threshold, accepted) for each row of ``docs`` (doc_id,
-        text, lang).  A null text or one without words has the perplexity of ordinary text."""
+    def _verdicts(self, scores: DataFrame) -> DataFrame:
         limit = F.lit(self.otherwise)
         for lang, most in self.thresholds.items():
             limit = F.when(F.col("lang").eqNullSafe(F.lit(lang)), most).otherwise(limit)
-        return _scored(docs, self.words).select("doc_id", "lang", _perplexity(self.usual).alias("perplexity"), limit.alias("threshold")) \
-                                        .withColumn("accepted", F.col("perplexity") <= F.col("threshold"))
+        return scores.select("doc_id", "lang", _perplexity(self.usual).alias("perplexity"), limit.alias("threshold")) \
+                     .withColumn("accepted", F.col("perplexity") <= F.col("threshold"))
+
+    def judge(self, docs: DataFrame) -> DataFrame:
+        """(doc_id, lang, perplexity, threshold, accepted) for each row of ``docs`` (doc_id,
+        text, lang).  A null text or one without words has the perplexity of ordinary text."""
+        return self._verdicts(_scored(docs, self.words))
 
-    def accepted(self, docs: DataFrame) -> DataFrame:
-        """``docs`` without those rejected.  Rows that share the doc_id of a rejected one go
-        with it; rows without a doc_id stay."""
-        bad = checkpointed(self.judge(docs).where("NOT accepted").select("doc_id").distinct())
-        return docs.join(small_or_shuffled(bad), "doc_id", "left_anti").select(docs.columns)
+    def judged(self) -> DataFrame:
+        """The same for the documents that the model was fitted to, without reading them again."""
+        return self._verdicts(self.scores)
 
 
 def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, let_in: float = 0.02, least_docs: int = 20) -> QualityModel:
@@ -205,20 +217,30 @@ def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, let_in: flo
     ones away, so all thresholds are raised by one factor, as far as lets in the share
     ``let_in`` of the documents labelled bad (quality 0) that the quantiles reject.
     Without trusted documents the filter accepts everything.
+
+    All documents are scored once; thresholds and :meth:`QualityModel.judged` use that table.
     """
-    labelled = lambda which: docs.select("doc_id", "text", "lang").join(small_or_shuffled(labels.where(which).select("doc_id").distinct()), "doc_id", "left_semi")
-    trusted = labelled("quality = 1 AND coalesce(toxic, 0) = 0")
+    labelled = lambda rows, which: rows.join(small_or_shuffled(labels.where(which).select("doc_id").distinct()), "doc_id", "left_semi")
+    trusted = "quality = 1 AND coalesce(toxic, 0) = 0"
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    words = train(trusted.where(~held))
-    scored = checkpointed(_scored(trusted.where(held), words).where("n > 0"))
-    usual = scored.agg(F.sum("cost") / F.sum("n")).first()[0]
+    words = train(labelled(docs.select("doc_id", "text"), trusted).where(~held))
+    scores = written(_scored(docs, words))
+    kept_out = labelled(scores, trusted).where(held & (F.col("n") > 0))
+    usual = kept_out.agg(F.sum("cost") / F.sum("n")).first()[0]
     if usual is None:
-        return QualityModel(words, 0.0, {}, np.inf)
+        return QualityModel(words, scores, 0.0, {}, np.inf)
     top = F.percentile_approx(_perplexity(usual), quantile, 10_000)
-    by_lang = scored.groupBy("lang").agg(top.alias("most"), F.count("*").alias("docs")).where(F.col("docs") >= least_docs)
+    by_lang = kept_out.groupBy("lang").agg(top.alias("most"), F.count("*").alias("docs")).where(F.col("docs") >= least_docs)
     thresholds = {r.lang: r.most for r in by_lang.collect()}
-    model = QualityModel(words, usual, thresholds, max([scored.agg(top).first()[0], *thresholds.values()]))
-    rejected = model.judge(labelled("quality = 0")).where("NOT accepted")
+    model = QualityModel(words, scores, usual, thresholds, max([kept_out.agg(top).first()[0], *thresholds.values()]))
+    rejected = labelled(model.judged(), "quality = 0").where("NOT accepted")
     least = rejected.agg(F.percentile_approx(F.col("perplexity") / F.col("threshold"), let_in, 10_000)).first()[0] or 1.0
     factor = max(1.0, least * (1 - 1e-6))
-    return QualityModel(words, usual, {lang: most * factor for lang, most in thresholds.items()}, model.otherwise * factor)
+    return replace(model, thresholds={lang: most * factor for lang, most in thresholds.items()}, otherwise=model.otherwise * factor)
+
+
+def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that a model fitted to them rejects.  Rows that share the doc_id
+    of a rejected one go with it; rows without a doc_id stay."""
+    bad = fit(docs, labels).judged().where("NOT accepted").select("doc_id").distinct()
+    return docs.join(small_or_shuffled(bad), "doc_id", "left_anti").select(docs.columns)

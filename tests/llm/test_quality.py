@@ -89,6 +89,7 @@ def test_quantile_decides_unless_bad_documents_allow_more(spark):
     for labels in (good, good + bad):
         model = quality.fit(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), quantile=0.5)
         passed.append({r.doc_id for r in model.judge(docs).where("accepted").collect()})
+        assert sorted(model.judge(docs).collect()) == sorted(model.judged().collect())
     assert 200 < len(passed[0]) < 600
     assert passed[1] >= set(range(800)) and len(passed[1]) <= 810
 
@@ -98,5 +99,5 @@ def test_without_labels_or_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = quality.fit(docs, labels)
     assert model.judge(docs).where("accepted").count() == len(TEXTS)
-    assert sorted(model.accepted(docs).collect(), key=lambda r: r.doc_id) == docs.collect()
+    assert sorted(quality.accepted(docs, labels).collect(), key=lambda r: r.doc_id) == docs.collect()
     assert quality.fit(docs.limit(0), labels).judge(docs.limit(0)).count() == 0
