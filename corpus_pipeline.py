@@ -22,7 +22,7 @@ from roadlake.sources.tables import Tables
 def good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model of the trusted ones finds too surprising for their language."""
     small_batches(spark)
-    return quality.fit(docs, Tables(tables_dir).read(spark, "labels")).accepted(docs)
+    return quality.accepted(docs, Tables(tables_dir).read(spark, "labels"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
