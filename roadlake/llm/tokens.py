@@ -9,7 +9,17 @@ import numpy as np
 import tiktoken
 
 #: How byte-level BPE files split text before merging.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+SPLIT = WORDS + r"|\s+(?!\S)|\s+"
+#: The same where no white space follows on another; without looking ahead it takes less time.
+SINGLE_SPACED = WORDS + r"|\s"
+
+
+def id_type(tokenizer_json: str) -> np.dtype:
+    """The narrowest little-endian type that holds all token ids of a ``tokenizers`` file."""
+    spec = json.loads(tokenizer_json)
+    most = max([*spec["model"]["vocab"].values(), *(token["id"] for token in spec["added_tokens"])])
+    return np.dtype("<u2" if most < 1 << 16 else "<u4")
 
 
 def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
@@ -30,5 +40,10 @@ def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"] or ids != sorted(ids):
         raise ValueError("a byte-level BPE file with ids in the order of its merges is needed")
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-    encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: np.array(encoding.encode(text, allowed_special="all"), np.uint32)
+    whole, single = (tiktoken.Encoding("file", pat_str=p, mergeable_ranks=ranks, special_tokens=special) for p in (SPLIT, SINGLE_SPACED))
+
+    def encode(text: str) -> np.ndarray:
+        encoding = single if len(" ".join(text.split())) == len(text) else whole
+        return encoding.encode_to_numpy(text, allowed_special="all")
+
+    return encode

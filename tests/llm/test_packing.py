@@ -79,3 +79,13 @@ def test_bm25_ranks_as_by_hand():
 
 def test_empty_table(spark, tokenizer_file):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), open(tokenizer_file).read()).count() == 0
+
+
+def test_forgotten_documents_leave_the_ranking_of_others_as_it_was():
+    rng = np.random.default_rng(3)
+    docs = [rng.integers(0, 50, rng.integers(1, 40)) for _ in range(60)]
+    index, wanted = packing.Index(docs), rng.random(60) < 0.4
+    before = {seed: [d for d in index.ranked(seed) if wanted[d]] for seed in np.flatnonzero(wanted)}
+    size = len(index.doc)
+    index.keep(wanted)
+    assert {seed: index.ranked(seed).tolist() for seed in before} == before and len(index.doc) < 0.6 * size
