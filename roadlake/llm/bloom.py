@@ -35,11 +35,12 @@ def build(keys: DataFrame, salt: int = 0) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = np.concatenate([*_places(batch[0].to_numpy(), bits, salt)]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array((np.uint64(1) << (at & 63).astype(np.uint64)).view(np.int64))], ["word", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array((at >> 6).astype(np.int32)), pa.array((np.uint64(1) << (at & 63).astype(np.uint64)).view(np.int64))], ["word", "bits"])
 
-    rows = keys.select(column).mapInArrow(run, "word long, bits long").groupBy("word").agg(F.expr("bit_or(bits)").alias("bits")).toArrow()
+    rows = keys.select(column).mapInArrow(run, "word int, bits long").groupBy("word").agg(F.expr("bit_or(bits)").alias("bits")).toArrow()
     words = np.zeros(bits // 64, np.uint64)
-    words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    for batch in rows.to_batches():
+        words[batch["word"].to_numpy()] = batch["bits"].to_numpy().view(np.uint64)
     return words
 
 

@@ -30,6 +30,8 @@ BOUNDARY, AGAIN = 1, 0x9E3779B9
 UNIT = 1000
 #: So many of the most frequent n-grams at most are looked up where texts are read.
 FREQUENT = 4_000_000
+#: Up to so many words, tasks look up the figures of a pair's words in arrays.
+FEW_WORDS = 2_000_000
 #: A document's perplexity is averaged with that of this many ordinary words, so that a few
 #: rare words do not condemn a short text.
 PRIOR_WORDS = 20
@@ -99,7 +101,30 @@ class WordModel:
     least: int
 
 
-def weigh(pairs: DataFrame) -> tuple[DataFrame, float]:
+def _with_words(pairs: DataFrame, words: DataFrame, few: int) -> DataFrame:
+    """``pairs`` (gram, n, kept) with ``open`` of the first word and ``p`` of the second, from
+    ``words`` (word, open, p), which has all of them.
+
+    Arrays take less of the driver's memory than the tables that broadcast joins build there.
+    """
+    if words.count() > few:
+        first, last = F.shiftrightunsigned("gram", 32).alias("first"), F.col("gram").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word")
+        return pairs.select("*", first, last).join(words.select(F.col("word").alias("first"), "open"), "first") \
+                    .join(words.select("word", "p"), "word").select("gram", "n", "kept", "open", "p")
+    table = words.orderBy("word").toArrow()
+    shared = pairs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("word", "open", "p")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word, open_, p = shared.value
+        for batch in batches:
+            gram = batch["gram"].to_numpy()
+            first, last = np.searchsorted(word, gram >> 32 & 0xFFFFFFFF), np.searchsorted(word, gram & 0xFFFFFFFF)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(open_[first]), pa.array(p[last])], [*batch.schema.names, "open", "p"])
+
+    return pairs.mapInArrow(run, "gram long, n long, kept double, open double, p double")
+
+
+def weigh(pairs: DataFrame, few_words: int = FEW_WORDS) -> tuple[DataFrame, float]:
     """(gram, n, weight) of all words and pairs in ``pairs`` (gram, n), and the cost of a word
     never seen.
 
@@ -116,10 +141,8 @@ def weigh(pairs: DataFrame) -> tuple[DataFrame, float]:
     unseen = (1 - kept / total) / (known + 1) if known else 1.0
     words = checkpointed(ends.join(contexts, "word").select("word", F.col("total").alias("n"), "rest", (F.col("kept") / (total or 1) + unseen).alias("p")))
     units = lambda gain: F.round(UNIT * F.log(gain)).cast("int").alias("weight")
-    first = small_or_shuffled(words.select(F.col("word").alias("first"), (F.col("n") * F.col("rest")).alias("open")))
-    last = small_or_shuffled(words.select("word", "p"))
-    gains = pairs.select("gram", "n", "first", "word", "kept").join(first, "first").join(last, "word") \
-                 .select("gram", "n", units(1 + F.col("kept") / (F.col("open") * F.col("p"))))
+    gains = _with_words(pairs.select("gram", "n", "kept"), words.select("word", (F.col("n") * F.col("rest")).alias("open"), "p"), few_words) \
+        .select("gram", "n", units(1 + F.col("kept") / (F.col("open") * F.col("p"))))
     return words.select(F.col("word").alias("gram"), "n", units(F.col("p") / unseen * F.col("rest"))).union(gains), -float(np.log(unseen))
 
 
@@ -128,9 +151,11 @@ def train(docs: DataFrame, frequent: int = FREQUENT) -> WordModel:
     table, unseen = weigh(written(pair_counts(docs).sortWithinPartitions("gram")))
     table = written(table)
     least = _least_count(table, frequent)
-    top = table.where(F.col("n") >= least).select("gram", "weight").toArrow().sort_by("gram")
+    top = table.where(F.col("n") >= least).select("gram", "weight").orderBy("gram").toArrow()
+    frequent, weights = top["gram"].to_numpy(), top["weight"].to_numpy()
+    del top
     rare = bloom.build(table.where(F.col("n") < least).select("gram"))
-    return WordModel(table, unseen, top["gram"].to_numpy(), top["weight"].to_numpy(), rare, least)
+    return WordModel(table, unseen, frequent, weights, rare, least)
 
 
 def _scored(docs: DataFrame, model: WordModel) -> DataFrame:

@@ -51,6 +51,14 @@ def plain_model(texts):
     return p
 
 
+def test_weights_are_the_same_however_many_words_there_are(spark):
+    pairs = quality.pair_counts(frame(spark, TEXTS))
+    few, many = (quality.weigh(pairs, few_words) for few_words in (1000, 0))
+    assert few[1] == many[1] and sorted(few[0].collect()) == sorted(many[0].collect())
+    plans = [table._jdf.queryExecution().optimizedPlan().toString() for table, _ in (few, many)]
+    assert ["Join" in plan for plan in plans] == [False, True]
+
+
 @pytest.mark.parametrize("frequent", [1000, 6, 0])
 def test_costs_equal_a_plain_model(spark, frequent):
     p, model = plain_model(TEXTS), quality.train(frame(spark, TEXTS), frequent=frequent)
