@@ -5,13 +5,16 @@ with the trusted text and stay in Spark, partitioned by n-gram, so every word of
 is known however many there are.  Every text is read as a ring that a boundary mark closes, so
 each of its words is once predicted and once a context.  The log probability of a text is then
 a sum of one weight for each word and each pair of words, zero for those never seen, which a
-join with the table of weights adds up by document.
+join with the table of weights adds up by document.  Texts are read ``PARTS`` times for that,
+each time for a part of all n-grams, so that only a part of the lookups is on the disks at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm import bloom
-from roadlake.llm.shared import checkpointed, slices, small_or_shuffled, text_bytes, written
+from roadlake.llm.shared import checkpointed, shuffles_dropped, slices, small_or_shuffled, text_bytes, written
 
 #: Words are known by 32-bit hashes; a pair is (first << 32) | second, and a single word has
 #: first 0.  A word that repeats the one before it counts as another word, which trusted text
@@ -28,6 +31,8 @@ from roadlake.llm.shared import checkpointed, slices, small_or_shuffled, text_by
 BOUNDARY, AGAIN = 1, 0x9E3779B9
 #: Weights are whole multiples of 1 / UNIT, so that sums do not depend on their order.
 UNIT = 1000
+#: Parts of the n-grams by the last bits of their last word; a power of two.
+PARTS = 2
 #: So many of the most frequent n-grams at most are looked up where texts are read.
 FREQUENT = 4_000_000
 #: Up to so many words, tasks look up the figures of a pair's words in arrays.
@@ -86,22 +91,15 @@ def _discount(counts: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class WordModel:
-    """Weights of n-grams (gram, n, weight), and the cost of a word never seen.
-
-    ``frequent`` (sorted) and ``weights`` hold the most frequent n-grams, those with ``least``
-    occurrences; ``rare`` is a filter of all others, which saves joining n-grams that were
-    never seen.
-    """
+    """Weights of n-grams (gram, n, weight), and the cost of a word never seen.  N-grams with
+    ``least`` occurrences are the frequent ones."""
 
     table: DataFrame
     unseen: float
-    frequent: np.ndarray
-    weights: np.ndarray
-    rare: np.ndarray
     least: int
 
 
-def _with_words(pairs: DataFrame, words: DataFrame, few: int) -> DataFrame:
+def _with_words(pairs: DataFrame, words: DataFrame, few: int, after: ExitStack) -> DataFrame:
     """``pairs`` (gram, n, kept) with ``open`` of the first word and ``p`` of the second, from
     ``words`` (word, open, p), which has all of them.
 
@@ -113,6 +111,7 @@ def _with_words(pairs: DataFrame, words: DataFrame, few: int) -> DataFrame:
                     .join(words.select("word", "p"), "word").select("gram", "n", "kept", "open", "p")
     table = words.orderBy("word").toArrow()
     shared = pairs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("word", "open", "p")))
+    after.callback(shared.destroy)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, open_, p = shared.value
@@ -124,9 +123,9 @@ def _with_words(pairs: DataFrame, words: DataFrame, few: int) -> DataFrame:
     return pairs.mapInArrow(run, "gram long, n long, kept double, open double, p double")
 
 
-def weigh(pairs: DataFrame, few_words: int = FEW_WORDS) -> tuple[DataFrame, float]:
+def weigh(pairs: DataFrame, few_words: int = FEW_WORDS, after: ExitStack | None = None) -> tuple[DataFrame, float]:
     """(gram, n, weight) of all words and pairs in ``pairs`` (gram, n), and the cost of a word
-    never seen.
+    never seen.  When ``after`` closes, what the table needs in memory is freed.
 
     With p the probability of a word by itself and r what its context leaves to unseen pairs,
     a pair never seen costs -log(r p).  A word's weight is the log of its p over that of an
@@ -141,63 +140,72 @@ def weigh(pairs: DataFrame, few_words: int = FEW_WORDS) -> tuple[DataFrame, floa
     unseen = (1 - kept / total) / (known + 1) if known else 1.0
     words = checkpointed(ends.join(contexts, "word").select("word", F.col("total").alias("n"), "rest", (F.col("kept") / (total or 1) + unseen).alias("p")))
     units = lambda gain: F.round(UNIT * F.log(gain)).cast("int").alias("weight")
-    gains = _with_words(pairs.select("gram", "n", "kept"), words.select("word", (F.col("n") * F.col("rest")).alias("open"), "p"), few_words) \
+    gains = _with_words(pairs.select("gram", "n", "kept"), words.select("word", (F.col("n") * F.col("rest")).alias("open"), "p"), few_words, after or ExitStack()) \
         .select("gram", "n", units(1 + F.col("kept") / (F.col("open") * F.col("p"))))
     return words.select(F.col("word").alias("gram"), "n", units(F.col("p") / unseen * F.col("rest"))).union(gains), -float(np.log(unseen))
 
 
 def train(docs: DataFrame, frequent: int = FREQUENT) -> WordModel:
     """The model of all texts.  An empty table gives a model in which all texts cost nothing."""
-    table, unseen = weigh(written(pair_counts(docs).sortWithinPartitions("gram")))
-    table = written(table)
-    least = _least_count(table, frequent)
-    top = table.where(F.col("n") >= least).select("gram", "weight").orderBy("gram").toArrow()
-    frequent, weights = top["gram"].to_numpy(), top["weight"].to_numpy()
-    del top
-    rare = bloom.build(table.where(F.col("n") < least).select("gram"))
-    return WordModel(table, unseen, frequent, weights, rare, least)
+    with ExitStack() as after, shuffles_dropped(docs.sparkSession):
+        table, unseen = weigh(written(pair_counts(docs).sortWithinPartitions("gram"), after), after=after)
+        table = written(table)
+    return WordModel(table, unseen, _least_count(table, frequent))
 
 
-def _scored(docs: DataFrame, model: WordModel) -> DataFrame:
-    """(doc_id, lang, cost, n) of every document: its negative log probability, and the number
-    of predictions in it; both are zero for a text without words.
+def _gains(texts: DataFrame, model: WordModel, part: int) -> DataFrame:
+    """(row, n, gain) for ``texts`` (row, text): the number of predictions in each text, zero for
+    one without words, and the sum of the weights of its n-grams of one part.
 
-    A document becomes one line with what is known where its text is read, and one for each
-    n-gram still to be looked up, so that texts are read once and nothing is kept in between.
+    Tasks know the frequent n-grams and a filter of all others, which saves joining n-grams that
+    were never seen.  A text becomes one line with what is known where it is read, and one for
+    each n-gram still to be looked up.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.weights, model.rare))
+    table = model.table.where(F.col("gram").bitwiseAND(F.lit(PARTS - 1)) == part)
+    rare = table.where(F.col("n") < model.least)
+    with shuffles_dropped(texts.sparkSession):
+        top = table.where(F.col("n") >= model.least).select("gram", "weight").orderBy("gram").toArrow()
+    ends = np.append(top["gram"].to_numpy(), np.iinfo(np.int64).max), np.append(top["weight"].to_numpy(), 0).astype(np.int32)
+    del top
+    shared = texts.sparkSession.sparkContext.broadcast((*ends, bloom.build(rare.select("gram"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, weights, rare = shared.value
+        frequent, weights, others = shared.value
         for batch in slices(batches):
             ring, sizes = _ring(text_bytes(batch["text"]))
-            grams, where = np.unique(np.concatenate([ring[:-1], ring[:-1] << 32 | ring[1:]]), return_inverse=True)
+            doc = np.repeat(np.arange(len(sizes)), sizes + 1)
+            here = (ring & (PARTS - 1) == part)
+            single, pair = (np.flatnonzero(x & (sizes[doc] > 0)) for x in (here[:-1], here[1:]))
+            doc = doc[np.concatenate([single, pair])]
+            grams, where = np.unique(np.concatenate([ring[single], ring[pair] << 32 | ring[pair + 1]]), return_inverse=True)
             at = np.searchsorted(frequent, grams)
-            known = np.append(frequent, -1)[at] == grams
-            weight = np.where(known, np.append(weights, 0)[at], 0).astype(np.int64)[where].reshape(2, -1).sum(axis=0)
-            starts = np.cumsum(sizes + 1) - sizes - 1
-            gain = np.add.reduceat(weight, starts) * (sizes > 0)
-            open_ = np.flatnonzero((~known & bloom.probe(rare, grams))[where])
-            doc = np.repeat(np.arange(len(sizes)), sizes + 1)[open_ % len(weight)]
-            open_, doc = open_[sizes[doc] > 0], doc[sizes[doc] > 0]
-            order = np.argsort(doc, kind="stable")
-            ends = np.searchsorted(doc[order], np.arange(len(sizes) + 1)).astype(np.int32)
+            known = frequent[at] == grams
+            gain = np.bincount(doc, np.where(known, weights[at], 0)[where], len(sizes)).astype(np.int64)
+            open_ = np.flatnonzero((~known & bloom.probe(others, grams))[where])
+            open_ = open_[np.argsort(doc[open_], kind="stable")]
+            starts = np.searchsorted(doc[open_], np.arange(len(sizes) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["lang"], pa.array(gain), pa.array((sizes + 1) * (sizes > 0)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[where[open_[order]]]))], ["doc_id", "lang", "gain", "n", "open"])
+                [batch["row"], pa.array((sizes + 1) * (sizes > 0)), pa.array(gain), pa.ListArray.from_arrays(pa.array(starts), pa.array(grams[where[open_]]))],
+                ["row", "n", "gain", "open"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text") \
-               .mapInArrow(run, "doc_id long, lang string, gain long, n long, open array<long>")
+    lines = texts.mapInArrow(run, "row long, n long, gain long, open array<long>") \
+                 .withColumn("gram", F.explode(F.concat(F.array(F.lit(None).cast("long")), "open")))
     own = F.col("gram").isNull()
-    lines = rows.withColumn("row", F.monotonically_increasing_id()) \
-                .withColumn("gram", F.explode(F.concat(F.array(F.lit(None).cast("long")), "open"))) \
-                .select("row", F.coalesce("gram", F.xxhash64("row")).alias("key"), own.alias("own"),
-                        *(F.when(own, F.col(c)).alias(c) for c in ("doc_id", "lang", "gain", "n")))
-    rare = model.table.where(F.col("n") < model.least).select(F.col("gram").alias("key"), "weight")
-    more = F.sum(F.when(F.col("own"), F.col("gain")).otherwise(F.col("weight")))
-    return lines.join(rare, "key", "left").where("own OR weight IS NOT NULL").groupBy("row") \
-                .agg(F.max("doc_id").alias("doc_id"), F.max("lang").alias("lang"), F.max("n").alias("n"), more.alias("gain")) \
-                .select("doc_id", "lang", (F.col("n") * model.unseen - F.col("gain") / UNIT).alias("cost"), "n")
+    lines = lines.select("row", F.when(own, F.col("n")).alias("n"), F.when(own, F.col("gain")).alias("gain"), F.coalesce("gram", "row").alias("key"))
+    found = lines.join(rare.select(F.col("gram").alias("key"), "weight"), "key", "left").where("n IS NOT NULL OR weight IS NOT NULL")
+    gains = written(found.groupBy("row").agg(F.max("n").alias("n"), F.expr("sum(CASE WHEN n IS NULL THEN weight ELSE gain END) div count(n)").alias("gain")))
+    shared.destroy()
+    return gains
+
+
+def _scored(docs: DataFrame, model: WordModel) -> DataFrame:
+    """(doc_id, lang, cost, n) of every document: its negative log probability, and the number
+    of predictions in it; both are zero for a text without words."""
+    row = F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row")
+    parts = [_gains(docs.select(row, "text"), model, part) for part in range(PARTS)]
+    gains = reduce(DataFrame.union, parts).groupBy("row").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"))
+    return docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), row).join(gains, "row") \
+               .select("doc_id", "lang", (F.col("n") * model.unseen - F.col("gain") / UNIT).alias("cost"), "n")
 
 
 def _perplexity(usual: float) -> Column:
@@ -243,7 +251,7 @@ def fit(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, let_in: flo
     ``let_in`` of the documents labelled bad (quality 0) that the quantiles reject.
     Without trusted documents the filter accepts everything.
 
-    All documents are scored once; thresholds and :meth:`QualityModel.judged` use that table.
+    All documents are scored before any is judged; thresholds and :meth:`QualityModel.judged` use that table.
     """
     labelled = lambda rows, which: rows.join(small_or_shuffled(labels.where(which).select("doc_id").distinct()), "doc_id", "left_semi")
     trusted = "quality = 1 AND coalesce(toxic, 0) = 0"

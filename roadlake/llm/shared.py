@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed` for a large table of narrow rows: kept as compressed Parquet."""
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries on DataFrames made inside remove their shuffle files when they end; else these
+    stay on the disks until the driver happens to collect its garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def written(df: DataFrame, after: ExitStack | None = None) -> DataFrame:
+    """Like :func:`checkpointed` for a large table of narrow rows: kept as compressed Parquet.
+    With ``after``, its files are removed when that closes."""
     folder = f"{checkpoint_folder(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(folder)
+    with shuffles_dropped(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(folder)
+    if after:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+        after.callback(path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete, path, True)
     return df.sparkSession.read.parquet(folder)
 
 

@@ -2,12 +2,14 @@
 
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadlake.llm import quality
+from roadlake.llm.shared import checkpoint_folder
 
 TEXTS = ["The cat sat on the mat.", "a dog, a cat and the cat sat", "12 mats: ünder straße | x", None, "", " \n", "the cat the the the the cat", "the cat sat"]
 
@@ -59,6 +61,13 @@ def test_weights_are_the_same_however_many_words_there_are(spark):
     assert ["Join" in plan for plan in plans] == [False, True]
 
 
+def test_only_the_weights_stay_on_disk(spark):
+    tables = Path(checkpoint_folder(spark).removeprefix("file:"), "tables")
+    before = {*tables.glob("*")}
+    model = quality.train(frame(spark, TEXTS))
+    assert len({*tables.glob("*")} - before) == 1 and model.table.count() > 0
+
+
 @pytest.mark.parametrize("frequent", [1000, 6, 0])
 def test_costs_equal_a_plain_model(spark, frequent):
     p, model = plain_model(TEXTS), quality.train(frame(spark, TEXTS), frequent=frequent)
